@@ -35,13 +35,16 @@ def token_vector_sums(tokens: DataFrame, key: str, token_col: str, vectors: Data
 
 
 def mean_vectors(docs: DataFrame, key: str, token_col: str, vectors: DataFrame, dims: int) -> DataFrame:
-    """``docs`` plus ``known`` and ``vector`` (mean of known word vectors; zeros when none)."""
-    sums = token_vector_sums(docs, key, token_col, vectors)
+    """``docs`` plus ``known`` and ``vector`` (mean of known word vectors; zeros when none).
+
+    ``key`` must identify rows of ``docs`` stably (see ``textprep.with_row_key``).
+    """
+    sums = token_vector_sums(docs.select(key, token_col), key, token_col, vectors)
     zeros = F.array_repeat(F.lit(0.0), dims)
-    out = docs.join(sums, key, "left")
-    known = F.coalesce(F.col("known"), F.lit(0))
+    out = docs.join(sums.withColumnRenamed("known", "_known"), key, "left")
+    known = F.coalesce(F.col("_known"), F.lit(0))
     mean = F.when(known > 0, F.transform(vector_to_array(F.col("vsum")), lambda v: v / known)).otherwise(zeros)
-    return out.drop("known").withColumn("known", known).withColumn("vector", mean).drop("vsum")
+    return out.select(*docs.columns, known.alias("known"), mean.alias("vector"))
 
 
 def linear_model(weights: DataFrame) -> list[tuple[str, float, list[float]]]:

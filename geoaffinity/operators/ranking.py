@@ -37,3 +37,18 @@ def ordered_positions(df: DataFrame, order: list[Column], groups: list[str] | No
     return joined.withColumn(
         name, (F.col("_offset") + F.col("_mid") - F.col("_first") + F.lit(1)).cast("long")
     ).drop("_pid", "_mid", "_first", "_offset")
+
+
+def top_k_per_group(df: DataFrame, groups: list[str], order: list[Column], k: int,
+                    salt: Column | None = None, buckets: int = 64, name: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each group by ``order`` (a total order), ranked 1..k.
+
+    Two stages so a large group is never sorted by one task: the top k of each
+    (group, salt bucket) first, then the top k of those few candidates.
+    """
+    salt = salt if salt is not None else F.xxhash64(*df.columns)
+    staged = df.withColumn("_salt", F.pmod(salt, F.lit(buckets)))
+    first = staged.withColumn("_r", F.row_number().over(Window.partitionBy(*groups, "_salt").orderBy(*order))) \
+        .where(F.col("_r") <= k).drop("_r", "_salt")
+    return first.withColumn(name, F.row_number().over(Window.partitionBy(*groups).orderBy(*order))) \
+        .where(F.col(name) <= k)
