@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from geoaffinity.operators import areas as A
 from geoaffinity.operators import features, hulls, spatial
-from geoaffinity.plans.posts import posts
+from geoaffinity.plans.posts import POSTS_SQL, posts
 from geoaffinity.sources.tables import read_table
 
 EPS = 4000
@@ -94,3 +94,48 @@ def area_affinity(spark: SparkSession, data_dir: str, place_name: str | None = N
 def area_features(spark: SparkSession, data_dir: str, min_score: float = 0.1) -> DataFrame:
     scored, hv = _affinity(spark, data_dir)
     return A.area_features(scored, hv, min_score)
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------------------
+
+# One point per post id in integer micro-degrees (half away from zero).
+POST_POINTS_SQL = f"""
+WITH posts AS ({POSTS_SQL}),
+pts AS (
+  SELECT id, place_id,
+         CAST(round(CAST(x_text AS DECIMAL(38, 12)) * 1000000) AS BIGINT) AS xm,
+         CAST(round(CAST(y_text AS DECIMAL(38, 12)) * 1000000) AS BIGINT) AS ym
+  FROM posts WHERE place_id IS NOT NULL AND id IS NOT NULL AND x_text IS NOT NULL
+),
+one AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY place_id, xm, ym) AS r FROM pts
+)
+SELECT place_id, id, xm, ym, xm / 1000000.0 AS x, ym / 1000000.0 AS y FROM one WHERE r = 1
+"""
+
+RADIUS_PAIRS_SQL = f"""
+WITH p AS ({POST_POINTS_SQL})
+SELECT a.place_id, a.id AS id_a, b.id AS id_b,
+       sqrt(CAST((a.xm - b.xm) * (a.xm - b.xm) + (a.ym - b.ym) * (a.ym - b.ym) AS DOUBLE)) / 1000000.0 AS distance
+FROM p a JOIN p b ON a.place_id = b.place_id
+WHERE (a.xm - b.xm) * (a.xm - b.xm) + (a.ym - b.ym) * (a.ym - b.ym) <= 4000 * 4000
+"""
+
+POINT_DENSITY_SQL = f"""
+WITH p AS ({POST_POINTS_SQL})
+SELECT place_id, CAST(floor(xm / 10000.0) AS BIGINT) AS cell_x, CAST(floor(ym / 10000.0) AS BIGINT) AS cell_y,
+       count(*) AS points
+FROM p GROUP BY ALL
+"""
+
+NEAREST_NEIGHBORS_SQL = f"""
+WITH p AS ({POST_POINTS_SQL}),
+d AS (
+  SELECT a.place_id, a.id, b.id AS neighbor_id,
+         (a.xm - b.xm) * (a.xm - b.xm) + (a.ym - b.ym) * (a.ym - b.ym) AS d2
+  FROM p a JOIN p b ON a.place_id = b.place_id AND a.id <> b.id
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY d2, neighbor_id) AS rank FROM d)
+SELECT place_id, id, CAST(rank AS INTEGER) AS rank, neighbor_id, sqrt(CAST(d2 AS DOUBLE)) / 1000000.0 AS distance
+FROM r WHERE rank <= 5
+"""

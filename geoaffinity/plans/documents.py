@@ -152,3 +152,87 @@ def document_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.label_baseline(documents(spark, data_dir))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) ------------------------
+TAXONOMY_CHECK_SQL = """
+SELECT taxonomy, raw_name, array_to_string(list_sort(list_distinct(list(category))), ';') AS categories
+FROM category_map GROUP BY taxonomy, raw_name HAVING count(DISTINCT category) >= 2
+"""
+
+FILTER_PRODUCTS_SQL = """
+WITH m AS (SELECT DISTINCT raw_name FROM category_map WHERE taxonomy = 'main'),
+items AS (SELECT row_number() OVER () AS rid, * FROM product_meta),
+hit AS (SELECT DISTINCT rid FROM (SELECT rid, unnest(flatten(categories)) AS raw_name FROM items) JOIN m USING (raw_name))
+SELECT asin, title, description, categories, price FROM items JOIN hit USING (rid)
+"""
+
+FILTERED_REVIEWS_SQL = f"""
+SELECT * FROM product_reviews r
+WHERE r.asin IN (SELECT asin FROM ({FILTER_PRODUCTS_SQL}))
+"""
+
+# Catalog items with their sorted, de-duplicated canonical categories.
+CATEGORIZE_CATALOG_SQL = """
+WITH m AS (SELECT raw_name, category FROM category_map WHERE taxonomy = 'main'),
+items AS (SELECT row_number() OVER () AS rid, * FROM product_meta),
+names AS (SELECT rid, unnest(flatten(categories)) AS raw_name FROM items),
+cats AS (
+  SELECT rid, array_to_string(list_sort(list_distinct(list(m.category))), ';') AS mapped
+  FROM names JOIN m USING (raw_name) GROUP BY rid
+)
+SELECT DISTINCT asin, title, trim(description) AS description, mapped AS categories
+FROM items JOIN cats USING (rid) WHERE mapped <> ''
+"""
+
+CATALOG_DOCUMENTS_SQL = f"""
+SELECT categories, title || chr(10) || description AS document FROM ({CATEGORIZE_CATALOG_SQL})
+WHERE length(trim(title)) >= 3 AND length(trim(description)) >= 100
+"""
+
+_CLEAN = "trim(regexp_replace(regexp_replace({c}, '&.+;', ''), '[''\"@#$%^&*<>_-]', '', 'g'))"
+
+REVIEW_DOCUMENTS_SQL = f"""
+WITH items AS ({CATEGORIZE_CATALOG_SQL}),
+c AS (
+  SELECT i.categories, {_CLEAN.format(c="r.summary")} AS s, {_CLEAN.format(c="r.review_text")} AS t
+  FROM product_reviews r JOIN items i ON r.asin = i.asin
+)
+SELECT categories, s || chr(10) || t AS document FROM c WHERE length(s) >= 3 AND length(t) >= 100
+"""
+
+BUILD_DOCUMENTS_SQL = f"""
+SELECT categories, document FROM ({CATALOG_DOCUMENTS_SQL})
+UNION ALL
+SELECT categories, document FROM ({REVIEW_DOCUMENTS_SQL})
+"""
+
+DOCUMENT_LABELS_SQL = f"""
+SELECT categories, document, unnest(string_split(categories, ';')) AS label FROM ({BUILD_DOCUMENTS_SQL})
+"""
+
+LABEL_BASELINE_SQL = f"""
+WITH d AS ({BUILD_DOCUMENTS_SQL}),
+l AS (SELECT unnest(string_split(categories, ';')) AS label FROM d),
+c AS (SELECT label, count(*) AS occurrences FROM l GROUP BY label)
+SELECT label, occurrences,
+       occurrences / (SELECT count(*) FROM d) AS docs_share,
+       occurrences / (SELECT sum(occurrences) FROM c) AS occurrence_share,
+       occurrences = (SELECT max(occurrences) FROM c) AS is_majority
+FROM c
+"""
+
+CATALOG_NULL_PROFILE_SQL = """
+SELECT column_name, nulls, total - nulls AS non_nulls, total FROM (
+  SELECT 'asin' AS column_name, count(*) FILTER (WHERE asin IS NULL) AS nulls, count(*) AS total FROM product_meta
+  UNION ALL SELECT 'title', count(*) FILTER (WHERE title IS NULL), count(*) FROM product_meta
+  UNION ALL SELECT 'description', count(*) FILTER (WHERE description IS NULL), count(*) FROM product_meta
+  UNION ALL SELECT 'categories', count(*) FILTER (WHERE categories IS NULL), count(*) FROM product_meta
+  UNION ALL SELECT 'price', count(*) FILTER (WHERE price IS NULL), count(*) FROM product_meta
+)
+"""
+
+CATEGORY_TITLES_SQL = """
+WITH rows AS (SELECT DISTINCT asin, title, description, categories, price FROM product_meta)
+SELECT unnest(list_distinct(flatten(categories))) AS raw_name, asin, title FROM rows
+"""

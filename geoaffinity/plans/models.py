@@ -18,7 +18,7 @@ from geoaffinity.operators import metrics, models as M
 from geoaffinity.operators import textprep as TP
 from geoaffinity.operators.ranking import ordered_positions
 from geoaffinity.plans import text as TX
-from geoaffinity.plans.posts import posts
+from geoaffinity.plans.posts import POSTS_SQL, posts
 from geoaffinity.session import scratch_path
 from geoaffinity.sources.tables import read_table
 
@@ -241,3 +241,20 @@ def category_random_search(spark: SparkSession, data_dir: str, trials: int = 4)
     out = [(t, l, w, r, v, t == best_key[1]) for t, l, w, r, v in results]
     return spark.createDataFrame(
         out, "trial int, layers int, width int, learning_rate double, val_loss double, best boolean")
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------------------
+
+SPAM_TRAINING_SET_SQL = """
+SELECT id, coalesce(tweet, '') AS tweet, coalesce(following, 0.0) AS following,
+       coalesce(followers, 0.0) AS followers, coalesce(actions, 0.0) AS actions,
+       coalesce(is_retweet, 0.0) AS is_retweet,
+       CASE WHEN location IS NOT NULL THEN 1.0 ELSE 0.0 END AS has_location,
+       CASE WHEN type = 'Spam' THEN 1.0 ELSE 0.0 END AS label
+FROM spam_labels WHERE type IN ('Spam', 'Quality')
+"""
+
+COUNTRY_CODE_INDEX_SQL = f"""
+WITH c AS (SELECT DISTINCT country_code FROM ({POSTS_SQL}) WHERE country_code IS NOT NULL)
+SELECT country_code, CAST(row_number() OVER (ORDER BY country_code) - 1 AS INTEGER) AS idx FROM c
+"""

@@ -28,6 +28,52 @@ def posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feedsrc.normalize_posts(feed_table(spark, data_dir))
 
 
+def ingest_posts_job(spark: SparkSession, feed_dir: str, posts_out: str, stats_out: str, checkpoint: str,
+                     predicate: str | None = None, spam_model_path: str | None = None,
+                     file_glob: str | None = None) -> dict[str, DataFrame]:
+    """Feed files -> partitioned posts (appended exactly once) and run statistics.
+
+    Posts pass the caller's SQL ``predicate`` (raw or flat columns) and, with a
+    saved spam pipeline, the spam filter.  Statistics are written as one JSON
+    record each under ``stats_out``: ``final_stats`` always, ``full_stats``
+    (all lines) when a filter is set, ``condition_stats`` (after the predicate,
+    before the spam filter) when both are.
+    """
+    from pyspark.ml import PipelineModel
+
+    from geoaffinity.plans.models import filter_spam_posts
+    from geoaffinity.sources.sinks import write_statistics
+    from geoaffinity.streaming.feed import PARTITIONS, read_feed_stream
+
+    model = PipelineModel.load(spam_model_path) if spam_model_path else None
+
+    def shape(feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        wide = feedsrc.normalize_posts(feed, keep_raw=True)
+        full = wide.select(*feedsrc.POST_COLUMNS)
+        cond = feedsrc.select_where(wide, predicate)
+        final = filter_spam_posts(cond, model).select(*feedsrc.POST_COLUMNS, "is_spam") if model else cond
+        return full, cond, final
+
+    stream_feed = read_feed_stream(spark, feed_dir, file_glob=file_glob)
+    _, _, stream_final = shape(stream_feed)
+    query = (stream_final.repartition(*PARTITIONS).writeStream.format("parquet").option("path", posts_out)
+             .option("checkpointLocation", checkpoint).partitionBy(*PARTITIONS).outputMode("append")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+    reader = spark.read.schema("captured_at timestamp, line string")
+    batch_feed = (reader.option("pathGlobFilter", file_glob) if file_glob else reader).parquet(feed_dir)
+    full, cond, final = shape(batch_feed)
+    stats = {"final_stats": profile.post_statistics(final)}
+    if predicate or model:
+        stats["full_stats"] = profile.post_statistics(full)
+    if predicate and model:
+        stats["condition_stats"] = profile.post_statistics(cond)
+    for name, df in stats.items():
+        write_statistics(df, f"{stats_out.rstrip('/')}/{name}")
+    return stats
+
+
 # ---- named queries -------------------------------------------------------------
 
 def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +110,73 @@ def describe_places(spark: SparkSession, data_dir: str, country_code: str | None
     df = posts(spark, data_dir)
     filters = {"country_code": country_code} if country_code else {}
     return profile.count_by(profile.filter_equals(df, filters), "place_name", "tweet", min_count)
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) ------------------------
+# Posts as the feed parser defines them, for the columns the profile queries use.
+POSTS_SQL = r"""
+SELECT
+  CAST(json_extract(j, '$.id') AS BIGINT) AS id,
+  json_extract_string(j, '$.text') AS tweet,
+  json_extract_string(j, '$.lang') AS lang,
+  TRY_CAST(json_extract(j, '$.user.id') AS BIGINT) AS user_id,
+  json_extract_string(j, '$.place.id') AS place_id,
+  json_extract_string(j, '$.place.name') AS place_name,
+  json_extract_string(j, '$.place.country') AS country,
+  json_extract_string(j, '$.place.country_code') AS country_code,
+  CASE WHEN pt THEN json_extract_string(j, '$.coordinates.coordinates[0]') END AS x_text,
+  CASE WHEN pt THEN json_extract_string(j, '$.coordinates.coordinates[1]') END AS y_text
+FROM (
+  SELECT j,
+         coalesce(json_extract_string(j, '$.coordinates.type') = 'Point'
+                  AND json_type(j, '$.coordinates.coordinates[0]') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                  AND json_type(j, '$.coordinates.coordinates[1]') IN ('DOUBLE', 'BIGINT', 'UBIGINT'), false) AS pt
+  FROM (
+    SELECT CASE WHEN coalesce(json_type(v) = 'OBJECT' AND json_type(v, '$.id') IN ('BIGINT', 'UBIGINT')
+                              AND TRY_CAST(json_extract(v, '$.id') AS BIGINT) IS NOT NULL, false)
+                THEN v END AS j
+    FROM (SELECT CASE WHEN json_valid(line) THEN line END AS v
+          FROM post_feed WHERE NOT regexp_matches(line, '^\s*$'))
+  )
+)
+"""
+
+PLACE_BREAKDOWN_SQL = f"""
+WITH posts AS ({POSTS_SQL})
+SELECT lang, country, count(*) AS posts FROM posts GROUP BY lang, country
+"""
+
+GEO_COVERAGE_SQL = f"""
+WITH posts AS ({POSTS_SQL})
+SELECT count(*) AS posts,
+       count(DISTINCT user_id) AS users,
+       count(*) FILTER (WHERE place_id IS NOT NULL) AS place_posts,
+       count(DISTINCT user_id) FILTER (WHERE place_id IS NOT NULL) AS place_users,
+       count(*) FILTER (WHERE x_text IS NOT NULL) AS point_posts,
+       count(*) FILTER (WHERE place_id IS NOT NULL AND x_text IS NULL) AS place_no_point_posts
+FROM posts
+"""
+
+DESCRIBE_PLACES_SQL = f"""
+WITH posts AS ({POSTS_SQL})
+SELECT place_name, count(tweet) AS place_namecount
+FROM posts WHERE place_name IS NOT NULL
+GROUP BY place_name HAVING count(tweet) >= 1000
+ORDER BY place_namecount DESC, place_name
+"""
+
+FEED_QUARANTINE_SQL = r"""
+SELECT captured_at, line, reason FROM (
+  SELECT captured_at, line,
+    CASE
+      WHEN regexp_matches(line, '^\s*$') THEN 'empty'
+      WHEN NOT coalesce(json_type(v) = 'OBJECT', false) THEN 'malformed'
+      WHEN json_type(v, '$.id') IN ('BIGINT', 'UBIGINT')
+           AND TRY_CAST(json_extract(v, '$.id') AS BIGINT) IS NOT NULL THEN NULL
+      WHEN list_contains(json_keys(v), 'delete') THEN 'delete'
+      WHEN list_contains(json_keys(v), 'limit') THEN 'limit'
+      ELSE 'other'
+    END AS reason
+  FROM (SELECT captured_at, line, CASE WHEN json_valid(line) THEN line END AS v FROM post_feed)
+) WHERE reason IS NOT NULL
+"""

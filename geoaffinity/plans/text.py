@@ -12,7 +12,7 @@ from geoaffinity.functions import text as T
 from geoaffinity.operators import features, metrics
 from geoaffinity.operators import textprep as TP
 from geoaffinity.operators.ranking import top_k_per_group
-from geoaffinity.plans.documents import documents, reviews_table
+from geoaffinity.plans.documents import BUILD_DOCUMENTS_SQL, documents, reviews_table
 from geoaffinity.session import small_table_rows
 from geoaffinity.sources.tables import read_table
 
@@ -209,3 +209,42 @@ def label_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out, classes = scored(spark, data_dir)
     return metrics.classification_report(out, classes)
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------------------
+
+# Seeded draw u(42, document): first 8 hex digits of md5('42:' || document) / 2^32.
+_DRAW = "(('0x' || substr(md5('42:' || document), 1, 8))::UBIGINT / 4294967296.0)"
+
+SPLIT_DOCUMENTS_SQL = f"""
+SELECT categories, document, CASE WHEN {_DRAW} < 0.7 THEN 'train' ELSE 'test' END AS split
+FROM ({BUILD_DOCUMENTS_SQL})
+"""
+
+STRATIFIED_SAMPLE_SQL = f"""
+SELECT categories, document FROM ({BUILD_DOCUMENTS_SQL}) WHERE categories IS NOT NULL AND {_DRAW} < 0.1
+"""
+
+SHUFFLE_DOCUMENTS_SQL = f"""
+SELECT row_number() OVER (ORDER BY {_DRAW}, document, categories) AS position, categories, document
+FROM ({BUILD_DOCUMENTS_SQL})
+"""
+
+# White-space tokens, lower-cased, listed punctuation deleted, empty pieces dropped.
+_SPLIT_TOKENS = ("list_filter(list_transform(regexp_split_to_array(lower(document), '\\s+'), "
+                 "lambda x: regexp_replace(x, '[?!()\"''#@$%^&*\\-_|+=\\[\\]{{}},./<>~¿]', '', 'g')), lambda x: x <> '')")
+
+VOCABULARY_SQL = f"""
+WITH t AS (SELECT unnest({_SPLIT_TOKENS}) AS word FROM ({BUILD_DOCUMENTS_SQL})),
+c AS (SELECT word, count(*) AS count FROM t GROUP BY word)
+SELECT word, count, CAST(row_number() OVER (ORDER BY count DESC, word) - 1 AS INTEGER) AS id
+FROM c ORDER BY count DESC, word LIMIT 20000
+"""
+
+CORPUS_SIZE_SQL = f"""
+WITH t AS (SELECT list_transform(regexp_extract_all(document, '[\\p{{L}}\\p{{N}}_]+'), lambda x: lower(x)) AS tokens
+           FROM ({BUILD_DOCUMENTS_SQL}))
+SELECT count(*) AS documents, coalesce(sum(len(tokens)), 0) AS tokens,
+       (SELECT count(DISTINCT w) FROM (SELECT unnest(tokens) AS w FROM t)) AS distinct_tokens
+FROM t
+"""

@@ -1,0 +1,47 @@
+"""Each query with a reference SQL statement gives the same multiset of rows as DuckDB."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from geoaffinity.plans import areas, documents, extras, models, posts, text
+from tests.compare import assert_same, duck
+
+CASES = [
+    ("place_breakdown", posts.place_breakdown, posts.PLACE_BREAKDOWN_SQL),
+    ("geo_coverage", posts.geo_coverage, posts.GEO_COVERAGE_SQL),
+    ("describe_places", posts.describe_places, posts.DESCRIBE_PLACES_SQL),
+    ("feed_quarantine", posts.feed_quarantine, posts.FEED_QUARANTINE_SQL),
+    ("post_points", areas.post_points, areas.POST_POINTS_SQL),
+    ("radius_pairs", areas.radius_pairs, areas.RADIUS_PAIRS_SQL),
+    ("point_density", areas.point_density, areas.POINT_DENSITY_SQL),
+    ("nearest_neighbors", areas.nearest_neighbors, areas.NEAREST_NEIGHBORS_SQL),
+    ("taxonomy_check", documents.taxonomy_check, documents.TAXONOMY_CHECK_SQL),
+    ("filter_products", documents.filter_products, documents.FILTER_PRODUCTS_SQL),
+    ("filtered_reviews", documents.filtered_reviews, documents.FILTERED_REVIEWS_SQL),
+    ("categorize_catalog", documents.categorize_catalog, documents.CATEGORIZE_CATALOG_SQL),
+    ("catalog_documents", documents.catalog_documents, documents.CATALOG_DOCUMENTS_SQL),
+    ("review_documents", documents.review_documents, documents.REVIEW_DOCUMENTS_SQL),
+    ("build_documents", documents.build_documents, documents.BUILD_DOCUMENTS_SQL),
+    ("document_labels", documents.document_labels, documents.DOCUMENT_LABELS_SQL),
+    ("label_baseline", documents.label_baseline, documents.LABEL_BASELINE_SQL),
+    ("catalog_null_profile", documents.catalog_null_profile, documents.CATALOG_NULL_PROFILE_SQL),
+    ("category_titles", documents.category_titles, documents.CATEGORY_TITLES_SQL),
+    ("split_documents", text.split_documents, text.SPLIT_DOCUMENTS_SQL),
+    ("stratified_sample", text.stratified_sample, text.STRATIFIED_SAMPLE_SQL),
+    ("shuffle_documents", text.shuffle_documents, text.SHUFFLE_DOCUMENTS_SQL),
+    ("vocabulary", text.vocabulary, text.VOCABULARY_SQL),
+    ("corpus_size", text.corpus_size, text.CORPUS_SIZE_SQL),
+    ("posts_with_label", extras.posts_with_label, extras.POSTS_WITH_LABEL_SQL),
+    ("spam_training_set", models.spam_training_set, models.SPAM_TRAINING_SET_SQL),
+    ("country_code_index", models.country_code_index, models.COUNTRY_CODE_INDEX_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql(spark, data_root, folder, name, query, sql):
+    data_dir = os.path.join(data_root, folder)
+    assert_same(query(spark, data_dir), duck(data_dir), sql)
