@@ -99,9 +99,20 @@ def filter_spam_posts(posts_df: DataFrame, model: PipelineModel) -> DataFrame:
         .withColumnRenamed("_is_rt_orig", "is_retweet").withColumn("is_spam", F.lit(0.0))
 
 
+def train_spam_filter_model(examples: DataFrame, model_path: str, num_features: int = 1000) -> PipelineModel:
+    """The production spam model: the hashed-term pipeline fitted on every labelled row and saved.
+
+    The 70/30 split of ``train_spam_tf_job`` measures quality; the model that
+    filters posts learns from all labelled examples.
+    """
+    model = M.spam_tf_pipeline(num_features).fit(examples)
+    model.write().overwrite().save(model_path)
+    return model
+
+
 def spam_filter_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "spam-filter-model")
-    train_spam_tf_job(spam_examples(spark, data_dir), path)
+    train_spam_filter_model(spam_examples(spark, data_dir), path)
     kept = filter_spam_posts(posts(spark, data_dir), PipelineModel.load(path))
     return kept.select("id", "tweet", "lang", "user_id", "place_id", "place_name", "created_timestamp",
                        "location_geometry", "is_spam")
