@@ -53,20 +53,22 @@ def linear_model(weights: DataFrame) -> list[tuple[str, float, list[float]]]:
     return sorted((r["category"], float(r["bias"]), [float(w) for w in r["weights"]]) for r in rows)
 
 
-def _dot(ws: list[float], v: Column) -> Column:
-    coeffs = F.array(*[F.lit(w) for w in ws])
-    return F.aggregate(F.zip_with(coeffs, v, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
-
-
-def softmax_scores(vector: Column, model: list[tuple[str, float, list[float]]]) -> Column:
-    """Probabilities per category (model order) of softmax(bias + weights . vector)."""
-    zs = [F.lit(b) + _dot(ws, vector) for _, b, ws in model]
-    top = F.greatest(*zs) if len(zs) > 1 else zs[0]
-    exps = [F.exp(z - top) for z in zs]
-    total = exps[0]
-    for e in exps[1:]:
-        total = total + e
-    return F.array(*[e / total for e in exps])
+def add_scores(df: DataFrame, vector: str, model: list[tuple[str, float, list[float]]],
+               out: str = "probabilities") -> DataFrame:
+    """Adds ``out``: softmax(bias + weights . vector) per category, in model (category-name) order.
+
+    The weight matrix is one nested literal applied with ``transform``, so the
+    vector is read once; the scores, their maximum and the exponent sum are
+    staged columns, which keeps the generated code small.
+    """
+    weights = F.array(*[F.array(*[F.lit(float(w)) for w in ws]) for _, _, ws in model])
+    biases = F.array(*[F.lit(float(b)) for _, b, _ in model])
+    dots = F.transform(weights, lambda w: F.aggregate(
+        F.zip_with(w, F.col(vector), lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x))
+    staged = df.withColumn("_z", F.zip_with(biases, dots, lambda b, d: b + d))
+    staged = staged.withColumn("_e", F.transform("_z", lambda z: F.exp(z - F.array_max("_z"))))
+    staged = staged.withColumn("_t", F.aggregate("_e", F.lit(0.0), lambda acc, x: acc + x))
+    return staged.withColumn(out, F.transform("_e", lambda e: e / F.col("_t"))).drop("_z", "_e", "_t")
 
 
 def ranked_pairs(probabilities: Column, categories: list[str]) -> Column:

@@ -90,48 +90,47 @@ def radius_pairs(points: DataFrame, eps: int = 4000) -> DataFrame:
     )
 
 
-def nearest_neighbors(points: DataFrame, k: int = 5, start_radius: int = 4000, max_rounds: int = 40) -> DataFrame:
+def nearest_neighbors(points: DataFrame, k: int = 5, start_radius: int = 1000, growth: int = 4,
+                      max_rounds: int = 40) -> DataFrame:
     """Exact k nearest other points per point within its place (ties by neighbour id).
 
     A point is settled once at least ``min(k, place size - 1)`` others lie within
     the searched radius: no point outside can beat them.  Unsettled points
-    search again at twice the radius.
+    search again at ``growth`` times the radius; each round costs one
+    checkpointed pass, and settled rows are never searched again.
     """
-    p = points.select("place_id", "id", "xm", "ym")
+    # Every round joins against all points: materialise them once.
+    p = cut_lineage(points.select("place_id", "id", "xm", "ym"))
     sizes = p.groupBy("place_id").agg(F.count(F.lit(1)).alias("_n"))
-    todo = p.join(sizes, "place_id").select(
+    todo = cut_lineage(p.join(sizes, "place_id").select(
         "place_id", "id", "xm", "ym", F.least(F.lit(k), F.col("_n") - 1).alias("need")
-    ).where(F.col("need") > 0)
-    todo = cut_lineage(todo)
-    found = None
+    ).where(F.col("need") > 0))
+    found = []
     radius = start_radius
     for _ in range(max_rounds):
         if todo.isEmpty():
             break
         cand = _grid_join(todo, p, radius).where(F.col("id_a") != F.col("id_b"))
-        counts = cand.groupBy("id_a").agg(F.count(F.lit(1)).alias("_c"))
-        status = todo.join(counts, todo["id"] == counts["id_a"], "left").select(
-            todo["*"], F.coalesce(F.col("_c"), F.lit(0)).alias("_c")
-        )
-        status = cut_lineage(status)
-        done_ids = status.where(F.col("_c") >= F.col("need")).select(F.col("id").alias("id_a"))
-        ranked = cand.join(done_ids, "id_a", "left_semi").withColumn(
-            "rank", F.row_number().over(Window.partitionBy("id_a").orderBy("d2", "id_b"))
-        ).where(F.col("rank") <= k)
-        ranked = ranked.select(
+        ranked = cand.withColumn(
+            "rank", F.row_number().over(Window.partitionBy("id_a").orderBy("d2", "id_b")))
+        counted = ranked.withColumn("_c", F.count(F.lit(1)).over(Window.partitionBy("id_a")))
+        status = cut_lineage(counted.where(F.col("rank") <= k).select(
             "place_id", F.col("id_a").alias("id"), F.col("rank").cast("int").alias("rank"),
             F.col("id_b").alias("neighbor_id"), _degrees(F.col("d2")).alias("distance"),
-        )
-        ranked = cut_lineage(ranked)
-        found = ranked if found is None else found.unionByName(ranked)
-        todo = cut_lineage(status.where(F.col("_c") < F.col("need")).drop("_c"))
-        radius *= 2
+            (F.col("_c") >= F.col("need_a")).alias("_done")))
+        found.append(status.where("_done").drop("_done"))
+        settled = status.where("_done").select("id").distinct()
+        todo = cut_lineage(todo.join(settled, "id", "left_anti"))
+        radius *= growth
     else:
         raise RuntimeError("nearest-neighbour search did not settle every point")
-    if found is None:
+    if not found:
         return points.sparkSession.createDataFrame(
             [], "place_id string, id bigint, rank int, neighbor_id bigint, distance double")
-    return found
+    out = found[0]
+    for f in found[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def nearest_distance_profile(points: DataFrame, rank: int = 1) -> DataFrame:
@@ -190,7 +189,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 6
 
 def density_clusters(points: DataFrame, eps: int = 4000, min_points: int = 10) -> DataFrame:
     """DBSCAN per place: ``is_core`` and ``cluster`` (smallest core id; -1 for noise) per point."""
-    pts = points.select("place_id", "id", "xm", "ym")
+    pts = cut_lineage(points.select("place_id", "id", "xm", "ym"))
     # Coincident posts collapse into one weighted location.
     locs = cut_lineage(pts.groupBy("place_id", "xm", "ym").agg(
         F.count(F.lit(1)).alias("w"), F.min("id").alias("id")))

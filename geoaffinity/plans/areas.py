@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from geoaffinity.operators import areas as A
 from geoaffinity.operators import features, hulls, spatial
 from geoaffinity.plans.posts import POSTS_SQL, posts
+from geoaffinity.session import cut_lineage
 from geoaffinity.sources.tables import read_table
 
 EPS = 4000
@@ -16,11 +17,19 @@ NEIGHBOURS = 5
 DENSITY_CELL = 10_000
 
 
-def points(spark: SparkSession, data_dir: str, place_name: str | None = None) -> DataFrame:
-    p = posts(spark, data_dir)
+GEO_COLUMNS = ["id", "tweet", "place_id", "place_name", "location_geometry"]
+
+
+def geo_posts(spark: SparkSession, data_dir: str, place_name: str | None = None) -> DataFrame:
+    """The columns the area queries need, parsed from the feed once and materialised."""
+    p = posts(spark, data_dir).select(*GEO_COLUMNS)
     if place_name is not None:
         p = p.where(F.col("place_name") == F.lit(place_name))
-    return spatial.post_points(p)
+    return cut_lineage(p.where(F.col("place_id").isNotNull() & F.col("id").isNotNull()))
+
+
+def points(spark: SparkSession, data_dir: str, place_name: str | None = None) -> DataFrame:
+    return spatial.post_points(geo_posts(spark, data_dir, place_name))
 
 
 def clusters(spark: SparkSession, data_dir: str, place_name: str | None = None) -> DataFrame:
@@ -64,18 +73,15 @@ def cluster_hulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summarize_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    labelled = clusters(spark, data_dir)
-    return A.summarize_clusters(labelled, A.post_texts(posts(spark, data_dir)))
+    geo = geo_posts(spark, data_dir)
+    labelled = spatial.density_clusters(spatial.post_points(geo), EPS, MIN_POINTS)
+    return A.summarize_clusters(labelled, A.post_texts(geo))
 
 
 def _affinity(spark: SparkSession, data_dir: str, place_name: str | None = None):
-    all_posts = posts(spark, data_dir)
-    p = all_posts if place_name is None else all_posts.where(F.col("place_name") == F.lit(place_name))
-    labelled = spatial.density_clusters(spatial.post_points(p), EPS, MIN_POINTS)
-    from geoaffinity.session import cut_lineage
-
-    labelled = cut_lineage(labelled)
-    hv = hulls.cluster_hulls(labelled)
+    p = geo_posts(spark, data_dir, place_name)
+    labelled = cut_lineage(spatial.density_clusters(spatial.post_points(p), EPS, MIN_POINTS))
+    hv = cut_lineage(hulls.cluster_hulls(labelled))
     texts = A.post_texts(p)
     valid = A.valid_clusters(labelled, hv)
     summary = valid.join(hv.select("cluster", "polygon"), "cluster")

@@ -55,8 +55,7 @@ def scored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     model = category_model(spark, data_dir)
     classes = [c for c, _, _ in model]
     emb = embedded(spark, data_dir)
-    probs = features.softmax_scores(F.col("vector"), model)
-    out = emb.select("categories", "document", probs.alias("probabilities"))
+    out = features.add_scores(emb, "vector", model).select("categories", "document", "probabilities")
     out = out.withColumn("predicted", metrics.predicted_labels(F.col("probabilities"), classes)) \
         .withColumn("truth", metrics.true_labels(F.col("categories")))
     return out, classes
@@ -166,10 +165,10 @@ def score_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_categories(spark: SparkSession, data_dir: str, min_score: float = 0.1) -> DataFrame:
     out, classes = scored(spark, data_dir)
-    ranked = features.ranked_pairs(F.col("probabilities"), classes)
-    return out.select(
-        "document", ranked[0]["category"].alias("top_category"),
-        F.filter(ranked, lambda p: p["score"] >= min_score).alias("ranked"))
+    ranked = out.withColumn("_r", features.ranked_pairs(F.col("probabilities"), classes))
+    return ranked.select(
+        "document", F.col("_r")[0]["category"].alias("top_category"),
+        F.filter("_r", lambda p: p["score"] >= min_score).alias("ranked"))
 
 
 def most_similar(queries: list[tuple[str, list[float]]], vectors: DataFrame, k: int = 10) -> DataFrame:
