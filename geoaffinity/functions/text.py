@@ -24,7 +24,7 @@ ENGLISH_STOP_WORDS = (
 # Entities decoded by the markup cleaner, in the order they are replaced.
 MARKUP_ENTITIES = [("&amp;", "&"), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&nbsp;", " ")]
 
-_URL_RUN = r"(?i)(?<!\S)(?:https?://|www\.)\S*"
+_URL_RUN = r"(?<!\S)(?:https?://|www\.)\S*"
 
 
 def _char_class(chars: str) -> str:
@@ -62,9 +62,9 @@ def mask_mentions(c: Column) -> Column:
     return F.regexp_replace(c, r"@[A-Za-z0-9_]+", "@usermention")
 
 
-def mask_urls(c: Column, token: str = "sharedurl") -> Column:
+def mask_urls(c: Column, token: str = "sharedurl", ignore_case: bool = True) -> Column:
     """White-space runs that start with ``http://``, ``https://`` or ``www.`` -> ``token``."""
-    return F.regexp_replace(c, _URL_RUN, token)
+    return F.regexp_replace(c, ("(?i)" if ignore_case else "") + _URL_RUN, token)
 
 
 def clean_markup(c: Column) -> Column:
@@ -74,7 +74,7 @@ def clean_markup(c: Column) -> Column:
         out = F.replace(out, F.lit(entity), F.lit(plain))
     out = F.regexp_replace(out, r"<[^<>]*>", "")
     out = F.replace(out, F.lit("|||"), F.lit(" "))
-    out = mask_urls(out)
+    out = mask_urls(out, ignore_case=False)
     return F.lower(out)
 
 

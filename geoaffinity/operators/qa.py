@@ -52,7 +52,7 @@ def token_spans(text: Column) -> Column:
 
 def answer_token_spans(flat: DataFrame) -> DataFrame:
     """For questions with an answer: whether its offset matches the text, and its first/last token."""
-    rows = flat.where(F.col("answer_text").isNotNull() & F.col("answer_start").isNotNull())
+    rows = flat.where(F.size("all_answers") > 0)
     start = F.col("answer_start")
     n = F.length("answer_text")
     inside = (start >= 0) & (start + n <= F.length("context"))

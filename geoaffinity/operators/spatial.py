@@ -162,28 +162,28 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 6
     """Smallest node id of each node's component.
 
     ``edges`` has long columns ``src, dst``; ``nodes`` has a long column ``node``.
-    Min-label propagation with pointer jumping; labels are checkpointed every
-    round, and an error is raised if they do not settle within ``max_rounds``.
+    Each round takes the smallest label among a node's neighbours, then jumps
+    to the label's own label (pointer jumping); the round's labels are
+    checkpointed together with a changed flag, so the convergence test is a
+    scan of that small table.  Raises if labels do not settle in ``max_rounds``.
     """
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    e = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    e = cut_lineage(e)
+    e = cut_lineage(e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
     labels = cut_lineage(nodes.select(F.col("node"), F.col("node").alias("label")).distinct())
     for _ in range(max_rounds):
         via = e.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(
             F.min("label").alias("nl"))
         step = labels.join(via.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"))
-        # pointer jumping: take the label of the label
+            "node", F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"))
         jump = step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.node"), "left").select(
-            F.col("s.node").alias("node"),
+            F.col("s.node").alias("node"), F.col("s.old").alias("old"),
             F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"),
         )
         jump = cut_lineage(jump)
-        changed = jump.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label"))
-        if changed.isEmpty():
-            return jump
-        labels = jump
+        labels = jump.select("node", "label")
+        if jump.where(F.col("label") != F.col("old")).isEmpty():
+            return labels
     raise RuntimeError("connected components did not converge")
 
 
