@@ -187,39 +187,128 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 6
     raise RuntimeError("connected components did not converge")
 
 
-def density_clusters(points: DataFrame, eps: int = 4000, min_points: int = 10) -> DataFrame:
-    """DBSCAN per place: ``is_core`` and ``cluster`` (smallest core id; -1 for noise) per point."""
-    pts = cut_lineage(points.select("place_id", "id", "xm", "ym"))
-    # Coincident posts collapse into one weighted location.
-    locs = cut_lineage(pts.groupBy("place_id", "xm", "ym").agg(
-        F.count(F.lit(1)).alias("w"), F.min("id").alias("id")))
-    pairs = _grid_join(locs.select("place_id", "id", "xm", "ym", "w"),
-                       locs.select("place_id", "id", "xm", "ym", "w"), eps)
-    pairs = cut_lineage(pairs.select("place_id", "id_a", "xm_a", "ym_a", "id_b", "w_b"))
-    weight = pairs.groupBy("id_a").agg(F.sum("w_b").alias("neighbours"))
-    side = max(1, int(math.floor(eps / math.sqrt(2.0))))
-    while 2 * (side - 1) ** 2 > eps * eps:
+def _box_distances(px_lo, px_hi, py_lo, py_hi, qx_lo, qx_hi, qy_lo, qy_hi):
+    """Squared minimum and maximum distance between two axis-aligned boxes (integers)."""
+    z = F.lit(0)
+    dx_min = F.greatest(z, qx_lo - px_hi, px_lo - qx_hi)
+    dy_min = F.greatest(z, qy_lo - py_hi, py_lo - qy_hi)
+    dx_max = F.greatest(px_hi - qx_lo, qx_hi - px_lo)
+    dy_max = F.greatest(py_hi - qy_lo, qy_hi - py_lo)
+    return _sq(dx_min, dy_min), _sq(dx_max, dy_max)
+
+
+def _sub_cell_side(eps: int) -> int:
+    """Largest integer side whose cells hold only points within ``eps`` of each other."""
+    side = max(1, int(math.floor(eps / math.sqrt(2.0))) + 1)
+    while side > 1 and 2 * (side - 1) ** 2 > eps * eps:
         side -= 1
-    core_locs = locs.join(weight.withColumnRenamed("id_a", "id"), "id").where(
-        F.col("neighbours") >= min_points).select(
-        "place_id", "id", _cell(F.col("xm"), side).alias("sx"), _cell(F.col("ym"), side).alias("sy"))
-    # Cores within one sub-cell are always within eps of each other: one graph node.
-    node_of = core_locs.groupBy("place_id", "sx", "sy").agg(F.min("id").alias("node"))
-    core_node = cut_lineage(core_locs.join(node_of, ["place_id", "sx", "sy"]).select("id", "node"))
-    core_pairs = pairs.join(core_node.withColumnRenamed("id", "id_a"), "id_a").join(
-        core_node.select(F.col("id").alias("id_b"), F.col("node").alias("node_b")), "id_b")
-    edges = core_pairs.where(F.col("node") != F.col("node_b")).select(
-        F.col("node").alias("src"), F.col("node_b").alias("dst")).distinct()
+    return side
+
+
+def density_clusters(points: DataFrame, eps: int = 4000, min_points: int = 10, group_split: int = 4) -> DataFrame:
+    """DBSCAN per place: ``is_core`` and ``cluster`` (smallest core id; -1 for noise) per point.
+
+    Work stays linear in dense areas.  Coincident posts collapse into weighted
+    locations.  A sub-cell (side eps/sqrt(2)) holding ``min_points`` posts is
+    dense: all its points are core and one graph node, without counting.
+    Dense sub-cells are summarised by micro-groups (a ``group_split`` x
+    ``group_split`` split of the cell) with exact bounding boxes; a box wholly
+    within eps of a point or of another box counts or links wholesale, a box
+    wholly out of range is skipped, and only boxes straddling eps fall back to
+    point pairs.  Points of sparse sub-cells (fewer than ``min_points`` posts)
+    are compared point by point.
+    """
+    pts = cut_lineage(points.select("place_id", "id", "xm", "ym"))
+    eps2 = F.lit(int(eps) * int(eps)).cast("long")
+    side = _sub_cell_side(eps)
+    micro = max(1, side // group_split)
+    reach = (eps - 1) // side + 1
+    offsets = [(dx, dy) for dx in range(-reach, reach + 1) for dy in range(-reach, reach + 1)]
+    locs = pts.groupBy("place_id", "xm", "ym").agg(F.count(F.lit(1)).alias("w"), F.min("id").alias("id")) \
+        .withColumn("sx", _cell(F.col("xm"), side)).withColumn("sy", _cell(F.col("ym"), side))
+    cells = locs.groupBy("place_id", "sx", "sy").agg(F.sum("w").alias("cw"), F.min("id").alias("cell_node"))
+    locs = cut_lineage(locs.join(cells, ["place_id", "sx", "sy"]).withColumn(
+        "dense", F.col("cw") >= min_points))
+    sparse = locs.where(~F.col("dense")).select("place_id", "id", "xm", "ym", "w", "sx", "sy")
+    dense = locs.where(F.col("dense")).select(
+        "place_id", "id", "xm", "ym", "w", "sx", "sy", "cell_node",
+        _cell(F.col("xm"), micro).alias("gx"), _cell(F.col("ym"), micro).alias("gy"))
+    groups = cut_lineage(dense.groupBy("place_id", "sx", "sy", "cell_node", "gx", "gy").agg(
+        F.min("xm").alias("x0"), F.max("xm").alias("x1"), F.min("ym").alias("y0"), F.max("ym").alias("y1"),
+        F.sum("w").alias("gw")))
+
+    def around(df: DataFrame) -> DataFrame:
+        """Replicate rows to the sub-cells within reach, keyed as ``sx``, ``sy``."""
+        o = F.explode(F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in offsets]))
+        return df.withColumn("_o", o).withColumn("sx", F.col("sx") + F.col("_o.a")) \
+            .withColumn("sy", F.col("sy") + F.col("_o.b")).drop("_o")
+
+    # Sparse points against sparse points, exactly.
+    ss = _grid_join(sparse.select("place_id", "id", "xm", "ym", "w"),
+                    sparse.select("place_id", "id", "xm", "ym", "w"), eps)
+    ss = cut_lineage(ss.select("place_id", "id_a", "id_b", "w_b"))
+    # Sparse points against dense micro-groups: wholesale, or point pairs when the box straddles eps.
+    g_around = around(groups)
+    sg = sparse.select("place_id", "sx", "sy", F.col("id").alias("pid"), F.col("xm").alias("px"),
+                       F.col("ym").alias("py")).join(g_around, ["place_id", "sx", "sy"])
+    lo, hi = _box_distances(F.col("px"), F.col("px"), F.col("py"), F.col("py"),
+                            F.col("x0"), F.col("x1"), F.col("y0"), F.col("y1"))
+    sg = sg.where(lo <= eps2).withColumn("certain", hi <= eps2)
+    sg = cut_lineage(sg.select("place_id", "pid", "px", "py", "cell_node", "gx", "gy", "gw", "certain"))
+    unsure = sg.where(~F.col("certain")).join(
+        dense.select("place_id", "cell_node", "gx", "gy", F.col("xm").alias("qx"), F.col("ym").alias("qy"),
+                     F.col("w").alias("qw")), ["place_id", "cell_node", "gx", "gy"])
+    unsure = unsure.where(_sq(F.col("px") - F.col("qx"), F.col("py") - F.col("qy")) <= eps2)
+    near_dense = sg.where("certain").select("pid", "cell_node", F.col("gw").alias("nw")).unionByName(
+        unsure.groupBy("pid", "cell_node", "gx", "gy").agg(F.sum("qw").alias("nw")).drop("gx", "gy"))
+    near_dense = cut_lineage(near_dense)
+    # Core status of sparse points: neighbour weight from both kinds of neighbour.
+    weight = ss.groupBy(F.col("id_a").alias("pid")).agg(F.sum("w_b").alias("n")).unionByName(
+        near_dense.groupBy("pid").agg(F.sum("nw").alias("n"))).groupBy("pid").agg(F.sum("n").alias("n"))
+    sparse_core = sparse.join(weight.withColumnRenamed("pid", "id"), "id").where(F.col("n") >= min_points) \
+        .select("place_id", "id", "sx", "sy")
+    sparse_node = sparse_core.groupBy("place_id", "sx", "sy").agg(F.min("id").alias("node"))
+    core_node = cut_lineage(
+        sparse_core.join(sparse_node, ["place_id", "sx", "sy"]).select("id", "node").unionByName(
+            locs.where("dense").select("id", F.col("cell_node").alias("node"))))
+    # Graph edges between nodes.
+    e_ss = ss.join(core_node.withColumnRenamed("id", "id_a"), "id_a").join(
+        core_node.select(F.col("id").alias("id_b"), F.col("node").alias("node_b")), "id_b").select(
+        F.col("node").alias("src"), F.col("node_b").alias("dst"))
+    e_sd = near_dense.join(core_node.withColumnRenamed("id", "pid"), "pid").select(
+        F.col("node").alias("src"), F.col("cell_node").alias("dst"))
+    gg = groups.select("place_id", "sx", "sy", F.col("cell_node").alias("na"), F.col("gx").alias("ax"),
+                       F.col("gy").alias("ay"), F.col("x0").alias("ax0"), F.col("x1").alias("ax1"),
+                       F.col("y0").alias("ay0"), F.col("y1").alias("ay1")).join(
+        around(groups).select("place_id", "sx", "sy", F.col("cell_node").alias("nb"), F.col("gx").alias("bx"),
+                              F.col("gy").alias("by"), F.col("x0").alias("bx0"), F.col("x1").alias("bx1"),
+                              F.col("y0").alias("by0"), F.col("y1").alias("by1")),
+        ["place_id", "sx", "sy"]).where(F.col("na") < F.col("nb"))
+    glo, ghi = _box_distances(F.col("ax0"), F.col("ax1"), F.col("ay0"), F.col("ay1"),
+                              F.col("bx0"), F.col("bx1"), F.col("by0"), F.col("by1"))
+    gg = cut_lineage(gg.where(glo <= eps2).withColumn("certain", ghi <= eps2).select(
+        "place_id", "na", "ax", "ay", "nb", "bx", "by", "certain"))
+    linked = gg.where("certain").select("na", "nb").distinct()
+    todo = gg.where(~F.col("certain")).join(linked, ["na", "nb"], "left_anti")
+    pa = dense.select("place_id", F.col("cell_node").alias("na"), F.col("gx").alias("ax"), F.col("gy").alias("ay"),
+                      F.col("xm").alias("x_a"), F.col("ym").alias("y_a"))
+    pb = dense.select("place_id", F.col("cell_node").alias("nb"), F.col("gx").alias("bx"), F.col("gy").alias("by"),
+                      F.col("xm").alias("x_b"), F.col("ym").alias("y_b"))
+    exact = todo.join(pa, ["place_id", "na", "ax", "ay"]).join(pb, ["place_id", "nb", "bx", "by"]).where(
+        _sq(F.col("x_a") - F.col("x_b"), F.col("y_a") - F.col("y_b")) <= eps2).select("na", "nb").distinct()
+    e_dd = linked.unionByName(exact).select(F.col("na").alias("src"), F.col("nb").alias("dst"))
+    edges = e_ss.unionByName(e_sd).unionByName(e_dd).where(F.col("src") != F.col("dst")).distinct()
     comp = connected_components(edges, core_node.select("node").distinct())
-    core_cluster = core_node.join(comp, "node").select("id", F.col("label").alias("cluster"))
-    # Border locations take the smallest cluster among their core neighbours.
-    border = pairs.join(core_cluster.withColumnRenamed("id", "id_b"), "id_b").groupBy("id_a").agg(
+    core_cluster = cut_lineage(core_node.join(comp, "node").select("id", F.col("label").alias("cluster")))
+    cell_cluster = core_cluster.join(locs.where("dense").select("id", "cell_node"), "id") \
+        .select("cell_node", "cluster").distinct()
+    # Border points: smallest cluster among core neighbours, sparse or dense.
+    border = ss.join(core_cluster.withColumnRenamed("id", "id_b"), "id_b").select(
+        F.col("id_a").alias("pid"), "cluster").unionByName(
+        near_dense.join(cell_cluster, "cell_node").select("pid", "cluster")).groupBy("pid").agg(
         F.min("cluster").alias("border_cluster"))
-    loc_result = locs.join(core_cluster, "id", "left").join(
-        border.withColumnRenamed("id_a", "id"), "id", "left").select(
-        "place_id", "xm", "ym",
-        F.col("cluster").isNotNull().alias("is_core"),
-        F.coalesce(F.col("cluster"), F.col("border_cluster"), F.lit(-1)).cast("long").alias("cluster"),
-    )
+    loc_result = locs.join(core_cluster, "id", "left").join(border.withColumnRenamed("pid", "id"), "id", "left") \
+        .select("place_id", "xm", "ym", F.col("cluster").isNotNull().alias("is_core"),
+                F.coalesce(F.col("cluster"), F.col("border_cluster"), F.lit(-1)).cast("long").alias("cluster"))
     return pts.join(loc_result, ["place_id", "xm", "ym"]).select(
         "place_id", "id", "xm", "ym", "is_core", "cluster")

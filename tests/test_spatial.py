@@ -161,3 +161,30 @@ def test_top_k_per_group(spark):
     got = {(r.g, r.rank): (r.v, r.i) for r in
            top_k_per_group(df, ["g"], [F.col("v").desc(), F.col("i").asc()], 3, buckets=8).collect()}
     assert got == {("a", 1): (16, 16), ("a", 2): (16, 33), ("a", 3): (16, 50), ("b", 1): (5, 1)}
+
+
+def dense_made_up_points(seed: int = 11) -> list[tuple]:
+    """Made-up dense blobs (whole sub-cells at min_points), blobs about eps apart, fringe and lone points."""
+    rng = random.Random(seed)
+    rows, i = [], 1
+    centres = [(0, 0), (4_300, 0), (9_000, 1_500), (9_000, 5_600), (30_000, 30_000)]
+    for cx, cy in centres:
+        for _ in range(120):
+            rows.append(("d1", i, cx + rng.randint(-1500, 1500), cy + rng.randint(-1500, 1500)))
+            i += 1
+    for _ in range(80):
+        rows.append(("d1", i, rng.randint(-6000, 40_000), rng.randint(-6000, 40_000)))
+        i += 1
+    for k in range(30):  # many posts on one spot
+        rows.append(("d1", i, 30_000, 30_000))
+        i += 1
+    return rows
+
+
+@pytest.mark.parametrize("min_points", [3, 10, 40])
+def test_density_clusters_dense_areas_equal_brute_force(spark, min_points):
+    rows = dense_made_up_points()
+    df = spark.createDataFrame(rows, SCHEMA)
+    want = brute_dbscan(rows, 4000, min_points)
+    got = {r.id: (r.is_core, r.cluster) for r in spatial.density_clusters(df, 4000, min_points).collect()}
+    assert got == want
