@@ -254,7 +254,7 @@ def density_clusters(points: DataFrame, eps: int = 4000, min_points: int = 10, g
     lo, hi = _box_distances(F.col("px"), F.col("px"), F.col("py"), F.col("py"),
                             F.col("x0"), F.col("x1"), F.col("y0"), F.col("y1"))
     sg = sg.where(lo <= eps2).withColumn("certain", hi <= eps2)
-    sg = cut_lineage(sg.select("place_id", "pid", "px", "py", "cell_node", "gx", "gy", "gw", "certain"))
+    sg = sg.select("place_id", "pid", "px", "py", "cell_node", "gx", "gy", "gw", "certain")
     unsure = sg.where(~F.col("certain")).join(
         dense.select("place_id", "cell_node", "gx", "gy", F.col("xm").alias("qx"), F.col("ym").alias("qy"),
                      F.col("w").alias("qw")), ["place_id", "cell_node", "gx", "gy"])
@@ -286,8 +286,8 @@ def density_clusters(points: DataFrame, eps: int = 4000, min_points: int = 10, g
         ["place_id", "sx", "sy"]).where(F.col("na") < F.col("nb"))
     glo, ghi = _box_distances(F.col("ax0"), F.col("ax1"), F.col("ay0"), F.col("ay1"),
                               F.col("bx0"), F.col("bx1"), F.col("by0"), F.col("by1"))
-    gg = cut_lineage(gg.where(glo <= eps2).withColumn("certain", ghi <= eps2).select(
-        "place_id", "na", "ax", "ay", "nb", "bx", "by", "certain"))
+    gg = gg.where(glo <= eps2).withColumn("certain", ghi <= eps2).select(
+        "place_id", "na", "ax", "ay", "nb", "bx", "by", "certain")
     linked = gg.where("certain").select("na", "nb").distinct()
     todo = gg.where(~F.col("certain")).join(linked, ["na", "nb"], "left_anti")
     pa = dense.select("place_id", F.col("cell_node").alias("na"), F.col("gx").alias("ax"), F.col("gy").alias("ay"),
@@ -299,7 +299,7 @@ def density_clusters(points: DataFrame, eps: int = 4000, min_points: int = 10, g
     e_dd = linked.unionByName(exact).select(F.col("na").alias("src"), F.col("nb").alias("dst"))
     edges = e_ss.unionByName(e_sd).unionByName(e_dd).where(F.col("src") != F.col("dst")).distinct()
     comp = connected_components(edges, core_node.select("node").distinct())
-    core_cluster = cut_lineage(core_node.join(comp, "node").select("id", F.col("label").alias("cluster")))
+    core_cluster = core_node.join(comp, "node").select("id", F.col("label").alias("cluster"))
     cell_cluster = core_cluster.join(locs.where("dense").select("id", "cell_node"), "id") \
         .select("cell_node", "cluster").distinct()
     # Border points: smallest cluster among core neighbours, sparse or dense.
