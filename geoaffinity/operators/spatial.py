@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoaffinity.functions.geometry import wkt_point_micro
-from geoaffinity.operators.ranking import ordered_positions
+from geoaffinity.operators.ranking import ordered_positions, top_k_per_group
 from geoaffinity.session import cut_lineage
 
 MICRO = 1_000_000
@@ -111,10 +111,12 @@ def nearest_neighbors(points: DataFrame, k: int = 5, start_radius: int = 1000, g
         if todo.isEmpty():
             break
         cand = _grid_join(todo, p, radius).where(F.col("id_a") != F.col("id_b"))
-        ranked = cand.withColumn(
-            "rank", F.row_number().over(Window.partitionBy("id_a").orderBy("d2", "id_b")))
-        counted = ranked.withColumn("_c", F.count(F.lit(1)).over(Window.partitionBy("id_a")))
-        status = cut_lineage(counted.where(F.col("rank") <= k).select(
+        # Counts combine map-side and the top k is taken in two salted stages, so an
+        # outlier whose radius reaches a hot spot is never ranked by a single task.
+        counts = cand.groupBy("id_a").agg(F.count(F.lit(1)).alias("_c"))
+        top = top_k_per_group(cand.select("place_id", "id_a", "id_b", "d2", "need_a"), ["id_a"],
+                              [F.col("d2").asc(), F.col("id_b").asc()], k, salt=F.xxhash64("id_b"))
+        status = cut_lineage(top.join(counts, "id_a").select(
             "place_id", F.col("id_a").alias("id"), F.col("rank").cast("int").alias("rank"),
             F.col("id_b").alias("neighbor_id"), _degrees(F.col("d2")).alias("distance"),
             (F.col("_c") >= F.col("need_a")).alias("_done")))
