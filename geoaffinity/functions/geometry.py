@@ -82,3 +82,18 @@ def wkt_point_micro(c: Column, axis: int) -> Column:
     text = F.regexp_extract(c, _POINT_PATTERN, axis)
     exact = text.try_cast(T.DecimalType(38, 12))
     return F.when(c.rlike(_POINT_PATTERN), F.round(exact * F.lit(1_000_000), 0).cast("long"))
+
+
+_RING = r"\(([^()]*)\)"
+
+
+def wkt_rings(c: Column) -> Column:
+    """Rings of a ``POLYGON ((x y, ...), ...)`` text as ``array<array<struct<x,y>>>``; other text -> null."""
+    body = F.regexp_extract(c, r"^\s*POLYGON\s*\((.*)\)\s*$", 1)
+    rings = F.regexp_extract_all(body, F.lit(_RING), 1)
+    parsed = F.transform(rings, lambda r: F.transform(
+        F.split(F.trim(r), r"\s*,\s*"),
+        lambda p: F.struct(
+            F.split(F.trim(p), r"\s+")[0].try_cast("double").alias("x"),
+            F.split(F.trim(p), r"\s+")[1].try_cast("double").alias("y"))))
+    return F.when(c.rlike(r"^\s*POLYGON\s*\(\s*\("), parsed)

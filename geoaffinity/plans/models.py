@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoaffinity.functions.text import word_tokens
 from geoaffinity.operators import metrics, models as M
 from geoaffinity.operators import textprep as TP
 from geoaffinity.operators.ranking import ordered_positions
@@ -206,6 +207,29 @@ def train_category_job(features: DataFrame, classes: list[str], out_dir: str, ma
     return out
 
 
+def train_and_report(spark: SparkSession, out_dir: str, features_path: str | None = None,
+                     documents_df: DataFrame | None = None, vectors: DataFrame | None = None,
+                     test_size: float = 0.3) -> DataFrame:
+    """Train the category model from stored features (``features_path`` written by the feature
+    export) or from documents (embedded with ``vectors`` and split here), score and report."""
+    from geoaffinity.operators import features as FE
+
+    if features_path:
+        feats = spark.read.parquet(features_path + "/features")
+        classes = [r["label"] for r in spark.read.parquet(features_path + "/classes").orderBy("idx").collect()]
+    elif documents_df is not None and vectors is not None:
+        docs = TP.with_row_key(documents_df.select(
+            "categories", "document", word_tokens(F.col("document")).alias("tokens")))
+        emb = FE.mean_vectors(docs, "_rk", "tokens", vectors, TX.vector_dims(vectors))
+        classes = TP.class_list(emb)
+        feats = TP.split_dataset(emb.select("document", "vector", "categories",
+                                            TP.multi_hot(F.col("categories"), classes).alias("labels")),
+                                 [1.0 - test_size, test_size], ["train", "test"], SEED)
+    else:
+        raise ValueError("give stored features or documents with word vectors")
+    return train_category_job(feats, classes, out_dir)
+
+
 def train_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, classes = TX.export_rows(spark, data_dir)
     out = train_category_job(rows, classes, scratch_path(spark, "category-model"))
