@@ -68,3 +68,29 @@ def test_area_scores_sum_to_one(spark, data_root):
         assert abs(sum(p.score for p in r.categories) - 1.0) < 1e-9
         scores = [p.score for p in r.categories]
         assert scores == sorted(scores, reverse=True)
+
+
+def test_learned_word_vectors_support_a_linear_model(spark, mid_dir):
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    from geoaffinity.operators import features as FE
+    from geoaffinity.operators import models as M
+    from geoaffinity.operators import textprep as TP
+
+    vecs = models.train_embeddings(spark, mid_dir)
+    rows = vecs.collect()
+    assert len({r.word for r in rows}) == len(rows)
+    assert all(len(r.vector) == 100 for r in rows)
+    docs = TP.with_row_key(text.tokenized(spark, mid_dir))
+    emb = FE.mean_vectors(docs, "_rk", "tokens", vecs, 100)
+    classes = TP.class_list(emb)
+    split = TP.split_dataset(emb.select("document", "vector", "categories",
+                                        TP.multi_hot(F.col("categories"), classes).alias("labels")),
+                             [0.7, 0.3], ["train", "test"], 42)
+    model = M.softmax_classifier(100).fit(M.label_rows(split.where("split = 'train'"), len(classes)))
+    test = split.where("split = 'test'").withColumn("features", array_to_vector("vector"))
+    scored = model.transform(test).select("categories", vector_to_array("probability").alias("p"))
+    scored = scored.withColumn("predicted", metrics.predicted_labels(F.col("p"), classes)) \
+        .withColumn("truth", metrics.true_labels(F.col("categories")))
+    base = documents.label_baseline(spark, mid_dir).agg(F.max("docs_share")).first()[0]
+    assert metrics.subset_accuracy(scored).first().accuracy > base
