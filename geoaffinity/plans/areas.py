@@ -102,7 +102,7 @@ def area_features(spark: SparkSession, data_dir: str, min_score: float = 0.1) ->
     return A.area_features(scored, hv, min_score)
 
 
-# ---- reference SQL (DuckDB) --------------------------------------------------------------
+# ---- expected-result SQL (DuckDB) --------------------------------------------------------------
 
 # One point per post id in integer micro-degrees (half away from zero).
 POST_POINTS_SQL = f"""

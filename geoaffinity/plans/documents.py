@@ -154,7 +154,7 @@ def label_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.label_baseline(documents(spark, data_dir))
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) ------------------------
+# ---- expected-result SQL (DuckDB, tables as views under their names) ------------------------
 TAXONOMY_CHECK_SQL = """
 SELECT taxonomy, raw_name, array_to_string(list_sort(list_distinct(list(category))), ';') AS categories
 FROM category_map GROUP BY taxonomy, raw_name HAVING count(DISTINCT category) >= 2

@@ -59,7 +59,7 @@ def posts_with_label(spark: SparkSession, data_dir: str, wanted: str = "Electron
     return AU.with_label(labelled_posts(spark, data_dir), wanted)
 
 
-# ---- reference SQL (DuckDB) --------------------------------------------------------------
+# ---- expected-result SQL (DuckDB) --------------------------------------------------------------
 POSTS_WITH_LABEL_SQL = """
 SELECT id, tweet, category, other FROM labelled_posts
 WHERE coalesce(list_contains(list_transform(string_split(category, ','), lambda x: trim(x)), 'Electronics'), false)

@@ -278,7 +278,7 @@ def category_random_search(spark: SparkSession, data_dir: str, trials: int = 4)
         out, "trial int, layers int, width int, learning_rate double, val_loss double, best boolean")
 
 
-# ---- reference SQL (DuckDB) --------------------------------------------------------------
+# ---- expected-result SQL (DuckDB) --------------------------------------------------------------
 
 SPAM_TRAINING_SET_SQL = """
 SELECT id, coalesce(tweet, '') AS tweet, coalesce(following, 0.0) AS following,

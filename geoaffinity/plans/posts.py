@@ -112,7 +112,7 @@ def describe_places(spark: SparkSession, data_dir: str, country_code: str | None
     return profile.count_by(profile.filter_equals(df, filters), "place_name", "tweet", min_count)
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) ------------------------
+# ---- expected-result SQL (DuckDB, tables as views under their names) ------------------------
 # Posts as the feed parser defines them, for the columns the profile queries use.
 POSTS_SQL = r"""
 SELECT

@@ -210,7 +210,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.classification_report(out, classes)
 
 
-# ---- reference SQL (DuckDB) --------------------------------------------------------------
+# ---- expected-result SQL (DuckDB) --------------------------------------------------------------
 
 # Seeded draw u(42, document): first 8 hex digits of md5('42:' || document) / 2^32.
 _DRAW = "(('0x' || substr(md5('42:' || document), 1, 8))::UBIGINT / 4294967296.0)"

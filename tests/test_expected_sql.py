@@ -1,4 +1,4 @@
-"""Each query with a reference SQL statement gives the same multiset of rows as DuckDB."""
+"""Each query with an expected-result SQL statement gives the same multiset of rows as DuckDB."""
 
 from __future__ import annotations
 
@@ -42,6 +42,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, name, query, sql):
+def test_matches_expected_sql(spark, data_root, folder, name, query, sql):
     data_dir = os.path.join(data_root, folder)
     assert_same(query(spark, data_dir), duck(data_dir), sql)
