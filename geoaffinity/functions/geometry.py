@@ -37,9 +37,16 @@ def _valid_position(p: Column) -> Column:
     return (F.size(p) >= 2) & p[0].isNotNull() & p[1].isNotNull()
 
 
+GEOJSON_STRUCT = _GEOJSON_HEAD
+
+
 def geojson_to_wkt(c: Column) -> Column:
     """GeoJSON text of a Point or Polygon -> WKT; open rings are closed; anything else -> null."""
-    head = F.from_json(c, _GEOJSON_HEAD)
+    return geometry_to_wkt(F.from_json(c, _GEOJSON_HEAD))
+
+
+def geometry_to_wkt(head: Column) -> Column:
+    """A parsed GeoJSON head (``type``, ``coordinates`` as JSON text) -> WKT, as ``geojson_to_wkt``."""
     point = F.from_json(head["coordinates"], _POINT)
     rings = F.from_json(head["coordinates"], _POLYGON)
     closed = F.transform(

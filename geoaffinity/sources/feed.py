@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geoaffinity.functions.geometry import geojson_to_wkt
+from geoaffinity.functions.geometry import GEOJSON_STRUCT, geometry_to_wkt
 
 S = T.StringType()
 L = T.LongType()
@@ -26,7 +26,7 @@ def _struct(*fields) -> T.StructType:
 
 PLACE_SCHEMA = _struct(
     ("id", S), ("url", S), ("place_type", S), ("name", S), ("full_name", S),
-    ("country_code", S), ("country", S), ("bounding_box", S),
+    ("country_code", S), ("country", S), ("bounding_box", GEOJSON_STRUCT),
 )
 USER_SCHEMA = _struct(
     ("id", L), ("id_str", S), ("screen_name", S), ("followers_count", D), ("friends_count", D), ("location", S),
@@ -37,12 +37,13 @@ ENTITIES_SCHEMA = _struct(
     ("urls", T.ArrayType(_struct(("expanded_url", S)))),
 )
 
-# Fixed schema of one raw post.  GeoJSON objects and the retweeted post are kept as
-# JSON text; counts are read as doubles, the type they have in the post table.
+# Fixed schema of one raw post.  GeoJSON objects are read as (type, coordinates as JSON
+# text), parsed further by type; the retweeted post is kept as JSON text; counts are read
+# as doubles, the type they have in the post table.
 RAW_POST_SCHEMA = _struct(
     ("created_at", S), ("id", L), ("id_str", S), ("text", S), ("lang", S),
     ("favorite_count", D), ("retweet_count", D), ("retweeted_status", S),
-    ("coordinates", S), ("place", PLACE_SCHEMA), ("user", USER_SCHEMA), ("entities", ENTITIES_SCHEMA),
+    ("coordinates", GEOJSON_STRUCT), ("place", PLACE_SCHEMA), ("user", USER_SCHEMA), ("entities", ENTITIES_SCHEMA),
     ("_malformed", S),
 )
 
@@ -126,8 +127,8 @@ def flat_post_columns(raw: Column) -> list[Column]:
         _joined(ent["user_mentions"], "screen_name").alias("user_mentions"),
         _joined(ent["user_mentions"], "id", "string").alias("user_id_mentions"),
         _joined(ent["urls"], "expanded_url").alias("expanded_urls"),
-        geojson_to_wkt(raw["coordinates"]).alias("location_geometry"),
-        geojson_to_wkt(place["bounding_box"]).alias("place_geometry"),
+        geometry_to_wkt(raw["coordinates"]).alias("location_geometry"),
+        geometry_to_wkt(place["bounding_box"]).alias("place_geometry"),
         place["id"].alias("place_id"),
         place["name"].alias("place_name"),
         place["full_name"].alias("place_full_name"),
