@@ -37,12 +37,14 @@ def ingest_posts_job(spark: SparkSession, feed_dir: str, posts_out: str, stats_o
     saved spam pipeline, the spam filter.  Statistics are written as one JSON
     record each under ``stats_out``: ``final_stats`` always, ``full_stats``
     (all lines) when a filter is set, ``condition_stats`` (after the predicate,
-    before the spam filter) when both are.
+    before the spam filter) when both are.  Lines that are not posts are kept
+    with their reason under ``quarantine`` and counted in ``quarantine_counts``.
     """
     from pyspark.ml import PipelineModel
 
     from geoaffinity.plans.models import filter_spam_posts
     from geoaffinity.sources.sinks import write_statistics
+    from geoaffinity.streaming import feed as S
     from geoaffinity.streaming.feed import PARTITIONS, read_feed_stream
 
     model = PipelineModel.load(spam_model_path) if spam_model_path else None
@@ -59,7 +61,12 @@ def ingest_posts_job(spark: SparkSession, feed_dir: str, posts_out: str, stats_o
     query = (stream_final.repartition(*PARTITIONS).writeStream.format("parquet").option("path", posts_out)
              .option("checkpointLocation", checkpoint).partitionBy(*PARTITIONS).outputMode("append")
              .trigger(availableNow=True).start())
+    bad = S.start_quarantine(spark, feed_dir, stats_out.rstrip("/") + "/quarantine", checkpoint + "-quarantine",
+                             file_glob=file_glob)
     query.awaitTermination()
+    bad.awaitTermination()
+    S.quarantine_counts(spark, stats_out.rstrip("/") + "/quarantine").coalesce(1).write.mode("overwrite").json(
+        stats_out.rstrip("/") + "/quarantine_counts")
 
     reader = spark.read.schema("captured_at timestamp, line string")
     batch_feed = (reader.option("pathGlobFilter", file_glob) if file_glob else reader).parquet(feed_dir)

@@ -11,7 +11,10 @@ from geoaffinity.streaming import feed as S
 def ingest_posts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "post-stream")
     q = S.start_ingest(spark, data_dir, root + "/posts", root + "/checkpoint", file_glob="post_feed.parquet")
+    bad = S.start_quarantine(spark, data_dir, root + "/quarantine", root + "/checkpoint-quarantine",
+                             file_glob="post_feed.parquet")
     q.awaitTermination()
+    bad.awaitTermination()
     return S.read_posts_table(spark, root + "/posts")
 
 

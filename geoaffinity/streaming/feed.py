@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from geoaffinity.sources.feed import POST_COLUMNS, normalize_posts
+from geoaffinity.sources.feed import POST_COLUMNS, normalize_posts, quarantine
 
 FEED_SCHEMA = T.StructType([
     T.StructField("captured_at", T.TimestampType()),
@@ -54,6 +54,22 @@ def start_ingest(spark: SparkSession, feed_dir: str, output: str, checkpoint: st
     return writer.start()
 
 
+def start_quarantine(spark: SparkSession, feed_dir: str, output: str, checkpoint: str,
+                     available_now: bool = True, files_per_batch: int | None = None,
+                     file_glob: str | None = None) -> StreamingQuery:
+    """Keep the feed lines that are not posts, with their reason, in a Parquet table (exactly once)."""
+    rows = quarantine(read_feed_stream(spark, feed_dir, files_per_batch, file_glob))
+    writer = (rows.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
+              .outputMode("append"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def quarantine_counts(spark: SparkSession, output: str) -> DataFrame:
+    """Lines that are not posts, counted by reason."""
+    return spark.read.parquet(output).groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def read_posts_table(spark: SparkSession, output: str) -> DataFrame:
     """The ingested post table in post-column order (the file sink's log lists committed files)."""
     return spark.read.parquet(output).select(*POST_COLUMNS)

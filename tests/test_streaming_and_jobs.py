@@ -92,6 +92,9 @@ def test_ingest_job_writes_partitions_and_statistics(spark, small_dir, scratch):
     assert final.tweetCount == want.count()
     assert os.path.isdir(os.path.join(stats, "full_stats"))
     assert not os.path.exists(os.path.join(stats, "condition_stats"))
+    counts = {r.reason: r.lines for r in spark.read.json(os.path.join(stats, "quarantine_counts")).collect()}
+    want_bad = FD.quarantine(spark.read.parquet(os.path.join(small_dir, "post_feed.parquet")))
+    assert sum(counts.values()) == want_bad.count()
     # a rerun over the same feed adds nothing
     PP.ingest_posts_job(spark, small_dir, out, stats, os.path.join(scratch, "ckpt"),
                         predicate=PP.DEFAULT_PREDICATE, file_glob="post_feed.parquet")
