@@ -133,3 +133,23 @@ def test_sample_about_is_reproducible_and_near_n(spark, data_root):
     assert spark_rows(a) == spark_rows(b)
     assert abs(n - 1000) <= max(100, 3 * (1000 * (1 - 1000 / reviews.count())) ** 0.5)
     assert C.sample_about(reviews, 0, 7).count() == reviews.count()
+
+
+def test_ingest_job_with_saved_spam_model(spark, data_root, scratch):
+    from pyspark.ml import PipelineModel
+
+    from geoaffinity.plans import models as PM
+
+    data = os.path.join(data_root, "sf0.01")
+    model_path = os.path.join(scratch, "spam-model")
+    PM.train_spam_filter_model(PM.spam_examples(spark, data), model_path)
+    out, stats = os.path.join(scratch, "posts"), os.path.join(scratch, "stats")
+    PP.ingest_posts_job(spark, data, out, stats, os.path.join(scratch, "ckpt"), predicate="lang is not null",
+                        spam_model_path=model_path, file_glob="post_feed.parquet")
+    kept = PM.filter_spam_posts(PP.posts(spark, data).where("lang is not null"), PipelineModel.load(model_path))
+    written = spark.read.parquet(out)
+    assert written.count() == kept.count()
+    assert written.where("is_spam <> 0.0").count() == 0
+    for name in ("final_stats", "full_stats", "condition_stats"):
+        assert os.path.isdir(os.path.join(stats, name))
+    assert spark.read.json(os.path.join(stats, "final_stats")).first().tweetCount == kept.count()
