@@ -32,13 +32,24 @@ def spam_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- spam ----------------------------------------------------------------------------------
 
-def train_spam_tf_job(examples: DataFrame, model_path: str, num_features: int = 1000):
-    """Fit on rows with u(42, id) < 0.7, save the pipeline, score the hold-out; returns (rows, auc)."""
+def _write_report(spark: SparkSession, path: str | None, **values) -> None:
+    if path:
+        spark.createDataFrame([tuple(values.values())], list(values)).coalesce(1).write.mode("overwrite").json(path)
+
+
+def train_spam_tf_job(examples: DataFrame, model_path: str, num_features: int = 1000,
+                      report_path: str | None = None):
+    """Fit on rows with u(42, id) < 0.7, save the pipeline, score the hold-out; returns (rows, auc).
+
+    With ``report_path`` the hold-out area under the ROC curve is written there as JSON.
+    """
     train, test = M.holdout(examples, 0.7, SEED)
     model = M.spam_tf_pipeline(num_features).fit(train)
     model.write().overwrite().save(model_path)
     scored = M.score_spam(model, test)
-    return scored, M.roc_auc(scored)
+    auc = M.roc_auc(scored)
+    _write_report(examples.sparkSession, report_path, area_under_roc=float(auc))
+    return scored, auc
 
 
 def train_spam_w2v_job(examples: DataFrame, model_path: str):
@@ -65,7 +76,8 @@ def spam_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_spam_tf(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored, _ = train_spam_tf_job(spam_examples(spark, data_dir), scratch_path(spark, "spam-tf-model"))
+    root = scratch_path(spark, "spam-tf")
+    scored, _ = train_spam_tf_job(spam_examples(spark, data_dir), root + "/model", report_path=root + "/report")
     return _spam_rows(scored)
 
 
@@ -127,8 +139,11 @@ def language_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.language_examples(posts(spark, data_dir))
 
 
-def train_language_job(posts_df: DataFrame, model_path: str):
-    """Fit on examples with u(42, id) < 0.8; returns (scored undetermined posts, accuracy, baseline)."""
+def train_language_job(posts_df: DataFrame, model_path: str, report_path: str | None = None):
+    """Fit on examples with u(42, id) < 0.8; returns (scored undetermined posts, accuracy, baseline).
+
+    With ``report_path`` the hold-out accuracy and majority baseline are written there as JSON.
+    """
     examples = M.language_inputs(M.language_examples(posts_df))
     train, test = M.holdout(examples, 0.8, SEED)
     model = M.language_pipeline().fit(train)
@@ -138,6 +153,7 @@ def train_language_job(posts_df: DataFrame, model_path: str):
     stats = held.agg(F.avg(((F.col("p") >= 0.5).cast("double") == F.col("label")).cast("double")).alias("acc"),
                      F.avg("label").alias("en")).first()
     baseline = max(stats["en"] or 0.0, 1.0 - (stats["en"] or 0.0))
+    _write_report(posts_df.sparkSession, report_path, accuracy=float(stats["acc"] or 0.0), baseline=float(baseline))
     undetermined = posts_df.where(F.col("lang").isNull() | (F.col("lang") == "und")).select(
         "id", M.masked_text(F.col("tweet")).alias("text"), "country_code")
     scored = model.transform(M.language_inputs(undetermined)).select(
@@ -146,7 +162,8 @@ def train_language_job(posts_df: DataFrame, model_path: str):
 
 
 def train_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored, _, _ = train_language_job(posts(spark, data_dir), scratch_path(spark, "language-model"))
+    root = scratch_path(spark, "language")
+    scored, _, _ = train_language_job(posts(spark, data_dir), root + "/model", root + "/report")
     return scored
 
 
