@@ -112,6 +112,11 @@ def geo_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.geo_coverage(posts(spark, data_dir))
 
 
+def capture_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours after creation posts are captured (the lag-hour buckets are few)."""
+    return profile.capture_lag_profile(feedsrc.normalize_posts(feed_table(spark, data_dir), keep=["captured_at"]))
+
+
 def describe_places(spark: SparkSession, data_dir: str, country_code: str | None = None,
                     min_count: int = 1000) -> DataFrame:
     df = posts(spark, data_dir)
@@ -172,6 +177,28 @@ GROUP BY place_name HAVING count(tweet) >= 1000
 ORDER BY place_namecount DESC, place_name
 """
 
+CAPTURE_LAG_PROFILE_SQL = r"""
+WITH p AS (
+  SELECT captured_at,
+         CASE WHEN regexp_matches(json_extract_string(j, '$.created_at'), '^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) ')
+              THEN try_strptime(json_extract_string(j, '$.created_at'), '%a %b %d %H:%M:%S %z %Y') END AS created
+  FROM (
+    SELECT captured_at,
+           CASE WHEN coalesce(json_type(v) = 'OBJECT' AND json_type(v, '$.id') IN ('BIGINT', 'UBIGINT')
+                              AND TRY_CAST(json_extract(v, '$.id') AS BIGINT) IS NOT NULL, false)
+                THEN v END AS j
+    FROM (SELECT captured_at, CASE WHEN json_valid(line) THEN line END AS v
+          FROM post_feed WHERE NOT regexp_matches(line, '^\s*$'))
+  )
+),
+b AS (
+  SELECT CAST(floor((epoch_us(captured_at) - epoch_us(created)) / 3600000000.0) AS BIGINT) AS lag_hours,
+         count(*) AS posts
+  FROM p WHERE created IS NOT NULL GROUP BY 1
+)
+SELECT lag_hours, posts, sum(posts) OVER (ORDER BY lag_hours) / sum(posts) OVER () AS share_at_most FROM b
+"""
+
 FEED_QUARANTINE_SQL = r"""
 SELECT captured_at, line, reason FROM (
   SELECT captured_at, line,
