@@ -33,7 +33,12 @@ def ordered_positions(df: DataFrame, order: list[Column], groups: list[str] | No
         "_pid", *groups, "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
-    joined = numbered.join(offsets, on=["_pid", *groups] if groups else ["_pid"], how="inner")
+    o = offsets.select(F.col("_pid").alias("_opid"), *[F.col(g).alias("_o_" + g) for g in groups],
+                       "_first", "_offset")
+    cond = numbered["_pid"] == o["_opid"]
+    for g in groups:
+        cond = cond & numbered[g].eqNullSafe(o["_o_" + g])
+    joined = numbered.join(o, cond, "inner").drop("_opid", *["_o_" + g for g in groups])
     return joined.withColumn(
         name, (F.col("_offset") + F.col("_mid") - F.col("_first") + F.lit(1)).cast("long")
     ).drop("_pid", "_mid", "_first", "_offset")

@@ -58,3 +58,14 @@ def test_training_from_stored_features_or_documents(spark, small_dir, scratch):
     b = models.train_and_report(spark, scratch + "/m2", documents_df=docs, vectors=text.word_vectors(spark, small_dir))
     assert b.count() == a.count()
     assert os.path.isdir(scratch + "/m2/report") and os.path.isdir(scratch + "/m2/loss")
+
+
+def test_index_values_and_describe(spark):
+    from geoaffinity.operators.models import index_values
+    from geoaffinity.operators.profile import describe
+
+    df = spark.createDataFrame([("b", "x;y", "t"), ("a", "y", "u"), ("b", "y", None)], "c string, k string, v string")
+    idx = {r.c: r.c_idx for r in index_values(df, "c", one_hot=True).collect()}
+    assert idx == {"a": 0.0, "b": 1.0}
+    got = {r.k: r.vcount for r in describe(df, "k", "v", 1, explode_sep=";").collect()}
+    assert got == {"x": 1, "y": 2}

@@ -144,7 +144,7 @@ def test_monotone_chain_drops_collinear_vertices():
 
 def test_ordered_positions_match_a_sort(spark):
     rng = random.Random(3)
-    rows = [("g%d" % rng.randint(0, 3), rng.randint(0, 50), i) for i in range(400)]
+    rows = [("g%d" % rng.randint(0, 3) if i % 13 else None, rng.randint(0, 50), i) for i in range(400)]
     df = spark.createDataFrame(rows, "g string, v int, i int").repartition(5)
     got = {(r.g, r.position): (r.v, r.i) for r in
            ordered_positions(df, [F.col("v").asc(), F.col("i").asc()], ["g"]).collect()}
