@@ -136,6 +136,10 @@ SELECT
   json_extract_string(j, '$.place.name') AS place_name,
   json_extract_string(j, '$.place.country') AS country,
   json_extract_string(j, '$.place.country_code') AS country_code,
+  json_extract_string(j, '$.place.place_type') AS place_type,
+  coalesce(json_type(j, '$.place') = 'OBJECT', false) AS has_place,
+  CASE WHEN regexp_matches(json_extract_string(j, '$.created_at'), '^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) ')
+       THEN try_strptime(json_extract_string(j, '$.created_at'), '%a %b %d %H:%M:%S %z %Y') END AS created,
   CASE WHEN pt THEN json_extract_string(j, '$.coordinates.coordinates[0]') END AS x_text,
   CASE WHEN pt THEN json_extract_string(j, '$.coordinates.coordinates[1]') END AS y_text
 FROM (
@@ -153,6 +157,31 @@ FROM (
 )
 """
 
+_STATISTICS = """
+SELECT
+  (SELECT count(*) FROM s) AS tweetCount,
+  (SELECT count(DISTINCT user_id) + max(CASE WHEN user_id IS NULL THEN 1 ELSE 0 END) FROM s) AS userCount,
+  coalesce((SELECT avg(n) FROM (SELECT strftime(created, '%Y-%m') AS m, count(*) AS n FROM s GROUP BY m)), 0.0)
+    AS avgTweetsPerMonth,
+  (SELECT count(DISTINCT place_name) + max(CASE WHEN place_name IS NULL THEN 1 ELSE 0 END) FROM s) AS locationCount,
+  (SELECT map_from_entries(list({'k': k, 'v': n})) FROM
+     (SELECT coalesce(place_type, 'undefined') AS k, count(*) AS n FROM s GROUP BY k)) AS tweetCountByLocationType,
+  (SELECT map_from_entries(list({'k': k, 'v': n})) FROM
+     (SELECT coalesce(lang, 'undefined') AS k, count(*) AS n FROM s GROUP BY k)) AS tweetCountByLanguage,
+  (SELECT map_from_entries(list({'k': k, 'v': n})) FROM
+     (SELECT coalesce(country, 'undefined') AS k, count(*) AS n FROM s GROUP BY k)) AS tweetCountByCountry
+"""
+
+POST_STATISTICS_SQL = f"""
+WITH s AS ({POSTS_SQL})
+{_STATISTICS}
+"""
+
+FILTERED_POST_STATISTICS_SQL = f"""
+WITH s AS (SELECT * FROM ({POSTS_SQL}) WHERE has_place AND lang = 'en')
+{_STATISTICS}
+"""
+
 PLACE_BREAKDOWN_SQL = f"""
 WITH posts AS ({POSTS_SQL})
 SELECT lang, country, count(*) AS posts FROM posts GROUP BY lang, country

@@ -10,6 +10,8 @@ from geoaffinity.plans import areas, documents, extras, models, posts, text
 from tests.compare import assert_same, duck
 
 CASES = [
+    ("post_statistics", posts.post_statistics, posts.POST_STATISTICS_SQL),
+    ("filtered_post_statistics", posts.filtered_post_statistics, posts.FILTERED_POST_STATISTICS_SQL),
     ("place_breakdown", posts.place_breakdown, posts.PLACE_BREAKDOWN_SQL),
     ("geo_coverage", posts.geo_coverage, posts.GEO_COVERAGE_SQL),
     ("describe_places", posts.describe_places, posts.DESCRIBE_PLACES_SQL),
