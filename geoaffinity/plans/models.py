@@ -310,3 +310,25 @@ COUNTRY_CODE_INDEX_SQL = f"""
 WITH c AS (SELECT DISTINCT country_code FROM ({POSTS_SQL}) WHERE country_code IS NOT NULL)
 SELECT country_code, CAST(row_number() OVER (ORDER BY country_code) - 1 AS INTEGER) AS idx FROM c
 """
+
+# Mentions, then white-space runs starting with a link prefix (any case), masked.
+_MASKED = ("regexp_replace(regexp_replace(tweet, '@[A-Za-z0-9_]+', '@usermention', 'g'), "
+           "'(^|\\s)((?i)https?://|(?i)www\\.)\\S*', '\\1sharedurl', 'g')")
+
+MASKED_POST_TEXT_SQL = f"""
+SELECT id, {_MASKED} AS masked FROM ({POSTS_SQL})
+"""
+
+LANGUAGE_EXAMPLES_SQL = f"""
+SELECT id, {_MASKED} AS text, country_code, CASE WHEN lang = 'en' THEN 1.0 ELSE 0.0 END AS label
+FROM ({POSTS_SQL}) WHERE lang IS NOT NULL AND lang <> 'und'
+"""
+
+SPAM_FEATURES_SQL = f"""
+SELECT id, coalesce(tweet, '') AS tweet, coalesce(user_following_count, 0.0) AS following,
+       coalesce(user_followers_count, 0.0) AS followers,
+       coalesce(retweet_count, 0.0) + coalesce(favorite_count, 0.0) AS actions, is_retweet,
+       coalesce(user_location, '') AS location,
+       CASE WHEN user_location IS NOT NULL THEN 1.0 ELSE 0.0 END AS has_location
+FROM ({POSTS_SQL})
+"""

@@ -137,6 +137,16 @@ SELECT
   json_extract_string(j, '$.place.country') AS country,
   json_extract_string(j, '$.place.country_code') AS country_code,
   json_extract_string(j, '$.place.place_type') AS place_type,
+  json_extract_string(j, '$.user.location') AS user_location,
+  CASE WHEN json_type(j, '$.favorite_count') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(j, '$.favorite_count') AS DOUBLE) END AS favorite_count,
+  CASE WHEN json_type(j, '$.retweet_count') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(j, '$.retweet_count') AS DOUBLE) END AS retweet_count,
+  CASE WHEN json_type(j, '$.user.followers_count') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(j, '$.user.followers_count') AS DOUBLE) END AS user_followers_count,
+  CASE WHEN json_type(j, '$.user.friends_count') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(j, '$.user.friends_count') AS DOUBLE) END AS user_following_count,
+  CASE WHEN coalesce(json_type(j, '$.retweeted_status') <> 'NULL', false) THEN 1.0 ELSE 0.0 END AS is_retweet,
   coalesce(json_type(j, '$.place') = 'OBJECT', false) AS has_place,
   CASE WHEN regexp_matches(json_extract_string(j, '$.created_at'), '^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) ')
        THEN try_strptime(json_extract_string(j, '$.created_at'), '%a %b %d %H:%M:%S %z %Y') END AS created,

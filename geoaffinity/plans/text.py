@@ -247,3 +247,62 @@ SELECT count(*) AS documents, coalesce(sum(len(tokens)), 0) AS tokens,
        (SELECT count(DISTINCT w) FROM (SELECT unnest(tokens) AS w FROM t)) AS distinct_tokens
 FROM t
 """
+
+_WORD_TOKENS = "list_transform(regexp_extract_all(coalesce(document, ''), '[\\p{L}\\p{N}_]+'), lambda x: lower(x))"
+
+DOCUMENT_TOKENS_SQL = f"""
+SELECT categories, document, {_WORD_TOKENS} AS tokens FROM ({BUILD_DOCUMENTS_SQL})
+"""
+
+SPLIT_TOKENS_SQL = f"""
+SELECT document, {_SPLIT_TOKENS} AS tokens FROM ({BUILD_DOCUMENTS_SQL})
+"""
+
+PUNCT_TOKENS_SQL = f"""
+SELECT document,
+       list_filter(list_transform(regexp_extract_all(coalesce(document, ''),
+                   '[\\p{{L}}\\p{{N}}_]+|[^\\p{{L}}\\p{{N}}_\\s]+'), lambda x: lower(x)),
+                   lambda x: length(x) >= 2) AS tokens
+FROM ({BUILD_DOCUMENTS_SQL})
+"""
+
+# English stop words, as in the content-token query.
+_STOP_WORDS = ("['a','an','and','are','as','at','be','but','by','for','if','in','into','is','it','no','not','of',"
+               "'on','or','such','that','the','their','then','there','these','they','this','to','was','will','with']")
+
+CONTENT_TOKENS_SQL = f"""
+SELECT document, list_filter({_WORD_TOKENS}, lambda x: NOT list_contains({_STOP_WORDS}, x)) AS tokens
+FROM ({BUILD_DOCUMENTS_SQL})
+"""
+
+TAG_DOCUMENTS_SQL = f"""
+SELECT {_WORD_TOKENS} AS words, string_split(categories, ';') AS tags FROM ({BUILD_DOCUMENTS_SQL})
+"""
+
+ENCODE_LABELS_SQL = f"""
+WITH d AS ({BUILD_DOCUMENTS_SQL}),
+c AS (SELECT list_sort(list(DISTINCT l)) AS classes FROM (SELECT unnest(string_split(categories, ';')) AS l FROM d))
+SELECT categories, document,
+       list_transform(classes, lambda k: CASE WHEN list_contains(string_split(categories, ';'), k) THEN 1 ELSE 0 END)
+         AS labels
+FROM d, c
+"""
+
+MULTILABEL_SAMPLE_SQL = f"""
+WITH e AS (SELECT categories, document, unnest(list_distinct(string_split(categories, ';'))) AS label
+           FROM ({BUILD_DOCUMENTS_SQL}))
+SELECT categories, document, label FROM e
+WHERE ('0x' || substr(md5('42:' || label || ':' || document), 1, 8))::UBIGINT / 4294967296.0 < 0.1
+"""
+
+# Entities decoded in order, tags removed, '|||' to a space, links masked, lower-cased.
+CLEAN_MARKUP_TEXT_SQL = r"""
+SELECT asin, reviewer_id,
+  lower(regexp_replace(
+    replace(regexp_replace(
+      replace(replace(replace(replace(replace(replace(review_text, '&amp;', '&'), '&lt;', '<'), '&gt;', '>'),
+              '&quot;', '"'), '&#39;', ''''), '&nbsp;', ' '),
+      '<[^<>]*>', '', 'g'), '|||', ' '),
+    '(^|\s)(https?://|www\.)\S*', '\1sharedurl', 'g')) AS clean
+FROM product_reviews
+"""

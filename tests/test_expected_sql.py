@@ -38,6 +38,17 @@ CASES = [
     ("vocabulary", text.vocabulary, text.VOCABULARY_SQL),
     ("corpus_size", text.corpus_size, text.CORPUS_SIZE_SQL),
     ("posts_with_label", extras.posts_with_label, extras.POSTS_WITH_LABEL_SQL),
+    ("document_tokens", text.document_tokens, text.DOCUMENT_TOKENS_SQL),
+    ("split_tokens", text.split_tokens, text.SPLIT_TOKENS_SQL),
+    ("punct_tokens", text.punct_tokens, text.PUNCT_TOKENS_SQL),
+    ("content_tokens", text.content_tokens, text.CONTENT_TOKENS_SQL),
+    ("tag_documents", text.tag_documents, text.TAG_DOCUMENTS_SQL),
+    ("encode_labels", text.encode_labels, text.ENCODE_LABELS_SQL),
+    ("multilabel_sample", text.multilabel_sample, text.MULTILABEL_SAMPLE_SQL),
+    ("clean_markup_text", text.clean_markup_text, text.CLEAN_MARKUP_TEXT_SQL),
+    ("masked_post_text", models.masked_post_text, models.MASKED_POST_TEXT_SQL),
+    ("language_examples", models.language_examples, models.LANGUAGE_EXAMPLES_SQL),
+    ("spam_features", models.spam_features, models.SPAM_FEATURES_SQL),
     ("spam_training_set", models.spam_training_set, models.SPAM_TRAINING_SET_SQL),
     ("country_code_index", models.country_code_index, models.COUNTRY_CODE_INDEX_SQL),
 ]
