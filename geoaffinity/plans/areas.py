@@ -145,3 +145,9 @@ r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY d2, neighbor_id) AS
 SELECT place_id, id, CAST(rank AS INTEGER) AS rank, neighbor_id, sqrt(CAST(d2 AS DOUBLE)) / 1000000.0 AS distance
 FROM r WHERE rank <= 5
 """
+
+PROFILE_POINTS_SQL = f"""
+WITH n AS ({NEAREST_NEIGHBORS_SQL})
+SELECT place_id, row_number() OVER (PARTITION BY place_id ORDER BY distance, id) AS position, id, distance
+FROM n WHERE rank = 1
+"""

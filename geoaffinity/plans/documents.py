@@ -236,3 +236,10 @@ CATEGORY_TITLES_SQL = """
 WITH rows AS (SELECT DISTINCT asin, title, description, categories, price FROM product_meta)
 SELECT unnest(list_distinct(flatten(categories))) AS raw_name, asin, title FROM rows
 """
+
+DESCRIBE_CATEGORIES_SQL = f"""
+SELECT categories, count(document) AS categoriescount FROM
+  (SELECT unnest(string_split(categories, ';')) AS categories, document FROM ({BUILD_DOCUMENTS_SQL}))
+GROUP BY categories HAVING count(document) >= 5000
+ORDER BY categoriescount DESC, categories
+"""

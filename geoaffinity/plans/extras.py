@@ -64,3 +64,29 @@ POSTS_WITH_LABEL_SQL = """
 SELECT id, tweet, category, other FROM labelled_posts
 WHERE coalesce(list_contains(list_transform(string_split(category, ','), lambda x: trim(x)), 'Electronics'), false)
 """
+
+FLATTEN_QA_SQL = """
+WITH p AS (SELECT article_id, title, unnest(paragraphs) AS p, generate_subscripts(paragraphs, 1) - 1 AS paragraph
+           FROM qa_articles),
+q AS (SELECT article_id, title, CAST(paragraph AS INTEGER) AS paragraph, p.context AS context, unnest(p.qas) AS q
+      FROM p)
+SELECT article_id, title, paragraph, context, q.id AS question_id, q.question AS question,
+       q.answers[1].text AS answer_text, q.answers[1].answer_start AS answer_start,
+       coalesce(list_transform(q.answers, lambda a: a.text), []) AS all_answers
+FROM q
+"""
+
+# Lower-case, drop ASCII punctuation, drop the words a/an/the, squeeze white space.
+_NORM = ("trim(regexp_replace(regexp_replace(regexp_replace(lower({x}), '[!-/:-@\\[-`{{-~]', '', 'g'), "
+         "'\\b(a|an|the)\\b', ' ', 'g'), '\\s+', ' ', 'g'))")
+
+EXACT_MATCH_SQL = f"""
+WITH f AS ({FLATTEN_QA_SQL}),
+q AS (SELECT question_id, list_transform(all_answers, lambda a: {_NORM.format(x="a")}) AS truth
+      FROM f WHERE len(all_answers) > 0),
+g AS (SELECT question_id, {_NORM.format(x="guess")} AS g FROM qa_guesses WHERE guess IS NOT NULL),
+hits AS (SELECT DISTINCT q.question_id FROM q JOIN g USING (question_id) WHERE list_contains(q.truth, g.g))
+SELECT count(*) AS questions, (SELECT count(*) FROM hits) AS matched,
+       coalesce((SELECT count(*) FROM hits) / nullif(count(*), 0), 0.0) AS exact_match
+FROM q
+"""

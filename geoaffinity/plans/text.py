@@ -306,3 +306,66 @@ SELECT asin, reviewer_id,
     '(^|\s)(https?://|www\.)\S*', '\1sharedurl', 'g')) AS clean
 FROM product_reviews
 """
+
+# Mean known-word vectors per document row (rows keep their identity through rid).
+EMBED_DOCUMENTS_SQL = f"""
+WITH d AS (SELECT row_number() OVER () AS rid, categories, document, {_WORD_TOKENS} AS tokens
+           FROM ({BUILD_DOCUMENTS_SQL})),
+t AS (SELECT rid, unnest(tokens) AS word FROM d),
+k AS (SELECT rid, count(*) AS known FROM t JOIN word_vectors USING (word) GROUP BY rid),
+e AS (SELECT rid, unnest(vector) AS v, generate_subscripts(vector, 1) AS i FROM t JOIN word_vectors USING (word)),
+m AS (SELECT rid, list(a ORDER BY i) AS vector FROM (SELECT rid, i, avg(v) AS a FROM e GROUP BY rid, i) GROUP BY rid)
+SELECT categories, document, CAST(coalesce(known, 0) AS INTEGER) AS known,
+       coalesce(m.vector, list_transform(range((SELECT max(len(vector)) FROM word_vectors)), lambda x: 0.0)) AS vector
+FROM d LEFT JOIN k USING (rid) LEFT JOIN m USING (rid)
+"""
+
+LABEL_VECTORS_SQL = f"""
+WITH e AS (SELECT row_number() OVER () AS rid, * FROM ({EMBED_DOCUMENTS_SQL})),
+l AS (SELECT rid, unnest(string_split(categories, ';')) AS label, vector FROM e),
+x AS (SELECT label, rid, unnest(vector) AS v, generate_subscripts(vector, 1) AS i FROM l)
+SELECT label, (SELECT count(*) FROM l WHERE l.label = a.label) AS documents, list(m ORDER BY i) AS vector
+FROM (SELECT label, i, avg(v) AS m FROM x GROUP BY label, i) a GROUP BY label
+"""
+
+# Softmax of bias + weights . vector per category, listed by category name.
+_SCORED = f"""
+WITH e AS (SELECT row_number() OVER () AS rid, * FROM ({EMBED_DOCUMENTS_SQL})),
+z AS (SELECT rid, c.category,
+             c.bias + list_sum(list_transform(c.weights, lambda w, i: w * e.vector[i])) AS z
+      FROM e, category_weights c),
+p AS (SELECT rid, category, exp(z - max(z) OVER (PARTITION BY rid)) AS x FROM z),
+q AS (SELECT rid, category, x / sum(x) OVER (PARTITION BY rid) AS p FROM p)
+"""
+
+SCORE_CATEGORIES_SQL = f"""
+{_SCORED}
+SELECT e.categories, e.document, list(q.p ORDER BY q.category) AS probabilities
+FROM q JOIN e USING (rid) GROUP BY rid, e.categories, e.document
+"""
+
+_SETS = f"""
+{_SCORED},
+s AS (SELECT rid, list_sort(list(category) FILTER (WHERE p > 0.5)) AS predicted FROM q GROUP BY rid),
+r AS (SELECT rid, coalesce(predicted, []) AS predicted,
+             list_sort(list_distinct(string_split(e.categories, ';'))) AS truth
+      FROM e LEFT JOIN s USING (rid))
+"""
+
+SUBSET_ACCURACY_SQL = f"""
+{_SETS}
+SELECT count(*) AS rows, count(*) FILTER (WHERE predicted = truth) AS matches,
+       coalesce(count(*) FILTER (WHERE predicted = truth) / nullif(count(*), 0), 0.0) AS accuracy
+FROM r
+"""
+
+LABEL_CONFUSION_SQL = f"""
+{_SETS}
+SELECT c.category,
+       count(*) FILTER (WHERE list_contains(predicted, c.category) AND list_contains(truth, c.category)) AS tp,
+       count(*) FILTER (WHERE list_contains(predicted, c.category) AND NOT list_contains(truth, c.category)) AS fp,
+       count(*) FILTER (WHERE NOT list_contains(predicted, c.category) AND list_contains(truth, c.category)) AS fn,
+       count(*) FILTER (WHERE NOT list_contains(predicted, c.category) AND NOT list_contains(truth, c.category))
+         AS tn
+FROM r, category_weights c GROUP BY c.category
+"""

@@ -49,6 +49,15 @@ CASES = [
     ("masked_post_text", models.masked_post_text, models.MASKED_POST_TEXT_SQL),
     ("language_examples", models.language_examples, models.LANGUAGE_EXAMPLES_SQL),
     ("spam_features", models.spam_features, models.SPAM_FEATURES_SQL),
+    ("embed_documents", text.embed_documents, text.EMBED_DOCUMENTS_SQL),
+    ("label_vectors", text.label_vectors, text.LABEL_VECTORS_SQL),
+    ("score_categories", text.score_categories, text.SCORE_CATEGORIES_SQL),
+    ("subset_accuracy", text.subset_accuracy, text.SUBSET_ACCURACY_SQL),
+    ("label_confusion", text.label_confusion, text.LABEL_CONFUSION_SQL),
+    ("describe_categories", documents.describe_categories, documents.DESCRIBE_CATEGORIES_SQL),
+    ("profile_points", areas.profile_points, areas.PROFILE_POINTS_SQL),
+    ("flatten_qa", extras.flatten_qa, extras.FLATTEN_QA_SQL),
+    ("exact_match", extras.exact_match, extras.EXACT_MATCH_SQL),
     ("spam_training_set", models.spam_training_set, models.SPAM_TRAINING_SET_SQL),
     ("country_code_index", models.country_code_index, models.COUNTRY_CODE_INDEX_SQL),
 ]
