@@ -369,3 +369,48 @@ SELECT c.category,
          AS tn
 FROM r, category_weights c GROUP BY c.category
 """
+
+RANK_CATEGORIES_SQL = f"""
+{_SCORED},
+a AS (SELECT rid, list({{'category': category, 'score': p}} ORDER BY p DESC, category) AS pairs FROM q GROUP BY rid)
+SELECT e.document, a.pairs[1].category AS top_category, list_filter(a.pairs, lambda x: x.score >= 0.1) AS ranked
+FROM a JOIN e USING (rid)
+"""
+
+MOST_SIMILAR_WORDS_SQL = f"""
+WITH lv AS ({LABEL_VECTORS_SQL}),
+w AS (SELECT word, CAST(vector AS DOUBLE[]) AS v FROM word_vectors),
+s AS (
+  SELECT lv.label, w.word,
+         list_sum(list_transform(lv.vector, lambda a, i: a * w.v[i]))
+           / (sqrt(list_sum(list_transform(lv.vector, lambda a: a * a)))
+              * sqrt(list_sum(list_transform(w.v, lambda b: b * b)))) AS similarity
+  FROM lv, w
+  WHERE list_sum(list_transform(lv.vector, lambda a: a * a)) > 0 AND list_sum(list_transform(w.v, lambda b: b * b)) > 0
+)
+SELECT label, CAST(rank AS INTEGER) AS rank, word, similarity
+FROM (SELECT *, row_number() OVER (PARTITION BY label ORDER BY similarity DESC, word) AS rank FROM s)
+WHERE rank <= 10
+"""
+
+EXPORT_FEATURES_SQL = f"""
+WITH e AS ({EMBED_DOCUMENTS_SQL}),
+c AS (SELECT list_sort(list(DISTINCT l)) AS classes FROM (SELECT unnest(string_split(categories, ';')) AS l FROM e))
+SELECT document, vector,
+       list_transform(classes, lambda k: CASE WHEN list_contains(string_split(categories, ';'), k) THEN 1 ELSE 0 END)
+         AS labels,
+       CASE WHEN {_DRAW} < 0.7 THEN 'train' ELSE 'test' END AS split
+FROM e, c
+"""
+
+PREPARE_SEQUENCES_SQL = f"""
+WITH d AS (SELECT row_number() OVER () AS rid, categories, document, {_SPLIT_TOKENS} AS tokens
+           FROM ({BUILD_DOCUMENTS_SQL})),
+v AS ({VOCABULARY_SQL}),
+t AS (SELECT rid, unnest(tokens) AS word, generate_subscripts(tokens, 1) AS pos FROM d),
+k AS (SELECT rid, list(v.id ORDER BY t.pos) AS ids FROM t JOIN v USING (word) GROUP BY rid),
+kept AS (SELECT d.rid, d.categories, d.document, coalesce(k.ids[1:300], []) AS ids FROM d LEFT JOIN k USING (rid))
+SELECT categories, document,
+       list_concat(list_transform(range(300 - len(ids)), lambda x: CAST(0 AS INTEGER)), ids) AS tokenized_document
+FROM kept
+"""

@@ -58,6 +58,10 @@ CASES = [
     ("profile_points", areas.profile_points, areas.PROFILE_POINTS_SQL),
     ("flatten_qa", extras.flatten_qa, extras.FLATTEN_QA_SQL),
     ("exact_match", extras.exact_match, extras.EXACT_MATCH_SQL),
+    ("rank_categories", text.rank_categories, text.RANK_CATEGORIES_SQL),
+    ("most_similar_words", text.most_similar_words, text.MOST_SIMILAR_WORDS_SQL),
+    ("export_features", text.export_features, text.EXPORT_FEATURES_SQL),
+    ("prepare_sequences", text.prepare_sequences, text.PREPARE_SEQUENCES_SQL),
     ("spam_training_set", models.spam_training_set, models.SPAM_TRAINING_SET_SQL),
     ("country_code_index", models.country_code_index, models.COUNTRY_CODE_INDEX_SQL),
 ]
