@@ -151,3 +151,37 @@ WITH n AS ({NEAREST_NEIGHBORS_SQL})
 SELECT place_id, row_number() OVER (PARTITION BY place_id ORDER BY distance, id) AS position, id, distance
 FROM n WHERE rank = 1
 """
+
+# DBSCAN by definition: cores have >= 10 neighbours within eps (self included); clusters are
+# components of core-core neighbour links named by their smallest core id; border points take
+# the smallest cluster among their core neighbours; the rest is noise (-1).
+DENSITY_CLUSTERS_SQL = f"""
+WITH RECURSIVE p AS ({POST_POINTS_SQL}),
+n AS (SELECT a.id AS id_a, b.id AS id_b FROM p a JOIN p b ON a.place_id = b.place_id
+      WHERE (a.xm - b.xm) * (a.xm - b.xm) + (a.ym - b.ym) * (a.ym - b.ym) <= 4000 * 4000),
+core AS (SELECT id_a AS id FROM n GROUP BY id_a HAVING count(*) >= 10),
+ce AS (SELECT n.id_a, n.id_b FROM n JOIN core c1 ON n.id_a = c1.id JOIN core c2 ON n.id_b = c2.id),
+reach(id, label) AS (
+  SELECT id, id FROM core
+  UNION
+  SELECT ce.id_b, reach.label FROM reach JOIN ce ON reach.id = ce.id_a
+),
+comp AS (SELECT id, min(label) AS cluster FROM reach GROUP BY id),
+border AS (SELECT n.id_a AS id, min(comp.cluster) AS cluster FROM n JOIN comp ON n.id_b = comp.id
+           WHERE n.id_a NOT IN (SELECT id FROM core) GROUP BY n.id_a)
+SELECT p.place_id, p.id, p.xm, p.ym, comp.cluster IS NOT NULL AS is_core,
+       coalesce(comp.cluster, border.cluster, -1) AS cluster
+FROM p LEFT JOIN comp ON p.id = comp.id LEFT JOIN border ON p.id = border.id
+"""
+
+VALID_CLUSTERS_SQL = f"""
+WITH c AS ({DENSITY_CLUSTERS_SQL}),
+m AS (SELECT * FROM c WHERE cluster <> -1),
+ends AS (SELECT cluster, arg_min(xm, (xm, ym)) AS x0, arg_min(ym, (xm, ym)) AS y0,
+                arg_max(xm, (xm, ym)) AS x1, arg_max(ym, (xm, ym)) AS y1
+         FROM m GROUP BY cluster),
+ok AS (SELECT DISTINCT m.cluster FROM m JOIN ends USING (cluster)
+       WHERE (x1 - x0) * (m.ym - y0) - (y1 - y0) * (m.xm - x0) <> 0)
+SELECT any_value(place_id) AS place_id, cluster, count(DISTINCT id) AS size
+FROM m WHERE cluster IN (SELECT cluster FROM ok) GROUP BY cluster
+"""

@@ -62,6 +62,8 @@ CASES = [
     ("most_similar_words", text.most_similar_words, text.MOST_SIMILAR_WORDS_SQL),
     ("export_features", text.export_features, text.EXPORT_FEATURES_SQL),
     ("prepare_sequences", text.prepare_sequences, text.PREPARE_SEQUENCES_SQL),
+    ("density_clusters", areas.density_clusters, areas.DENSITY_CLUSTERS_SQL),
+    ("valid_clusters", areas.valid_clusters, areas.VALID_CLUSTERS_SQL),
     ("spam_training_set", models.spam_training_set, models.SPAM_TRAINING_SET_SQL),
     ("country_code_index", models.country_code_index, models.COUNTRY_CODE_INDEX_SQL),
 ]
