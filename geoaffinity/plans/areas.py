@@ -185,3 +185,76 @@ ok AS (SELECT DISTINCT m.cluster FROM m JOIN ends USING (cluster)
 SELECT any_value(place_id) AS place_id, cluster, count(DISTINCT id) AS size
 FROM m WHERE cluster IN (SELECT cluster FROM ok) GROUP BY cluster
 """
+
+# Micro-degrees as plain decimal degrees, no trailing zeros.
+_MICRO_TEXT = ("regexp_replace(regexp_replace(CAST(CAST({c} AS DECIMAL(20, 0)) / 1000000 AS DECIMAL(26, 6))::VARCHAR,"
+               " '0+$', ''), '\\.$', '')")
+
+# Hull edges a->b of distinct cluster points with no point to their right and no point beyond
+# b on their line; walked counter-clockwise from the smallest (xm, ym) vertex.
+CLUSTER_HULLS_SQL = f"""
+WITH RECURSIVE c AS ({DENSITY_CLUSTERS_SQL}),
+v AS (SELECT cluster, place_id FROM ({VALID_CLUSTERS_SQL})),
+pts AS (SELECT DISTINCT c.cluster, c.xm, c.ym FROM c JOIN v USING (cluster)),
+e AS (
+  SELECT a.cluster, a.xm AS ax, a.ym AS ay, b.xm AS bx, b.ym AS by
+  FROM pts a JOIN pts b ON a.cluster = b.cluster AND (a.xm <> b.xm OR a.ym <> b.ym)
+  WHERE NOT EXISTS (
+    SELECT 1 FROM pts q WHERE q.cluster = a.cluster AND (
+      (b.xm - a.xm) * (q.ym - a.ym) - (b.ym - a.ym) * (q.xm - a.xm) < 0
+      OR ((b.xm - a.xm) * (q.ym - a.ym) - (b.ym - a.ym) * (q.xm - a.xm) = 0
+          AND (q.xm - a.xm) * (b.xm - a.xm) + (q.ym - a.ym) * (b.ym - a.ym)
+              > (b.xm - a.xm) * (b.xm - a.xm) + (b.ym - a.ym) * (b.ym - a.ym))))
+    AND NOT EXISTS (
+    SELECT 1 FROM pts q WHERE q.cluster = a.cluster AND (q.xm <> a.xm OR q.ym <> a.ym)
+      AND (b.xm - a.xm) * (q.ym - a.ym) - (b.ym - a.ym) * (q.xm - a.xm) = 0
+      AND (q.xm - a.xm) * (b.xm - a.xm) + (q.ym - a.ym) * (b.ym - a.ym) < 0)
+),
+start AS (SELECT cluster, arg_min(ax, (ax, ay)) AS x, arg_min(ay, (ax, ay)) AS y FROM e GROUP BY cluster),
+walk(cluster, k, x, y) AS (
+  SELECT cluster, 1, x, y FROM start
+  UNION ALL
+  SELECT w.cluster, w.k + 1, e.bx, e.by FROM walk w JOIN e ON e.cluster = w.cluster AND e.ax = w.x AND e.ay = w.y
+  WHERE w.k < (SELECT count(*) FROM e e2 WHERE e2.cluster = w.cluster)
+)
+SELECT v.place_id, w.cluster, CAST(max(k) AS INTEGER) AS vertices,
+       'POLYGON ((' || string_agg({_MICRO_TEXT.format(c="x")} || ' ' || {_MICRO_TEXT.format(c="y")}, ', ' ORDER BY k)
+       || ', ' || arg_min({_MICRO_TEXT.format(c="x")} || ' ' || {_MICRO_TEXT.format(c="y")}, k) || '))' AS polygon
+FROM walk w JOIN v USING (cluster) GROUP BY v.place_id, w.cluster
+"""
+
+SUMMARIZE_CLUSTERS_SQL = f"""
+WITH c AS ({DENSITY_CLUSTERS_SQL}),
+v AS ({VALID_CLUSTERS_SQL}),
+h AS ({CLUSTER_HULLS_SQL}),
+t AS (SELECT id, max(tweet) AS tweet FROM ({POSTS_SQL}) WHERE id IS NOT NULL GROUP BY id),
+k AS (SELECT c.cluster, string_agg(t.tweet, chr(10) ORDER BY c.id) AS corpus
+      FROM c JOIN t USING (id) WHERE c.cluster <> -1 GROUP BY c.cluster)
+SELECT v.place_id, v.cluster, v.size, h.polygon, coalesce(k.corpus, '') AS corpus
+FROM v JOIN h USING (cluster) LEFT JOIN k USING (cluster)
+"""
+
+# Mean known-word vector of each valid cluster's texts, scored by softmax and ranked.
+AREA_AFFINITY_SQL = f"""
+WITH s AS ({SUMMARIZE_CLUSTERS_SQL}),
+c AS ({DENSITY_CLUSTERS_SQL}),
+t AS (SELECT id, max(tweet) AS tweet FROM ({POSTS_SQL}) WHERE id IS NOT NULL GROUP BY id),
+w AS (SELECT c.cluster, unnest(list_transform(regexp_extract_all(coalesce(t.tweet, ''), '[\\p{{L}}\\p{{N}}_]+'),
+                                               lambda x: lower(x))) AS word
+      FROM c JOIN t USING (id) WHERE c.cluster IN (SELECT cluster FROM s)),
+e AS (SELECT w.cluster, unnest(v.vector) AS x, generate_subscripts(v.vector, 1) AS i
+      FROM w JOIN word_vectors v USING (word)),
+m AS (SELECT cluster, list(a ORDER BY i) AS vector FROM (SELECT cluster, i, avg(x) AS a FROM e GROUP BY cluster, i)
+      GROUP BY cluster),
+vec AS (SELECT s.cluster, coalesce(m.vector, list_transform(range((SELECT max(len(vector)) FROM word_vectors)),
+                                                              lambda x: 0.0)) AS vector
+        FROM s LEFT JOIN m USING (cluster)),
+z AS (SELECT vec.cluster, cw.category,
+             cw.bias + list_sum(list_transform(cw.weights, lambda q, i: q * vec.vector[i])) AS z
+      FROM vec, category_weights cw),
+p AS (SELECT cluster, category, exp(z - max(z) OVER (PARTITION BY cluster)) AS x FROM z),
+q AS (SELECT cluster, category, x / sum(x) OVER (PARTITION BY cluster) AS score FROM p)
+SELECT s.place_id, s.cluster, s.size, s.polygon,
+       list({{'category': q.category, 'score': q.score}} ORDER BY q.score DESC, q.category) AS categories
+FROM s JOIN q USING (cluster) GROUP BY s.place_id, s.cluster, s.size, s.polygon
+"""

@@ -64,6 +64,9 @@ CASES = [
     ("prepare_sequences", text.prepare_sequences, text.PREPARE_SEQUENCES_SQL),
     ("density_clusters", areas.density_clusters, areas.DENSITY_CLUSTERS_SQL),
     ("valid_clusters", areas.valid_clusters, areas.VALID_CLUSTERS_SQL),
+    ("cluster_hulls", areas.cluster_hulls, areas.CLUSTER_HULLS_SQL),
+    ("summarize_clusters", areas.summarize_clusters, areas.SUMMARIZE_CLUSTERS_SQL),
+    ("area_affinity", areas.area_affinity, areas.AREA_AFFINITY_SQL),
     ("spam_training_set", models.spam_training_set, models.SPAM_TRAINING_SET_SQL),
     ("country_code_index", models.country_code_index, models.COUNTRY_CODE_INDEX_SQL),
 ]
