@@ -253,3 +253,82 @@ SELECT captured_at, line, reason FROM (
   FROM (SELECT captured_at, line, CASE WHEN json_valid(line) THEN line END AS v FROM post_feed)
 ) WHERE reason IS NOT NULL
 """
+
+# A JSON number's text as a plain decimal without exponent or trailing zeros.
+_NUM = ("regexp_replace(regexp_replace(CAST(CAST({t} AS DECIMAL(38, 18)) AS VARCHAR), '0+$', ''), '\\.$', '')")
+_IS_NUM = "coalesce(json_type({j}) IN ('DOUBLE', 'BIGINT', 'UBIGINT'), false)"
+
+
+def _count(path: str) -> str:
+    return (f"CASE WHEN {_IS_NUM.format(j=f'j, {path!r}')} THEN CAST(json_extract(j, {path!r}) AS DOUBLE) END")
+
+
+def _joined(path: str) -> str:
+    return f"coalesce(array_to_string(json_extract_string(j, {path!r}), ';'), '')"
+
+
+def _point(base: str) -> str:
+    x, y = f"{base}.coordinates[0]", f"{base}.coordinates[1]"
+    return (f"CASE WHEN json_extract_string(j, '{base}.type') = 'Point' AND {_IS_NUM.format(j=f'j, {x!r}')}"
+            f" AND {_IS_NUM.format(j=f'j, {y!r}')} THEN 'POINT (' || {_NUM.format(t=f'json_extract_string(j, {x!r})')}"
+            f" || ' ' || {_NUM.format(t=f'json_extract_string(j, {y!r})')} || ')' END")
+
+
+# Every non-empty feed line as one flat post row (lines that are not posts give null columns).
+INGEST_POSTS_SQL = f"""
+WITH b AS (
+  SELECT CASE WHEN coalesce(json_type(v) = 'OBJECT' AND json_type(v, '$.id') IN ('BIGINT', 'UBIGINT')
+                            AND TRY_CAST(json_extract(v, '$.id') AS BIGINT) IS NOT NULL, false) THEN v END AS j
+  FROM (SELECT CASE WHEN json_valid(line) THEN line END AS v FROM post_feed WHERE NOT regexp_matches(line, '^\\s*$'))
+),
+f AS (
+  SELECT j,
+    CASE WHEN regexp_matches(json_extract_string(j, '$.created_at'), '^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) ')
+         THEN try_strptime(json_extract_string(j, '$.created_at'), '%a %b %d %H:%M:%S %z %Y') END AS ts,
+    CASE WHEN json_extract_string(j, '$.place.bounding_box.type') = 'Polygon'
+         THEN TRY_CAST(json_extract(j, '$.place.bounding_box.coordinates') AS VARCHAR[][][]) END AS rings_text
+  FROM b
+),
+g AS (
+  SELECT *,
+    CASE WHEN len(rings_text) > 0 AND list_bool_and(list_transform(rings_text, lambda r: len(r) > 0
+              AND list_bool_and(list_transform(r, lambda p: len(p) >= 2 AND TRY_CAST(p[1] AS DOUBLE) IS NOT NULL
+                                                  AND TRY_CAST(p[2] AS DOUBLE) IS NOT NULL))))
+         THEN 'POLYGON (' || array_to_string(list_transform(rings_text, lambda r:
+                '(' || array_to_string(list_transform(
+                   CASE WHEN CAST(r[1][1] AS DOUBLE) = CAST(r[-1][1] AS DOUBLE)
+                         AND CAST(r[1][2] AS DOUBLE) = CAST(r[-1][2] AS DOUBLE) THEN r ELSE list_append(r, r[1]) END,
+                   lambda p: {_NUM.format(t="p[1]")} || ' ' || {_NUM.format(t="p[2]")}), ', ') || ')'), ', ') || ')'
+    END AS place_geometry
+  FROM f
+)
+SELECT
+  CAST(json_extract(j, '$.id') AS BIGINT) AS id,
+  json_extract_string(j, '$.text') AS tweet,
+  json_extract_string(j, '$.lang') AS lang,
+  {_count('$.favorite_count')} AS favorite_count,
+  {_count('$.retweet_count')} AS retweet_count,
+  CASE WHEN coalesce(json_type(j, '$.retweeted_status') <> 'NULL', false) THEN 1.0 ELSE 0.0 END AS is_retweet,
+  TRY_CAST(json_extract(j, '$.user.id') AS BIGINT) AS user_id,
+  json_extract_string(j, '$.user.screen_name') AS user_name,
+  {_count('$.user.followers_count')} AS user_followers_count,
+  {_count('$.user.friends_count')} AS user_following_count,
+  json_extract_string(j, '$.user.location') AS user_location,
+  ts AS created_timestamp,
+  CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month,
+  CAST(day(ts) AS INTEGER) AS day, CAST(hour(ts) AS INTEGER) AS hour,
+  {_joined('$.entities.hashtags[*].text')} AS hashtags,
+  {_joined('$.entities.user_mentions[*].screen_name')} AS user_mentions,
+  {_joined('$.entities.user_mentions[*].id')} AS user_id_mentions,
+  {_joined('$.entities.urls[*].expanded_url')} AS expanded_urls,
+  {_point('$.coordinates')} AS location_geometry,
+  place_geometry,
+  json_extract_string(j, '$.place.id') AS place_id,
+  json_extract_string(j, '$.place.name') AS place_name,
+  json_extract_string(j, '$.place.full_name') AS place_full_name,
+  json_extract_string(j, '$.place.country') AS country,
+  json_extract_string(j, '$.place.country_code') AS country_code,
+  json_extract_string(j, '$.place.place_type') AS place_type,
+  json_extract_string(j, '$.place.url') AS place_url
+FROM g
+"""

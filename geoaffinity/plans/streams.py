@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geoaffinity.plans.posts import POSTS_SQL
 from geoaffinity.session import scratch_path
 from geoaffinity.streaming import feed as S
 
@@ -23,3 +24,13 @@ def monthly_place_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     q = S.start_monthly(spark, data_dir, root + "/updates", root + "/checkpoint", file_glob="post_feed.parquet")
     q.awaitTermination()
     return S.monthly_result(spark, root + "/updates")
+
+
+# ---- expected-result SQL (DuckDB, session time zone UTC) ---------------------------------
+
+MONTHLY_PLACE_STREAM_SQL = f"""
+SELECT place_id, CAST(year(created) AS INTEGER) AS year, CAST(month(created) AS INTEGER) AS month,
+       count(*) AS posts, count(DISTINCT user_id) AS users
+FROM ({POSTS_SQL}) WHERE place_id IS NOT NULL AND created IS NOT NULL
+GROUP BY ALL
+"""

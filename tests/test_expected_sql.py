@@ -6,12 +6,13 @@ import os
 
 import pytest
 
-from geoaffinity.plans import areas, documents, extras, models, posts, text
+from geoaffinity.plans import areas, documents, extras, models, posts, streams, text
 from tests.compare import assert_same, duck
 
 CASES = [
     ("post_statistics", posts.post_statistics, posts.POST_STATISTICS_SQL),
     ("filtered_post_statistics", posts.filtered_post_statistics, posts.FILTERED_POST_STATISTICS_SQL),
+    ("ingest_posts", posts.ingest_posts, posts.INGEST_POSTS_SQL),
     ("place_breakdown", posts.place_breakdown, posts.PLACE_BREAKDOWN_SQL),
     ("geo_coverage", posts.geo_coverage, posts.GEO_COVERAGE_SQL),
     ("describe_places", posts.describe_places, posts.DESCRIBE_PLACES_SQL),
@@ -67,6 +68,7 @@ CASES = [
     ("cluster_hulls", areas.cluster_hulls, areas.CLUSTER_HULLS_SQL),
     ("summarize_clusters", areas.summarize_clusters, areas.SUMMARIZE_CLUSTERS_SQL),
     ("area_affinity", areas.area_affinity, areas.AREA_AFFINITY_SQL),
+    ("monthly_place_stream", streams.monthly_place_stream, streams.MONTHLY_PLACE_STREAM_SQL),
     ("spam_training_set", models.spam_training_set, models.SPAM_TRAINING_SET_SQL),
     ("country_code_index", models.country_code_index, models.COUNTRY_CODE_INDEX_SQL),
 ]
