@@ -414,3 +414,35 @@ SELECT categories, document,
        list_concat(list_transform(range(300 - len(ids)), lambda x: CAST(0 AS INTEGER)), ids) AS tokenized_document
 FROM kept
 """
+
+CLASSIFICATION_REPORT_SQL = f"""
+{_SETS},
+conf AS (
+  SELECT c.category AS label,
+         count(*) FILTER (WHERE list_contains(predicted, c.category) AND list_contains(truth, c.category)) AS tp,
+         count(*) FILTER (WHERE list_contains(predicted, c.category) AND NOT list_contains(truth, c.category)) AS fp,
+         count(*) FILTER (WHERE NOT list_contains(predicted, c.category) AND list_contains(truth, c.category)) AS fn
+  FROM r, category_weights c GROUP BY c.category
+),
+per AS (SELECT label, tp, fp, fn, tp + fn AS support,
+               coalesce(tp / nullif(tp + fp, 0), 0.0) AS precision, coalesce(tp / nullif(tp + fn, 0), 0.0) AS recall
+        FROM conf),
+per2 AS (SELECT *, coalesce(2 * precision * recall / nullif(precision + recall, 0), 0.0) AS f1 FROM per),
+mic AS (SELECT coalesce(sum(tp) / nullif(sum(tp) + sum(fp), 0), 0.0) AS precision,
+               coalesce(sum(tp) / nullif(sum(tp) + sum(fn), 0), 0.0) AS recall, sum(support) AS support FROM per2),
+rows AS (SELECT coalesce(len(list_intersect(predicted, truth)) / nullif(len(predicted), 0), 0.0) AS p,
+                coalesce(len(list_intersect(predicted, truth)) / nullif(len(truth), 0), 0.0) AS r FROM r)
+SELECT label, precision, recall, f1, support FROM per2
+UNION ALL
+SELECT 'micro avg', precision, recall, coalesce(2 * precision * recall / nullif(precision + recall, 0), 0.0), support
+FROM mic
+UNION ALL
+SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support) FROM per2
+UNION ALL
+SELECT 'weighted avg', coalesce(sum(precision * support) / nullif(sum(support), 0), 0.0),
+       coalesce(sum(recall * support) / nullif(sum(support), 0), 0.0),
+       coalesce(sum(f1 * support) / nullif(sum(support), 0), 0.0), sum(support) FROM per2
+UNION ALL
+SELECT 'samples avg', coalesce(avg(p), 0.0), coalesce(avg(r), 0.0),
+       coalesce(avg(coalesce(2 * p * r / nullif(p + r, 0), 0.0)), 0.0), (SELECT sum(support) FROM per2) FROM rows
+"""

@@ -55,6 +55,7 @@ CASES = [
     ("score_categories", text.score_categories, text.SCORE_CATEGORIES_SQL),
     ("subset_accuracy", text.subset_accuracy, text.SUBSET_ACCURACY_SQL),
     ("label_confusion", text.label_confusion, text.LABEL_CONFUSION_SQL),
+    ("classification_report", text.classification_report, text.CLASSIFICATION_REPORT_SQL),
     ("describe_categories", documents.describe_categories, documents.DESCRIBE_CATEGORIES_SQL),
     ("profile_points", areas.profile_points, areas.PROFILE_POINTS_SQL),
     ("flatten_qa", extras.flatten_qa, extras.FLATTEN_QA_SQL),
