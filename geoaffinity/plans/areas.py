@@ -78,7 +78,8 @@ def summarize_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.summarize_clusters(labelled, A.post_texts(geo))
 
 
-def _affinity(spark: SparkSession, data_dir: str, place_name: str | None = None):
+def scored_areas(spark: SparkSession, data_dir: str, place_name: str | None = None):
+    """Scored areas of the feed and their hull vertices (for the map layer)."""
     p = geo_posts(spark, data_dir, place_name)
     labelled = cut_lineage(spatial.density_clusters(spatial.post_points(p), EPS, MIN_POINTS))
     hv = cut_lineage(hulls.cluster_hulls(labelled))
@@ -93,12 +94,12 @@ def _affinity(spark: SparkSession, data_dir: str, place_name: str | None = None)
 
 
 def area_affinity(spark: SparkSession, data_dir: str, place_name: str | None = None) -> DataFrame:
-    scored, _ = _affinity(spark, data_dir, place_name)
+    scored, _ = scored_areas(spark, data_dir, place_name)
     return scored
 
 
 def area_features(spark: SparkSession, data_dir: str, min_score: float = 0.1) -> DataFrame:
-    scored, hv = _affinity(spark, data_dir)
+    scored, hv = scored_areas(spark, data_dir)
     return A.area_features(scored, hv, min_score)
 
 

@@ -49,7 +49,7 @@ def profile_points_job(spark: SparkSession, data_dir: str, out: str, place_name:
 def area_affinity_job(spark: SparkSession, data_dir: str, out: str, place_name: str | None = None,
                       min_score: float = 0.1, with_corpus: bool = False):
     """Scored areas as a CSV report (nested scores as JSON text) and one GeoJSON feature per line."""
-    scored, hv = PA._affinity(spark, data_dir, place_name)
+    scored, hv = PA.scored_areas(spark, data_dir, place_name)
     report = scored
     if with_corpus:
         geo = PA.geo_posts(spark, data_dir, place_name)
