@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from geoaffinity.operators import catalog as C
 from geoaffinity.operators.profile import null_profile

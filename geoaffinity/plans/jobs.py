@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoaffinity.operators import areas as A
-from geoaffinity.operators import catalog as C
 from geoaffinity.operators import profile, spatial
 from geoaffinity.operators import textprep as TP
 from geoaffinity.plans import areas as PA

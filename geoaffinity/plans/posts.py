@@ -10,7 +10,6 @@ makes a rerun after a stop add no line twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from geoaffinity.operators import profile
 from geoaffinity.sources import feed as feedsrc
