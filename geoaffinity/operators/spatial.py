@@ -164,8 +164,9 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 6
     """Smallest node id of each node's component.
 
     ``edges`` has long columns ``src, dst``; ``nodes`` has a long column ``node``.
-    Each round takes the smallest label among a node's neighbours, then jumps
-    to the label's own label (pointer jumping); the round's labels are
+    Each round takes the smallest label among a node's neighbours, moves all
+    nodes sharing a label to the smallest label any of them reached (hooking),
+    then jumps to the label's own label (pointer jumping); the round's labels are
     checkpointed together with a changed flag, so the convergence test is a
     scan of that small table.  Raises if labels do not settle in ``max_rounds``.
     """
@@ -177,7 +178,11 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 6
             F.min("label").alias("nl"))
         step = labels.join(via.withColumnRenamed("src", "node"), "node", "left").select(
             "node", F.col("label").alias("old"),
-            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"))
+            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("m"))
+        # hooking: every node sharing a label moves to the smallest label any of them reached
+        hooked = step.groupBy(F.col("old").alias("root")).agg(F.min("m").alias("r"))
+        step = step.join(hooked, step["old"] == hooked["root"], "left").select(
+            "node", "old", F.least(F.col("m"), F.coalesce(F.col("r"), F.col("m"))).alias("label"))
         jump = step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.node"), "left").select(
             F.col("s.node").alias("node"), F.col("s.old").alias("old"),
             F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"),
