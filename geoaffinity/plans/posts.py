@@ -116,6 +116,11 @@ def capture_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.capture_lag_profile(feedsrc.normalize_posts(feed_table(spark, data_dir), keep=["captured_at"]))
 
 
+def place_month_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month change of posts and users per place, for picking areas worth analysing."""
+    return profile.place_month_trends(posts(spark, data_dir))
+
+
 def describe_places(spark: SparkSession, data_dir: str, country_code: str | None = None,
                     min_count: int = 1000) -> DataFrame:
     df = posts(spark, data_dir)
@@ -237,6 +242,24 @@ b AS (
 SELECT lag_hours, posts, sum(posts) OVER (ORDER BY lag_hours) / sum(posts) OVER () AS share_at_most FROM b
 """
 
+PLACE_MONTH_TRENDS_SQL = f"""
+WITH m AS (
+  SELECT place_id, CAST(year(created) AS INTEGER) * 12 + CAST(month(created) AS INTEGER) - 1 AS mi,
+         count(*) AS posts, count(DISTINCT user_id) AS users
+  FROM ({POSTS_SQL}) WHERE place_id IS NOT NULL AND created IS NOT NULL
+  GROUP BY ALL
+), k AS (SELECT place_id, mi FROM m UNION SELECT place_id, mi + 1 FROM m)
+SELECT k.place_id, CAST(k.mi // 12 AS INTEGER) AS year, CAST(k.mi % 12 + 1 AS INTEGER) AS month,
+       coalesce(c.posts, 0) AS posts, coalesce(c.users, 0) AS users,
+       coalesce(p.posts, 0) AS prev_posts, coalesce(p.users, 0) AS prev_users,
+       coalesce(c.posts, 0) - coalesce(p.posts, 0) AS posts_change,
+       coalesce(c.users, 0) - coalesce(p.users, 0) AS users_change,
+       CASE WHEN p.posts > 0 THEN coalesce(c.posts, 0) / p.posts - 1 END AS posts_growth
+FROM k
+LEFT JOIN m c ON c.place_id = k.place_id AND c.mi = k.mi
+LEFT JOIN m p ON p.place_id = k.place_id AND p.mi = k.mi - 1
+"""
+
 FEED_QUARANTINE_SQL = r"""
 SELECT captured_at, line, reason FROM (
   SELECT captured_at, line,

@@ -18,6 +18,7 @@ CASES = [
     ("describe_places", posts.describe_places, posts.DESCRIBE_PLACES_SQL),
     ("feed_quarantine", posts.feed_quarantine, posts.FEED_QUARANTINE_SQL),
     ("capture_lag_profile", posts.capture_lag_profile, posts.CAPTURE_LAG_PROFILE_SQL),
+    ("place_month_trends", posts.place_month_trends, posts.PLACE_MONTH_TRENDS_SQL),
     ("post_points", areas.post_points, areas.POST_POINTS_SQL),
     ("radius_pairs", areas.radius_pairs, areas.RADIUS_PAIRS_SQL),
     ("point_density", areas.point_density, areas.POINT_DENSITY_SQL),

@@ -114,3 +114,31 @@ def test_uniform_draw_matches_md5(spark):
     want = int(hashlib.md5(b"42:abc").hexdigest()[:8], 16) / 2 ** 32
     got = spark.range(1).select(uniform_draw(42, F.lit("abc")).alias("u")).first().u
     assert abs(got - want) < 1e-15
+
+
+def test_place_month_trends_across_gaps_and_years(spark):
+    def at(y, m):
+        return datetime.datetime(y, m, 15, 12, 0, 0)
+
+    rows = [  # (place_id, created_timestamp, user_id); made-up posts
+        ("a", at(2019, 12), 1), ("a", at(2019, 12), 1), ("a", at(2019, 12), 2),
+        ("a", at(2020, 1), 3), ("a", at(2020, 1), None),
+        ("a", at(2020, 3), 1),
+        ("b", at(2020, 1), 7), ("b", at(2020, 1), 7),
+        (None, at(2020, 1), 9),
+        ("b", None, 8),
+    ]
+    posts = (spark.createDataFrame(rows, "place_id string, created_timestamp timestamp, user_id long")
+             .withColumn("year", F.year("created_timestamp")).withColumn("month", F.month("created_timestamp")))
+    got = {(r.place_id, r.year, r.month): (r.posts, r.users, r.prev_posts, r.prev_users, r.posts_change,
+                                           r.users_change, r.posts_growth)
+           for r in profile.place_month_trends(posts).collect()}
+    assert got == {
+        ("a", 2019, 12): (3, 2, 0, 0, 3, 2, None),
+        ("a", 2020, 1): (2, 1, 3, 2, -1, -1, 2 / 3 - 1),
+        ("a", 2020, 2): (0, 0, 2, 1, -2, -1, -1.0),
+        ("a", 2020, 3): (1, 1, 0, 0, 1, 1, None),
+        ("a", 2020, 4): (0, 0, 1, 1, -1, -1, -1.0),
+        ("b", 2020, 1): (2, 1, 0, 0, 2, 1, None),
+        ("b", 2020, 2): (0, 0, 2, 1, -2, -1, -1.0),
+    }
