@@ -142,3 +142,11 @@ def test_place_month_trends_across_gaps_and_years(spark):
         ("b", 2020, 1): (2, 1, 0, 0, 2, 1, None),
         ("b", 2020, 2): (0, 0, 2, 1, -2, -1, -1.0),
     }
+
+
+def test_place_month_trends_of_no_posts(spark):
+    empty = FD.normalize_posts(feed(spark).where("false"))
+    out = profile.place_month_trends(empty)
+    assert out.count() == 0
+    assert out.columns == ["place_id", "year", "month", "posts", "users", "prev_posts", "prev_users",
+                           "posts_change", "users_change", "posts_growth"]
