@@ -12,6 +12,7 @@ from geoaffinity.operators import catalog as C
 from geoaffinity.operators import profile
 from geoaffinity.plans import documents as DP
 from geoaffinity.plans import posts as PP
+from geoaffinity.plans import streams as SP
 from geoaffinity.sources import feed as FD
 from geoaffinity.streaming import feed as S
 from tests.compare import spark_rows
@@ -153,3 +154,8 @@ def test_ingest_job_with_saved_spam_model(spark, data_root, scratch):
     for name in ("final_stats", "full_stats", "condition_stats"):
         assert os.path.isdir(os.path.join(stats, name))
     assert spark.read.json(os.path.join(stats, "final_stats")).first().tweetCount == kept.count()
+
+
+def test_streamed_monthly_counts_give_the_batch_place_trends(spark, small_dir):
+    streamed = profile.month_over_month(SP.monthly_place_stream(spark, small_dir))
+    assert spark_rows(streamed) == spark_rows(PP.place_month_trends(spark, small_dir))
