@@ -102,9 +102,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     texts = source.select("key", *digest).dropna()
     copies = (texts.join(texts.groupBy("a", "b", "c").agg(F.min("key").alias("first")), ["a", "b", "c"])
               .where("key > first").select("key", F.lit(True).alias("copy")))
-    known = places.join(copies, "key", "full").select("key", "seeds", F.coalesce("copy", F.lit(False)).alias("copy"))
-    whole = docs.join(known.withColumnRenamed("key", "_key"), F.col(key) == F.col("_key"), "left").select(
-        *[docs[c] for c in docs.columns], F.col("seeds").alias("_seeds"), F.coalesce("copy", F.lit(False)).alias("_copy"))
+    known = places.join(copies, "key", "full").select(
+        F.col("key").alias("_key"), F.col("seeds").alias("_seeds"), F.coalesce("copy", F.lit(False)).alias("_copy"))
+    whole = docs.join(known, F.col(key) == F.col("_key"), "left").drop("_key").withColumn(
+        "_copy", F.coalesce("_copy", F.lit(False)))
 
     def find_runs(batches):
         for part in bounded_slices(batches, "text"):
