@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 # Runs of Unicode letters, Unicode digits and underscore: the word tokenizer used for
 # embeddings and classification.  Java's \w is ASCII-only, so the classes are explicit.
-WORD_PATTERN = r"[\p{L}\p{N}_]+"
+WORD_PATTERN = r"[\p{L}\p{Nd}_]+"
 
 # Words, or runs of other non-white-space characters (punctuation runs).
-WORD_OR_PUNCT_PATTERN = r"(?U)[\p{L}\p{N}_]+|[^\p{L}\p{N}_\s]+"
+WORD_OR_PUNCT_PATTERN = r"(?U)[\p{L}\p{Nd}_]+|[^\p{L}\p{Nd}_\s]+"
 
 # Characters deleted inside white-space tokens by the sequence tokenizer (colon and semicolon stay).
 SPLIT_STRIP_CHARS = "?!()\"'#@$%^&*-_|+=[]{},./<>~¿"
@@ -32,10 +32,15 @@ def _char_class(chars: str) -> str:
     return "[" + escaped + "]"
 
 
+def simple_lower(c: Column) -> Column:
+    """Lower case that maps each character by itself: no added dot for a dotted capital I, no final sigma."""
+    return F.lower(F.translate(c, "İΣ", "iσ"))
+
+
 def word_tokens(c: Column) -> Column:
     """Lower-case Unicode word tokens in order, repeats kept; null text -> empty list."""
     found = F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(WORD_PATTERN), 0)
-    return F.transform(found, lambda t: F.lower(t))
+    return F.transform(found, simple_lower)
 
 
 def split_tokens(c: Column, strip_chars: str = SPLIT_STRIP_CHARS) -> Column:
@@ -48,7 +53,7 @@ def split_tokens(c: Column, strip_chars: str = SPLIT_STRIP_CHARS) -> Column:
 def punct_tokens(c: Column, min_length: int = 2) -> Column:
     """Words and punctuation runs as separate lower-case tokens, keeping those of at least ``min_length``."""
     found = F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(WORD_OR_PUNCT_PATTERN), 0)
-    return F.filter(F.transform(found, lambda t: F.lower(t)), lambda t: F.length(t) >= min_length)
+    return F.filter(F.transform(found, simple_lower), lambda t: F.length(t) >= min_length)
 
 
 def remove_stop_words(tokens: Column, words: list[str] | None = None) -> Column:

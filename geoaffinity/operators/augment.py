@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from geoaffinity.functions.draws import uniform_draw
 from geoaffinity.operators.ranking import top_k_per_group
-from geoaffinity.session import bounded_broadcast
 
 # Letter rows of a QWERTY keyboard; neighbours are the keys left and right in the row
 # and the keys diagonally above and below.
@@ -57,7 +56,7 @@ def substitute_words(posts: DataFrame, lex: DataFrame, n: int = 3, seed: int = 4
     """n copies per post with some words swapped for (or followed by) a lexicon entry."""
     copies = _copies(posts, n)
     words = copies.select("id", "copy", F.posexplode(F.split(F.col("tweet"), " ")).alias("pos", "w"))
-    joined = words.join(bounded_broadcast(lex), words["w"] == lex["word"], "left")
+    joined = words.join(lex, words["w"] == lex["word"], "left")
     u = _draw(seed, F.col("id"), F.col("copy"), F.col("pos"))
     pick = _draw(seed + 1, F.col("id"), F.col("copy"), F.col("pos"))
     choice = F.element_at("choices", (F.floor(pick * F.size("choices")) + 1).cast("int"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geoaffinity.functions.draws import uniform_draw
 from geoaffinity.functions.text import clean_review, split_labels
 from geoaffinity.session import small_table_rows
 
@@ -92,13 +93,21 @@ def review_documents(reviews: DataFrame, items: DataFrame, min_title: int = 3, m
 
 
 def sample_about(df: DataFrame, n: int, seed: int) -> DataFrame:
-    """Bernoulli sample of about ``n`` rows (fraction min(n, rows) / rows); n or seed <= 0: no sampling."""
+    """Bernoulli sample of about ``n`` rows (fraction min(n, rows) / rows); n or seed <= 0: no sampling.
+
+    Equal rows are numbered and each draws by its content and number, so a seed
+    gives the same rows however the data is partitioned.
+    """
     if n <= 0 or seed <= 0:
         return df
     rows = df.count()
     if rows == 0:
         return df
-    return df.sample(withReplacement=False, fraction=min(n, rows) / rows, seed=seed)
+    content = F.to_json(F.struct(*df.columns))
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    draw = uniform_draw(seed, F.concat(F.sha2(content, 256), F.lit(":"), F.col("_copy").cast("string")))
+    return numbered.where(draw < min(n, rows) / rows).select(*df.columns)
 
 
 def category_titles(catalog: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 
-from geoaffinity.session import bounded_broadcast, small_table_rows
+from geoaffinity.session import small_table_rows
 
 MAX_CATEGORIES = 10_000
 
@@ -26,7 +26,7 @@ def token_vector_sums(tokens: DataFrame, key: str, token_col: str, vectors: Data
     """
     counts = tokens.select(key, F.explode(token_col).alias("word")).groupBy(key, "word").agg(
         F.count(F.lit(1)).alias("c"))
-    vec = bounded_broadcast(vectors.select("word", array_to_vector(F.col("vector").cast("array<double>")).alias("v")))
+    vec = vectors.select("word", array_to_vector(F.col("vector").cast("array<double>")).alias("v"))
     joined = counts.join(vec, "word")
     return joined.groupBy(key).agg(
         F.sum("c").cast("int").alias("known"),

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from geoaffinity.functions.text import normalize_answer, word_tokens
 
-_WORD = r"[\p{L}\p{N}_]"
-_RUN_BOUNDARY = rf"(?<={_WORD})(?=[^\p{{L}}\p{{N}}_])|(?<=[^\p{{L}}\p{{N}}_])(?={_WORD})"
+_WORD = r"[\p{L}\p{Nd}_]"
+_RUN_BOUNDARY = rf"(?<={_WORD})(?=[^\p{{L}}\p{{Nd}}_])|(?<=[^\p{{L}}\p{{Nd}}_])(?={_WORD})"
 _SPAN = "struct<i:int,s:int,e:int>"
 
 
@@ -58,7 +58,7 @@ def answer_token_spans(flat: DataFrame) -> DataFrame:
     inside = (start >= 0) & (start + n <= F.length("context"))
     aligned = F.coalesce(inside & (F.substring(F.col("context"), start + 1, n) == F.col("answer_text")), F.lit(False))
     spans = token_spans(F.col("context"))
-    hit = F.filter(spans, lambda t: (t["e"] > start) & (t["s"] < start + n))
+    hit = F.filter(spans, lambda t: (n > 0) & (t["e"] > start) & (t["s"] < start + n))
     return rows.select(
         "question_id", aligned.alias("aligned"),
         F.when(aligned & (F.size(hit) > 0), F.get(hit, 0)["i"]).alias("start_token"),

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geoaffinity.session import cut_lineage
+
 
 def ordered_positions(df: DataFrame, order: list[Column], groups: list[str] | None = None,
                       name: str = "position") -> DataFrame:
@@ -19,11 +21,12 @@ def ordered_positions(df: DataFrame, order: list[Column], groups: list[str] | No
     groups = list(groups or [])
     keys = [F.col(g).asc() for g in groups] + order
     sorted_df = df.orderBy(*keys)
-    numbered = sorted_df.select(
+    # written once: counting and numbering must see the same partitions
+    numbered = cut_lineage(sorted_df.select(
         "*",
         F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_mid"),
-    )
+    ))
     spans = numbered.groupBy("_pid", *groups).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
     )

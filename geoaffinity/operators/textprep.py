@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from geoaffinity.functions.draws import uniform_draw
 from geoaffinity.functions.text import split_labels
 from geoaffinity.operators.ranking import ordered_positions
-from geoaffinity.session import bounded_broadcast, cut_lineage, small_table_rows
+from geoaffinity.session import cut_lineage, small_table_rows
 
 MAX_CLASSES = 100_000
 
@@ -37,7 +37,7 @@ def encode_sequences(df: DataFrame, vocab: DataFrame, maxlen: int = 300, tokens:
     """Adds ``tokenized_<tokens>``: known-token ids in order, first (or last) ``maxlen`` kept, left-padded."""
     keyed = with_row_key(df)
     pos = keyed.select("_rk", F.posexplode(tokens).alias("pos", "word"))
-    ids = pos.join(bounded_broadcast(vocab.select("word", "id")), "word")
+    ids = pos.join(vocab.select("word", "id"), "word")
     seqs = ids.groupBy("_rk").agg(F.sort_array(F.collect_list(F.struct("pos", "id"))).alias("s"))
     known = F.coalesce(F.transform(F.col("s"), lambda e: e["id"]), F.array().cast("array<int>"))
     n = F.size(known)

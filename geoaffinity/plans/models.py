@@ -112,12 +112,12 @@ def filter_spam_posts(posts_df: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def train_spam_filter_model(examples: DataFrame, model_path: str, num_features: int = 1000) -> PipelineModel:
-    """The production spam model: the hashed-term pipeline fitted on every labelled row and saved.
+    """The production spam model: the hashed-term pipeline as ``train_spam_tf_job`` evaluates it, saved.
 
-    The 70/30 split of ``train_spam_tf_job`` measures quality; the model that
-    filters posts learns from all labelled examples.
+    It learns from the same 70% of the labelled rows, so its measured quality holds for the filter.
     """
-    model = M.spam_tf_pipeline(num_features).fit(examples)
+    train, _ = M.holdout(examples, 0.7, SEED)
+    model = M.spam_tf_pipeline(num_features).fit(train)
     model.write().overwrite().save(model_path)
     return model
 

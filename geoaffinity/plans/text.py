@@ -248,7 +248,7 @@ SELECT count(*) AS documents, coalesce(sum(len(tokens)), 0) AS tokens,
 FROM t
 """
 
-_WORD_TOKENS = "list_transform(regexp_extract_all(coalesce(document, ''), '[\\p{L}\\p{N}_]+'), lambda x: lower(x))"
+_WORD_TOKENS = "list_transform(regexp_extract_all(coalesce(document, ''), '[\\p{L}\\p{Nd}_]+'), lambda x: lower(x))"
 
 DOCUMENT_TOKENS_SQL = f"""
 SELECT categories, document, {_WORD_TOKENS} AS tokens FROM ({BUILD_DOCUMENTS_SQL})

@@ -1,15 +1,10 @@
-"""Session helpers shared by the jobs: shared scratch locations and size-checked broadcasts."""
+"""Session helpers shared by the jobs: shared scratch locations and model-sized tables."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a lookup table may have before it is joined by shuffle
-# instead of being broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -42,16 +37,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven to be small.
-
-    Larger tables are returned unchanged so the join falls back to a shuffle
-    join, where adaptive execution handles skewed keys.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def small_table_rows(df: DataFrame, max_rows: int, what: str) -> list:
     """Collect a model-sized table (for example a linear model's weights) after checking its size."""
     rows = df.limit(max_rows + 1).collect()
