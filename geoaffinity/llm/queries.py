@@ -41,7 +41,8 @@ def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     labels = read_table(spark, data_dir, "labels", ["doc_id", "quality", "toxic"])
     good = labels.select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
-    return resample.resample(docs.join(good, "doc_id", "left"), "good", fraction=0.75)
+    ratios = resample.log_ratios(docs.join(good, "doc_id", "left"), "good")
+    return resample.sample_by_ratios(docs, ratios, fraction=0.75)
 
 
 # Host, path prefix and verdict of the crawl's URL rules.

@@ -127,7 +127,12 @@ def resample(docs: DataFrame, target: str, fraction: float, key: str = "doc_id",
     ``key`` is a unique integer.  Null and empty texts have weight 0.  The same
     seed and rows give the same sample however the data is partitioned.
     """
-    ratios = log_ratios(docs, target, text, sizes)
+    return sample_by_ratios(docs, log_ratios(docs, target, text, sizes), fraction, key, text, seed, sizes)
+
+
+def sample_by_ratios(docs: DataFrame, ratios: np.ndarray, fraction: float, key: str = "doc_id", text: str = "text",
+                     seed: int = 17, sizes: tuple[int, ...] = (1,)) -> DataFrame:
+    """``resample`` with ratios already learned, so the scored documents need no target column."""
     scored = importance_weights(docs.select(key, text), ratios, text, sizes).select(
         key, "log_weight", (F.col("log_weight") + gumbel(seed, F.col(key))).alias("sample_key"))
     scored = cut_lineage(scored)
