@@ -108,18 +108,19 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
         "_copy", F.coalesce("_copy", F.lit(False)))
 
     def find_runs(batches):
-        for part in bounded_slices(batches, "text"):
-            words = find_words(part.column("text"))
+        for part in bounded_slices(batches, text):
+            part = part.filter(pc.and_(part.column("_seeds").is_valid(), pc.invert(part.column("_copy"))))
+            words = find_words(part.column(text))
             start, run, at, _ = seeded_runs(words, size)
-            some = _flags(part.column("seeds"), words)[at]
+            some = _flags(part.column("_seeds"), words)[at]
             row = words.row[start[some]]
             yield pa.RecordBatch.from_arrays([
-                pa.array(run[some].view(np.int64)), part.column("key").take(pa.array(row)),
+                pa.array(run[some].view(np.int64)), part.column(key).take(pa.array(row)),
                 pa.array((start[some] - words.first[row]).astype(np.int32))], names=["run", "key", "at"])
 
-    runs = whole.where("_seeds is not null and not _copy").select(
-        F.col(key).alias("key"), F.col(text).alias("text"), F.col("_seeds").alias("seeds")).mapInArrow(
-        find_runs, StructType([StructField("run", LongType()), key_field, StructField("at", IntegerType())]))
+    # all columns and rows go in, so that this pass and the last one share one shuffle of the texts
+    runs = whole.mapInArrow(find_runs, StructType([
+        StructField("run", LongType()), key_field, StructField("at", IntegerType())]))
     firsts = (runs.groupBy("run").agg(F.min(F.struct("key", "at")).alias("f"))
               .groupBy(F.col("f.key").alias("_key")).agg(F.collect_list("f.at").alias("_firsts")))
     judged = whole.join(firsts, F.col(key) == F.col("_key"), "left").drop("_key")
