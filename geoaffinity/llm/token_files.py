@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +36,7 @@ class ChunkEncoder:
     to ``remember`` of them.
     """
 
-    def __init__(self, path: str, remember: int = 400_000):
+    def __init__(self, path: str, remember: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -50,8 +52,8 @@ class ChunkEncoder:
         new = [c for c in dict.fromkeys(chunks) if c not in known]
         for i in range(0, len(new), 10_000):
             part = new[i: i + 10_000]
-            for chunk, e in zip(part, self._tokenizer.encode_batch(part, add_special_tokens=False)):
-                known[chunk] = np.array(e.ids, np.int32).tobytes()
+            for chunk, e in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                known[chunk] = array("i", e.ids).tobytes()
         return [known[c] for c in chunks]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -95,12 +97,18 @@ class ChunkEncoder:
         return values, offsets[rows]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(path: str) -> ChunkEncoder:
+    """One encoder for all tasks of a Python worker, so that later tasks find the words of earlier ones."""
+    return ChunkEncoder(path)
+
+
 def encode_documents(docs: DataFrame, tokenizer: str, text: str = "text", end_id: int | None = 0) -> DataFrame:
     """Append ``ids`` (the whole text's token ids, then ``end_id``) and ``n_tokens``; null text has only the end id."""
     added = StructType([StructField("ids", ArrayType(IntegerType(), False)), StructField("n_tokens", LongType())])
 
     def start():
-        encoder = ChunkEncoder(tokenizer)
+        encoder = worker_encoder(tokenizer)
 
         def columns(texts: pa.Array) -> list[pa.Array]:
             values, offsets = encoder.encode(texts)
