@@ -33,7 +33,8 @@ class ChunkEncoder:
     The tokenizer's split pattern never joins a character to the white space
     after it, so a text may be cut before any space that follows a visible
     character without changing its ids.  Ids of such chunks are remembered, up
-    to ``remember`` of them.
+    to ``remember`` of them.  New chunks are encoded many at a time as one text;
+    tokens cover its bytes in order, so their lengths tell where a chunk's ids end.
     """
 
     def __init__(self, path: str, remember: int = 1_000_000):
@@ -42,19 +43,43 @@ class ChunkEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
+        # a byte-level token is written with one character for each byte
+        self._bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._remember = remember
-
-    def _ids(self, chunks: list[str]) -> list[bytes]:
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known: dict[str, int] = {}
+        self._values, self._offsets = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def _encode_joined(self, chunks: list[str], together: int = 200) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all chunks and how many each has; every chunk begins with a space and ends visibly."""
+        texts = ["".join(chunks[i: i + together]) for i in range(0, len(chunks), together)]
+        ids = array("i")
+        for i in range(0, len(texts), 50):
+            for e in self._tokenizer.encode_batch_fast(texts[i: i + 50], add_special_tokens=False):
+                ids.extend(e.ids)
+        values = np.frombuffer(ids, np.int32) if ids else np.zeros(0, np.int32)
+        ends = np.cumsum(pc.binary_length(pa.array(chunks, pa.large_string())).to_numpy())
+        return values, np.diff(np.searchsorted(np.cumsum(self._bytes[values]), ends) + 1, prepend=0)
+
+    def _learn(self, chunks: list[str]) -> np.ndarray:
+        """Number of each chunk among the remembered ones, after encoding the new ones."""
         if len(self._known) > self._remember:
-            self._known.clear()
+            self._forget()
         known = self._known
         new = [c for c in dict.fromkeys(chunks) if c not in known]
-        for i in range(0, len(new), 10_000):
-            part = new[i: i + 10_000]
-            for chunk, e in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[chunk] = array("i", e.ids).tobytes()
-        return [known[c] for c in chunks]
+        inner = [c for c in new if c[:1] == " " and not c[-1].isspace()]
+        edge = [c for c in new if c[:1] != " " or c[-1].isspace()]
+        values, counts = self._encode_joined(inner)
+        alone = [e.ids for e in self._tokenizer.encode_batch_fast(edge, add_special_tokens=False)]
+        known.update(zip(inner + edge, range(len(known), len(known) + len(new))))
+        self._values = np.concatenate([self._values, values, *[np.array(i, np.int32) for i in alone]])
+        counts = np.concatenate([counts, np.array([len(i) for i in alone], np.int64)])
+        self._offsets = np.concatenate([self._offsets, self._offsets[-1] + np.cumsum(counts)])
+        return np.fromiter(map(known.__getitem__, chunks), np.int64, len(chunks))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in order, and the offset of each text's ids (one more than texts)."""
@@ -88,10 +113,9 @@ class ChunkEncoder:
             for r, p in zip(whole, parts):
                 rows[r] = p
             code, row_chunks = np.concatenate(rows), np.array([len(r) for r in rows])
-        ids = self._ids(chunks)
-        length = np.array([len(i) // 4 for i in ids], np.int64)
-        start = np.cumsum(length) - length
-        values, offsets = gather_spans(np.frombuffer(b"".join(ids), np.int32), start[code], length[code])
+        code = self._learn(chunks)[code]
+        start = self._offsets[code]
+        values, offsets = gather_spans(self._values, start, self._offsets[code + 1] - start)
         rows = np.zeros(len(row_chunks) + 1, np.int64)
         np.cumsum(row_chunks, out=rows[1:])
         return values, offsets[rows]
