@@ -145,9 +145,12 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
                 + [pa.ListArray.from_arrays(pa.array(offsets), pa.array(code[head].view(np.int64)))], names=schema.names)
 
     every = cut_lineage(docs.mapInArrow(beginnings, schema))
-    sets = every.where("n > 0").groupBy("n", "a", "b").agg(F.min("key").alias("one"), F.any_value("first").alias("first"))
-    grams = sets.select("one", "n", F.posexplode("first").alias("at", "gram"))
-    met = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("members"), F.min("one").alias("head")).where("members > 1")
+    # groups are written before they are joined with their members, so that Spark can split the hot ones
+    sets = cut_lineage(every.where("n > 0").groupBy("n", "a", "b").agg(F.min("key").alias("one")))
+    grams = every.join(sets.select(F.col("one").alias("key")), "key", "left_semi").select(
+        F.col("key").alias("one"), "n", F.posexplode("first").alias("at", "gram"))
+    met = cut_lineage(grams.groupBy("gram").agg(
+        F.count(F.lit(1)).alias("members"), F.min("one").alias("head")).where("members > 1").drop("members"))
     groups = cut_lineage(grams.join(met, "gram").select("gram", "one", "n", "at", "head"))
 
     # each document with the head it shares most n-grams with
@@ -161,7 +164,7 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     # what is still apart but meets in a group
     marked = groups.join(labels.withColumnRenamed("node", "one"), "one").select("gram", "one", "n", "at", "label")
     split = marked.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    open_groups = marked.join(split.select("gram"), "gram")
+    open_groups = cut_lineage(marked.join(cut_lineage(split.select("gram")), "gram"))
     # of two similar sets the smaller one has the shared n-gram earlier still
     early = open_groups.where(f"at <= n - ceil({2 * percent} * n / {100 + percent})")
     x, y = early.alias("x"), open_groups.alias("y")
@@ -174,6 +177,6 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     if not more.isEmpty():
         labels = connected_components(links.union(more).toDF("src", "dst"), nodes)
 
-    members = every.join(sets.select("n", "a", "b", "one"), ["n", "a", "b"], "left")
+    members = every.drop("first").join(sets, ["n", "a", "b"], "left")
     return members.join(labels.withColumnRenamed("node", "one"), "one", "left").select(
         F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("label", "one", "key").alias("component_id"))
