@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from ..session import cut_lineage
 from .words import Words, bounded_slices, find_words, windows
 
 _GRAM = 5
@@ -94,7 +95,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     key_field = StructField("key", source.schema["key"].dataType)
     seeds = source.mapInArrow(find_seeds, StructType([
         StructField("seed", LongType()), key_field, StructField("at", IntegerType())]))
-    repeated = seeds.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed")
+    # written first, so that Spark can split a seed with very many places when they are joined
+    repeated = cut_lineage(seeds.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed"))
     places = seeds.join(repeated, "seed").groupBy("key").agg(F.collect_list("at").alias("seeds"))
 
     # of equal texts all but the first go whole
