@@ -13,6 +13,9 @@ crosses a word's end.  Piece probabilities follow the rank in the vocabulary.
 
 from __future__ import annotations
 
+import bisect
+import itertools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -130,11 +133,14 @@ class Lattice:
         end = np.repeat(at[1:], np.diff(at))
         start, piece = pieces.edges(text, end)
         left = (end - np.arange(len(text)))[start]
-        order = np.lexsort((-pieces.length[piece], start, left))
+        # by distance to the word's end, then place, longest piece first, in one number
+        longest = int(pieces.length.max()) + 1
+        order = np.argsort((left * (len(text) + 1) + start) * longest - pieces.length[piece])
         start, self.piece, left = start[order], piece[order], left[order]
         self.first, self.count = np.zeros(len(text) + 1, np.int64), np.zeros(len(text) + 1, np.int64)
         new = np.flatnonzero(np.diff(start, prepend=-1))
         self.first[start[new]], self.count[start[new]] = new, np.diff(np.append(new, len(start)))
+        self.choices = self.count[start]
         # log probability of everything from each place to its word's end, nearest places first
         total = np.full(len(text) + 1, -np.inf)
         total[at] = 0.0
@@ -213,17 +219,17 @@ class Lattice:
                 skip = opened[live] - self.word[word]
                 at = self.kind_start[self.kind[word]] + skip
                 edge = np.empty(len(live), np.int64)
-                for n, (a, c, banned, u) in enumerate(zip(self.first[at], self.count[at], used[live],
-                                                          self.uniform(live, opened[live], 4 * i + 2))):
-                    free = np.setdiff1d(np.arange(a, a + c), banned)
-                    sums = np.cumsum(self.q[free])
-                    edge[n] = free[min(np.searchsorted(sums, u * sums[-1], side="right"), len(free) - 1)]
+                for n, (a, c, banned, u) in enumerate(zip(self.first[at].tolist(), self.count[at].tolist(), used[live].tolist(),
+                                                          self.uniform(live, opened[live], 4 * i + 2).tolist())):
+                    free = [(e, q) for e, q in enumerate(self.q[a: a + c].tolist(), a) if e not in banned]
+                    sums = list(itertools.accumulate(q for _, q in free))
+                    edge[n] = free[min(bisect.bisect_right(sums, u * sums[-1]), len(free) - 1)][0]
                 path[opened[live]] = edge
                 later = (self.word > np.repeat(opened, np.diff(np.searchsorted(self.row, np.arange(rows + 1))))) & \
                     np.isin(self.row, live)
                 self.walk(path, np.concatenate([word, every[later]]), np.concatenate(
                     [skip + self.pieces.length[self.piece[edge]], np.zeros(later.sum(), np.int64)]), 4 * i + 1)
-                regions = {name: np.delete(column, pick, axis=0) for name, column in regions.items()}
+                regions["value"][pick] = -np.inf
             paths.append(path)
             place = np.flatnonzero(path >= 0)
             edge, row = path[place], byte_row[place]
@@ -238,9 +244,7 @@ class Lattice:
             taken = np.where((place == opened[row])[:, None], used[row], -1)
             taken[:, i] = edge
             gone = np.where(taken >= 0, self.q[taken], 0.0).sum(axis=1)
-            choices = self.count[self.kind_start[self.kind[w := np.searchsorted(self.word, place, side="right") - 1]]
-                                 + place - self.word[w]]
-            other = (choices > (taken >= 0).sum(axis=1)) & (gone < 1.0)
+            other = (self.choices[edge] > (taken >= 0).sum(axis=1)) & (gone < 1.0)
             place, row, taken = place[other], row[other], taken[other]
             noisy = before[other] + np.log1p(-gone[other]) + self.gumbel(row, place, 4 * i + 3)
             regions = {name: np.concatenate([regions[name], column]) for name, column in {
@@ -269,7 +273,7 @@ def sample_segmentations(docs: DataFrame, model_file: str, key: str = "doc_id",
 
     def run(batches):
         pieces = Pieces(model_file)
-        for part in bounded_slices(batches, text, 2 << 20):
+        for part in bounded_slices(batches, text, 1 << 18):
             seeds = part.column("_seed").to_numpy().view(np.uint64)
             lattice = Lattice(pieces, part.column(text), seeds)
             paths, log_p, chance = lattice.sample(k)
