@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import bisect
 import itertools
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -109,6 +110,12 @@ class Pieces:
         return pa.array([raw[a + 1: b].decode("utf-8", "replace") for a, b in zip(at[:-1], at[1:])], pa.string())
 
 
+@lru_cache(maxsize=1)
+def worker_pieces(model_file: str) -> Pieces:
+    """One vocabulary for all tasks of a Python worker."""
+    return Pieces(model_file)
+
+
 class Lattice:
     """The lattice of a batch of texts; paths are arrays with the chosen edge at each byte where a piece starts."""
 
@@ -241,10 +248,15 @@ class Lattice:
             new = place >= opened[row]
             place, edge, row = place[new], edge[new], row[new]
             before = sums[:-1][new] - sums[begin[row]]
-            taken = np.where((place == opened[row])[:, None], used[row], -1)
+            taken, gone, left = np.full((len(edge), k), -1), self.q[edge], self.choices[edge] - 1
             taken[:, i] = edge
-            gone = np.where(taken >= 0, self.q[taken], 0.0).sum(axis=1)
-            other = (self.choices[edge] > (taken >= 0).sum(axis=1)) & (gone < 1.0)
+            # where the region was opened, what earlier samples chose is gone too
+            at = np.flatnonzero(place == opened[row])
+            old = used[row[at], :i]
+            taken[at, :i] = old
+            gone[at] += np.where(old >= 0, self.q[old], 0.0).sum(axis=1)
+            left[at] -= (old >= 0).sum(axis=1)
+            other = (left > 0) & (gone < 1.0)
             place, row, taken = place[other], row[other], taken[other]
             noisy = before[other] + np.log1p(-gone[other]) + self.gumbel(row, place, 4 * i + 3)
             regions = {name: np.concatenate([regions[name], column]) for name, column in {
@@ -272,7 +284,7 @@ def sample_segmentations(docs: DataFrame, model_file: str, key: str = "doc_id",
     schema = StructType([docs.schema[c] for c in kept] + list(added.fields))
 
     def run(batches):
-        pieces = Pieces(model_file)
+        pieces = worker_pieces(model_file)
         for part in bounded_slices(batches, text, 1 << 18):
             seeds = part.column("_seed").to_numpy().view(np.uint64)
             lattice = Lattice(pieces, part.column(text), seeds)
@@ -298,7 +310,7 @@ def decode_ids(tokens: DataFrame, model_file: str, ids: str = "ids", name: str =
     schema = StructType([tokens.schema[c] for c in kept] + [StructField(name, StringType())])
 
     def run(batches):
-        pieces = Pieces(model_file)
+        pieces = worker_pieces(model_file)
         for batch in batches:
             lists = batch.column(ids)
             lists = lists.fill_null([]) if lists.null_count else lists
