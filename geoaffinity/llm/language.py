@@ -31,22 +31,23 @@ def sample_dictionaries(labelled: DataFrame, text: str = "text", language: str =
                         documents: int = 30, excerpt: int = 600) -> dict[str, bytes]:
     """One dictionary per language from a bounded sample of labelled rows.
 
-    ``documents`` rows a language are chosen by the smallest hash of their
-    text, so the sample does not depend on partitioning and copies count once;
-    each gives its first ``excerpt`` characters.  Rows without text or language
-    are left out.  The driver holds about four times the sample.
+    Of each language's different texts, the ``documents`` with the smallest
+    hashes are chosen, or all if it has fewer, so the sample depends neither on
+    partitioning nor on copies; each gives its first ``excerpt`` characters.
+    Rows without text or language are left out.  The driver holds about four
+    times the sample.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).dropna()
-    counts = {r["language"]: r["count"] for r in rows.groupBy("language").count().collect()}
+    # an estimate is enough: it only sets how many more texts than needed are looked at
+    counts = {r["language"]: r["n"] for r in
+              rows.groupBy("language").agg(F.approx_count_distinct("text").alias("n")).collect()}
     if not counts:
         return {}
     scale = 1 << 40
-    shares = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(scale, 4 * documents * scale // n + 1))])
+    shares = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(scale, 4 * documents * scale // max(n, 1) + 1))])
     order = F.xxhash64("text")
     picked = rows.where(F.pmod(order, F.lit(scale)) < shares[F.col("language")]).select(
-        "language", F.pmod(order, F.lit(scale)).alias("order"), F.substring("text", 1, excerpt).alias("text"))
-    if max(counts.values()) > 4 * documents:
-        picked = picked.distinct()
+        "language", F.pmod(order, F.lit(scale)).alias("order"), F.substring("text", 1, excerpt).alias("text")).distinct()
     found: dict[str, dict[int, str]] = {k: {} for k in counts}
     for r in picked.toLocalIterator():
         found[r["language"]][r["order"]] = r["text"]

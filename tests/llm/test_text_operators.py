@@ -133,6 +133,15 @@ def test_language_of_learned_and_wordless_texts(spark):
     assert language.sample_dictionaries(labelled.limit(0)) == {}
 
 
+def test_copies_leave_room_for_other_texts_of_a_language(spark):
+    """Made-up words, one a text: 300 different ones beside many copies of another, and a language of three."""
+    word = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    rows = spark.range(300).select(word.alias("text"), F.lit("aa").alias("lang")).union(
+        spark.range(100_000).select(F.lit("copy"), F.lit("aa"))).union(spark.range(3).select(word, F.lit("zz")))
+    found = language.sample_dictionaries(rows)
+    assert {k: len(set(v.split())) for k, v in found.items()} == {"aa": 30, "zz": 3}
+
+
 def test_winnowed_passages_share_a_hash(spark, docs, texts):
     passage = " ".join(f"w{i}" for i in range(12))
     pair = spark.createDataFrame([(1, "left words here " + passage + " tail"), (2, passage + " other end")], "i int, text string")
