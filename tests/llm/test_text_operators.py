@@ -180,6 +180,18 @@ def test_replies_find_what_they_quote(spark):
                      3: (None, 3, 0, ""), 4: (None, 4, 0, "hm")}
 
 
+def test_replies_find_what_they_quote_in_part(spark):
+    """An invented exchange: one line, a paragraph broken anew, and answers between quotes; a greeting is shared."""
+    turns = [(0, "Good morning to all of you\n\nFirst point"),
+             (1, "Good morning to all of you\n\nThe lamp is\nbroken\n\nAnd the door\n\nSee you"),
+             (2, "> And the door\nWhich one?"), (3, "> The lamp\n> is broken\nSince when?"),
+             (4, "> Good morning to all of you\nHello\n> See you\nBye"), (5, "> First point\nYes"), (6, ">> See you\n> Bye\nSoon")]
+    found = quotes.link_replies(spark.createDataFrame([("c", t, "user", x) for t, x in turns],
+                                                      "conv_id string, turn int, role string, text string")).collect()
+    assert {r.turn: r.parent for r in found} == {0: None, 1: None, 2: 1, 3: 1, 4: 1, 5: 0, 6: 4}
+    assert {r.turn: r.body for r in found}[4] == "Hello\nBye"
+
+
 def test_resampling_prefers_the_target_and_cuts_exactly(spark):
     rows = [(i, ("good fine words " if i % 2 else "bad awful noise ") * 5, i % 2 == 1) for i in range(200)]
     docs = spark.createDataFrame(rows + [(900, None, None)], "doc_id long, text string, target boolean")
