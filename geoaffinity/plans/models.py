@@ -138,9 +138,11 @@ def language_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.language_examples(posts(spark, data_dir))
 
 
-def train_language_job(posts_df: DataFrame, model_path: str, report_path: str | None = None):
+def train_language_job(posts_df: DataFrame, model_path: str, report_path: str | None = None,
+                       more_posts: DataFrame | None = None):
     """Fit on examples with u(42, id) < 0.8; returns (scored undetermined posts, accuracy, baseline).
 
+    Undetermined posts of ``more_posts`` are scored too; nothing is learned from that table.
     With ``report_path`` the hold-out accuracy and majority baseline are written there as JSON.
     """
     examples = M.language_inputs(M.language_examples(posts_df))
@@ -153,7 +155,8 @@ def train_language_job(posts_df: DataFrame, model_path: str, report_path: str |
                      F.avg("label").alias("en")).first()
     baseline = max(stats["en"] or 0.0, 1.0 - (stats["en"] or 0.0))
     _write_report(posts_df.sparkSession, report_path, accuracy=float(stats["acc"] or 0.0), baseline=float(baseline))
-    undetermined = posts_df.where(F.col("lang").isNull() | (F.col("lang") == "und")).select(
+    every = posts_df if more_posts is None else posts_df.unionByName(more_posts)
+    undetermined = every.where(F.col("id").isNotNull() & (F.col("lang").isNull() | (F.col("lang") == "und"))).select(
         "id", M.masked_text(F.col("tweet")).alias("text"), "country_code")
     scored = model.transform(M.language_inputs(undetermined)).select(
         "id", p.alias("probability"), (p >= 0.5).alias("is_english"))
@@ -162,7 +165,8 @@ def train_language_job(posts_df: DataFrame, model_path: str, report_path: str |
 
 def train_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "language")
-    scored, _, _ = train_language_job(posts(spark, data_dir), root + "/model", root + "/report")
+    scored, _, _ = train_language_job(posts(spark, data_dir, "language_feed"), root + "/model", root + "/report",
+                                      more_posts=posts(spark, data_dir))
     return scored
 
 

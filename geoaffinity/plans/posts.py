@@ -18,13 +18,13 @@ from geoaffinity.sources.tables import read_table
 DEFAULT_PREDICATE = "place is not null and lang = 'en'"
 
 
-def feed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "post_feed", ["captured_at", "line"])
+def feed_table(spark: SparkSession, data_dir: str, table: str = "post_feed") -> DataFrame:
+    return read_table(spark, data_dir, table, ["captured_at", "line"])
 
 
-def posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All feed lines as flat post rows (non-post lines as all-null rows)."""
-    return feedsrc.normalize_posts(feed_table(spark, data_dir))
+def posts(spark: SparkSession, data_dir: str, table: str = "post_feed") -> DataFrame:
+    """All lines of a feed table as flat post rows (non-post lines as all-null rows)."""
+    return feedsrc.normalize_posts(feed_table(spark, data_dir, table))
 
 
 def ingest_posts_job(spark: SparkSession, feed_dir: str, posts_out: str, stats_out: str, checkpoint: str,

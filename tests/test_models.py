@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from geoaffinity.operators import metrics
 from geoaffinity.plans import areas, documents, models, text
+from geoaffinity.plans.posts import posts
 
 
 @pytest.fixture(scope="module")
@@ -94,3 +95,15 @@ def test_learned_word_vectors_support_a_linear_model(spark, mid_dir):
         .withColumn("truth", metrics.true_labels(F.col("categories")))
     base = documents.label_baseline(spark, mid_dir).agg(F.max("docs_share")).first()[0]
     assert metrics.subset_accuracy(scored).first().accuracy > base
+
+
+def test_language_model_learns_and_scores_both_feeds(spark, mid_dir, tmp_path):
+    feeds = [posts(spark, mid_dir, name) for name in ("language_feed", "post_feed")]
+    _, accuracy, majority = models.train_language_job(feeds[0], str(tmp_path / "language"))
+    assert accuracy >= majority + 0.1
+    unknown = "id is not null and coalesce(lang, 'und') = 'und'"
+    open_ids = sorted(r.id for feed in feeds for r in feed.where(unknown).select("id").collect())
+    scored = models.train_language_model(spark, mid_dir).collect()
+    assert sorted(r.id for r in scored) == open_ids
+    assert len({(r.id, r.probability) for r in scored}) == len(set(open_ids))
+    assert all(0 <= r.probability <= 1 and r.is_english == (r.probability >= 0.5) for r in scored)
