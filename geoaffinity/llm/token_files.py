@@ -42,7 +42,6 @@ class ChunkEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
         # a byte-level token is written with one character for each byte
         self._bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)

@@ -111,10 +111,10 @@ def test_token_files_hold_the_tokenizer_ids(spark, docs, texts, scratch):
 @pytest.mark.parametrize("remember", [0, 1_000_000])
 def test_encoder_gives_the_tokenizer_ids_around_odd_spaces(texts, remember):
     # invented texts whose spaces, marks and special words could shift ids between neighbouring words
-    odd = [*texts, "a  b\n c ", " x", "<|endoftext|> b é \x1c a  b", "don't 's  'll", "tab\t x \t y", " ", "👩‍💻 ok\u00a0 no"]
+    odd = [*texts, "a  b\n c ", " x", "<|endoftext|> b é \x1c a  b", "a <|endoftext|> b",
+           "a  <|endoftext|><|endoftext|>  b<|endoftext|>c ", "don't 's  'll", "tab\t x \t y", " ", "👩‍💻 ok\u00a0 no"]
     encoder = token_files.ChunkEncoder(tokenizer("byte_bpe_50k.json"), remember)
     plain = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     for _ in range(2):
         values, offsets = encoder.encode(pa.array(odd, pa.string()))
         for text, start, end in zip(odd, offsets[:-1], offsets[1:]):
