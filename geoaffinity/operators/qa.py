@@ -67,7 +67,12 @@ def answer_token_spans(flat: DataFrame) -> DataFrame:
 
 
 def qa_span_features(flat: DataFrame, spans: DataFrame, max_len: int = 254, buckets: int = 30_000) -> DataFrame:
-    """Fixed-length inputs for span answering; rows that are unaligned or too long are skipped.
+    """Fixed-length inputs for span answering; unaligned rows are skipped.
+
+    A context too long to stand beside its question is cut into overlapping
+    windows, close enough that one holds the whole answer; each window that does
+    gives a row, and ``window_start`` is its first token's index in the context.
+    Only a question and answer that exceed ``max_len`` by themselves give none.
 
     input_ids = context tokens, separator (1), question tokens, right-padded
     with 0 to ``max_len``; token ids use feature hashing into ``buckets`` ids
@@ -78,22 +83,31 @@ def qa_span_features(flat: DataFrame, spans: DataFrame, max_len: int = 254, buck
     def ids(tokens: Column) -> Column:
         return F.transform(tokens, lambda t: (F.pmod(F.xxhash64(t), F.lit(buckets - 2)) + 2).cast("int"))
 
-    ctx = word_tokens(F.col("context"))
-    qst = word_tokens(F.col("question"))
-    joined = flat.join(spans.where(F.col("aligned") & F.col("start_token").isNotNull()), "question_id")
-    body = F.concat(ids(ctx), F.array(F.lit(1)), ids(qst))
+    joined = flat.join(spans.where(F.col("aligned") & F.col("start_token").isNotNull()), "question_id").select(
+        "question_id", "start_token", "end_token", ids(word_tokens(F.col("context"))).alias("context"),
+        ids(word_tokens(F.col("question"))).alias("question"))
+    room = F.lit(max_len - 1) - F.size("question")
+    answer = F.col("end_token") - F.col("start_token") + 1
+    # windows start at most half their length apart, and less for an answer that would not fit the overlap
+    step = F.greatest(F.lit(1), F.least(F.floor(room / 2).cast("int"), room - answer + 1))
+    past = F.greatest(F.size("context") - room, F.lit(0))
+    starts = F.sequence(F.lit(0), F.ceil(past / step).cast("int") * step, step)
+    windows = joined.where(answer <= room).withColumn("window_start", F.explode(F.filter(
+        starts, lambda w: (w <= F.col("start_token")) & (F.col("end_token") < w + room))))
+    ctx = F.slice("context", F.col("window_start") + 1, room)
+    body = F.concat(ctx, F.array(F.lit(1)), F.col("question"))
     n = F.size(body)
-    pad = lambda v: F.array_repeat(F.lit(v), F.greatest(F.lit(max_len) - n, F.lit(0)))
-    seg = F.concat(F.array_repeat(F.lit(0), F.size(ctx) + 1), F.array_repeat(F.lit(1), F.size(qst)))
-    out = joined.where(n <= max_len).select(
+    pad = lambda v: F.array_repeat(F.lit(v), F.lit(max_len) - n)
+    seg = F.concat(F.array_repeat(F.lit(0), F.size(ctx) + 1), F.array_repeat(F.lit(1), F.size("question")))
+    return windows.select(
         "question_id",
         F.concat(body, pad(0)).alias("input_ids"),
         F.concat(seg, pad(0)).alias("segment_ids"),
         F.concat(F.array_repeat(F.lit(1), n), pad(0)).alias("input_mask"),
-        F.col("start_token").alias("start_position"),
-        F.col("end_token").alias("end_position"),
+        (F.col("start_token") - F.col("window_start")).alias("start_position"),
+        (F.col("end_token") - F.col("window_start")).alias("end_position"),
+        "window_start",
     )
-    return out
 
 
 def exact_match(flat: DataFrame, guesses: DataFrame) -> DataFrame:

@@ -99,3 +99,23 @@ def test_span_features_are_fixed_length(spark):
     for r in feats:
         assert len(r.input_ids) == len(r.segment_ids) == len(r.input_mask) == 16
         assert r.input_ids[r.start_position] > 1
+
+
+def test_answers_in_long_contexts_stand_whole_in_a_window(spark):
+    # An invented context of numbered words; answers of one to eleven words at every place, each beside a question of four.
+    words = [f"w{i}" for i in range(60)]
+    context = " ".join(words)
+    rows = [(f"{a}-{n}", context, "which ones are they", " ".join(words[a: a + n]), len(" ".join(words[:a] + [""])), ["x"])
+            for a in range(60) for n in (1, 5, 11) if a + n <= 60]
+    flat = spark.createDataFrame(rows, "question_id string, context string, question string, answer_text string, "
+                                       "answer_start int, all_answers array<string>")
+    feats = QA.qa_span_features(flat, QA.answer_token_spans(flat), max_len=16).collect()
+    assert {r.question_id for r in feats} == {r[0] for r in rows}
+    ids = {}
+    for r in feats:
+        first, n = map(int, r.question_id.split("-"))
+        assert len(r.input_ids) == len(r.segment_ids) == len(r.input_mask) == 16
+        assert (r.window_start + r.start_position, r.end_position - r.start_position + 1) == (first, n)
+        assert r.input_ids[r.end_position + 1:].count(1) == 1
+        for i in range(r.start_position, r.end_position + 1):
+            assert ids.setdefault(r.window_start + i, r.input_ids[i]) == r.input_ids[i]
