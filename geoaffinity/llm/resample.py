@@ -30,7 +30,7 @@ def _buckets(texts: pa.Array, sizes: tuple[int, ...], buckets: int) -> tuple[np.
     return np.concatenate(rows), (np.concatenate(codes) % np.uint64(buckets)).astype(np.int64)
 
 
-def log_ratios(docs: DataFrame, target: str, text: str = "text", sizes: tuple[int, ...] = (1,),
+def log_ratios(docs: DataFrame, target: str, text: str = "text", sizes: tuple[int, ...] = (1, 2),
                buckets: int = 1 << 18, prior: float = 3.0) -> np.ndarray:
     """Log ratio of the target's to the whole text's n-gram model for each hash bucket.
 
@@ -61,7 +61,7 @@ def log_ratios(docs: DataFrame, target: str, text: str = "text", sizes: tuple[in
     return np.log((counts[0] + prior) / (expected + prior))
 
 
-def importance_weights(docs: DataFrame, ratios: np.ndarray, text: str = "text", sizes: tuple[int, ...] = (1,)) -> DataFrame:
+def importance_weights(docs: DataFrame, ratios: np.ndarray, text: str = "text", sizes: tuple[int, ...] = (1, 2)) -> DataFrame:
     """Append ``log_weight``: the summed log ratio of a document's n-grams, 0 without any."""
     def start():
         def columns(texts: pa.Array) -> list[pa.Array]:
@@ -121,7 +121,7 @@ def top_rows(df: DataFrame, value: str, ties: str, k: int, at_once: int = 10_000
 
 
 def resample(docs: DataFrame, target: str, fraction: float, key: str = "doc_id", text: str = "text",
-             seed: int = 17, sizes: tuple[int, ...] = (1,)) -> DataFrame:
+             seed: int = 17, sizes: tuple[int, ...] = (1, 2)) -> DataFrame:
     """Sample ``fraction`` of the documents by importance; returns ``key``, ``log_weight`` and ``sample_key``.
 
     ``key`` is a unique integer.  Null and empty texts have weight 0.  The same
@@ -131,7 +131,7 @@ def resample(docs: DataFrame, target: str, fraction: float, key: str = "doc_id",
 
 
 def sample_by_ratios(docs: DataFrame, ratios: np.ndarray, fraction: float, key: str = "doc_id", text: str = "text",
-                     seed: int = 17, sizes: tuple[int, ...] = (1,)) -> DataFrame:
+                     seed: int = 17, sizes: tuple[int, ...] = (1, 2)) -> DataFrame:
     """``resample`` with ratios already learned, so the scored documents need no target column."""
     scored = importance_weights(docs.select(key, text), ratios, text, sizes).select(
         key, "log_weight", (F.col("log_weight") + gumbel(seed, F.col(key))).alias("sample_key"))

@@ -199,3 +199,10 @@ def test_resampling_prefers_the_target_and_cuts_exactly(spark):
     assert len(kept) == 80 and sum(r.doc_id % 2 for r in kept) > 76
     ties = spark.createDataFrame([(i, 1.0) for i in range(50)] + [(99, 2.0)], "doc_id long, v double")
     assert {r.doc_id for r in resample.top_rows(ties, "v", "doc_id", 4, at_once=3).collect()} == {99, 0, 1, 2}
+
+
+def test_resampling_sees_the_order_of_words(spark):
+    """Made-up texts of the same words, whose order alone sets the target apart."""
+    rows = [(i, ("one calm lake " if i % 2 else "lake calm one ") * 5, i % 2 == 1) for i in range(200)]
+    kept = resample.resample(spark.createDataFrame(rows, "doc_id long, text string, target boolean"), "target", fraction=0.4).collect()
+    assert len(kept) == 80 and sum(r.doc_id % 2 for r in kept) > 76
