@@ -53,7 +53,7 @@ def train_spam_tf_job(examples: DataFrame, model_path: str, num_features: int =
 
 def train_spam_w2v_job(examples: DataFrame, model_path: str):
     train, test = M.holdout(examples, 0.7, SEED)
-    model = M.spam_w2v_pipeline(20, SEED).fit(train)
+    model = M.spam_w2v_pipeline(20, SEED, train.rdd.getNumPartitions()).fit(train)
     model.write().overwrite().save(model_path)
     scored = M.score_spam(model, test)
     return scored, M.roc_auc(scored)

@@ -107,3 +107,11 @@ def test_language_model_learns_and_scores_both_feeds(spark, mid_dir, tmp_path):
     assert sorted(r.id for r in scored) == open_ids
     assert len({(r.id, r.probability) for r in scored}) == len(set(open_ids))
     assert all(0 <= r.probability <= 1 and r.is_english == (r.probability >= 0.5) for r in scored)
+
+
+def test_spam_word_vectors_train_on_all_partitions(spark, mid_dir, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    _, auc = models.train_spam_w2v_job(models.spam_examples(spark, mid_dir).repartition(3), str(tmp_path / "w2v"))
+    assert auc >= 0.8
+    assert PipelineModel.load(str(tmp_path / "w2v")).stages[1].getNumPartitions() == 3
