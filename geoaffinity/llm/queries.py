@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from ..sources.tables import read_table
-from . import contamination, jaccard_join, language, repeats, resample, segmentation, token_files, url_filter, winnowing
+from . import (contamination, jaccard_join, language, neighbours, repeats, resample, segmentation, token_files, url_filter,
+               winnowing)
 
 
 def tokenizer_file(name: str) -> str:
@@ -119,3 +120,9 @@ def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmentation.decode_ids(cut, model).select(
         "doc_id", "segmentations", "log_probs", "log_inclusions",
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors nearest to every twentieth one, by inner product."""
+    rows = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"])
+    return neighbours.nearest_vectors(rows, F.col("vec_id") % 20 == 0)
