@@ -89,11 +89,39 @@ def overlaps_from_tree(probe: np.ndarray, sets: list[np.ndarray], percent: int)
     return similar
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> DataFrame:
-    """The rows of ``pairs`` (``a``, ``b``) whose documents' sets reach the threshold."""
-    texts = docs.select(F.col("key").alias("b"), F.col("text").alias("text_b"))
-    sides = (pairs.join(docs.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
-             .join(texts, "b").sortWithinPartitions("b"))
+def listed_only(docs: DataFrame, keys: DataFrame, bits: int = 1 << 24) -> DataFrame:
+    """The rows of ``docs`` whose ``key`` is in ``keys``, and a few others.
+
+    It takes no shuffle of the texts: a bit table of fixed size, whatever the
+    number of keys, goes to every task.  Joins afterwards decide exactly.
+    """
+    bit = F.pmod(F.xxhash64("key"), F.lit(bits))
+    table = keys.groupBy(F.floor(bit / 64).cast("int").alias("at")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))).alias("bits")).toArrow()
+    marks = np.zeros(bits // 64, np.uint64)
+    marks[table["at"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
+
+    def run(batches):
+        for batch in batches:
+            at = batch.column("bit").to_numpy()
+            known = (marks[at // 64] >> (at % 64).astype(np.uint64)) & np.uint64(1)
+            yield batch.select(["key", "text"]).filter(pa.array(known.astype(bool)))
+
+    return docs.select("key", "text", bit.alias("bit")).mapInArrow(run, docs.select("key", "text").schema)
+
+
+def similar_pairs(pairs: DataFrame, docs: DataFrame, counts: np.ndarray, size: int, percent: int, together: int = 256) -> DataFrame:
+    """The rows of ``pairs`` (``a``, ``b``) whose documents' sets reach the threshold.
+
+    Texts go where their ``b`` is.  A ``b`` with many partners is sent once for
+    every ``together`` of them, so no task gets all partners of one document.
+    """
+    slots = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / together).cast("int").alias("slots"))
+    guests = pairs.join(slots, "b").select(F.col("a").alias("key"), "b", F.pmod(F.xxhash64("a"), F.col("slots")).cast("int").alias("slot"))
+    hosts = slots.select(F.col("b").alias("key"), "b", F.explode(F.sequence(F.lit(0), F.col("slots") - 1)).alias("slot"))
+    visits = cut_lineage(guests.union(hosts))
+    sides = listed_only(docs, visits.select("key")).join(visits, "key").repartition("b", "slot").sortWithinPartitions(
+        "b", "slot", F.col("key") != F.col("b"))
 
     def sets_of(column: pa.Array) -> list[np.ndarray]:
         row, code = ngram_sets(column, size)
@@ -101,17 +129,18 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, counts: np.ndarray, size: i
         return np.split(code, np.searchsorted(row, np.arange(1, len(column))))
 
     def compare(batches):
-        for part in bounded_slices(batches, "text_a"):
-            b = part.column("b").to_numpy()
-            opens = np.flatnonzero(np.concatenate([[True], b[1:] != b[:-1]]))
-            probes = sets_of(part.column("text_b").take(pa.array(opens)))
-            sets = sets_of(part.column("text_a"))
-            keep = []
-            for probe, x, y in zip(probes, opens.tolist(), [*opens[1:].tolist(), len(b)]):
-                keep += overlaps_from_tree(probe, sets[x:y], percent)
-            yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return sides.select("a", "b", "text_a", "text_b").mapInArrow(compare, StructType([
+        host, probe = None, None
+        for part in bounded_slices(batches, "text"):
+            a, b, slot = (part.column(c).to_numpy() for c in ("key", "b", "slot"))
+            opens = np.flatnonzero(np.concatenate([[True], (b[1:] != b[:-1]) | (slot[1:] != slot[:-1])]))
+            sets, keep = sets_of(part.column("text")), np.zeros(len(a), bool)
+            for x, y in zip(opens.tolist(), [*opens[1:].tolist(), len(b)]):
+                if host != (b[x], slot[x]):  # the first row of a run is the host itself
+                    host, probe, x = (b[x], slot[x]), sets[x], x + 1
+                keep[x:y] = overlaps_from_tree(probe, sets[x:y], percent)
+            yield pa.RecordBatch.from_arrays([pa.array(a[keep]), pa.array(b[keep])], names=["a", "b"])
+
+    return sides.select("key", "b", "slot", "text").mapInArrow(compare, StructType([
         StructField("a", LongType()), StructField("b", LongType())]))
 
 
