@@ -11,6 +11,14 @@ from pyspark.sql.types import StructType
 from .words import bounded_slices
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def with_columns_by_batch(df: DataFrame, text: str, added: StructType,
                           start: Callable[[], Callable[[pa.Array], list[pa.Array]]],
                           max_bytes: int = 4 << 20) -> DataFrame:

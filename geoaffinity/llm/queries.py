@@ -37,12 +37,17 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "start", "n_tokens", "ids_crc32")
 
 
+# The target model learns from at most so many documents labelled good, so their keys always fit a broadcast.
+TARGET_DOCUMENTS = 20_000
+
+
 def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three quarters of all documents, sampled by likeness to those labelled good and not toxic."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     labels = read_table(spark, data_dir, "labels", ["doc_id", "quality", "toxic"])
-    good = labels.select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
-    ratios = resample.log_ratios(docs.join(good, "doc_id", "left"), "good")
+    good = labels.where("quality = 1 and toxic = 0").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(
+        TARGET_DOCUMENTS).withColumn("good", F.lit(True))
+    ratios = resample.log_ratios(docs.join(F.broadcast(good), "doc_id", "left"), "good")
     return resample.sample_by_ratios(docs, ratios, fraction=0.75)
 
 
@@ -115,11 +120,8 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two different sampled piece segmentations of every document, with scores and whether the first restores the text."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    model = tokenizer_file("piece_bpe_32k.model")
-    cut = segmentation.sample_segmentations(docs, model).withColumn("ids", F.element_at("segmentations", 1))
-    return segmentation.decode_ids(cut, model).select(
-        "doc_id", "segmentations", "log_probs", "log_inclusions",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    return segmentation.sample_segmentations(docs, tokenizer_file("piece_bpe_32k.model"), verify=True).select(
+        "doc_id", "segmentations", "log_probs", "log_inclusions", "restored")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,10 +19,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, StringType, StructField, StructType
 
+from .frames import free_name
 from .words import _BYTE_CODES, SpanHasher, bounded_slices, gather_spans, mix, text_buffer
 
 _SPACE = 32
@@ -269,9 +271,12 @@ class Lattice:
         return paths, log_p, np.where(np.isfinite(value[k]), chance, np.where(np.isfinite(log_p), 0.0, -np.inf))
 
 
-def sample_segmentations(docs: DataFrame, model_file: str, key: str = "doc_id", text: str = "text", k: int = 2) -> DataFrame:
+def sample_segmentations(docs: DataFrame, model_file: str, key: str = "doc_id", text: str = "text", k: int = 2,
+                         verify: bool = False) -> DataFrame:
     """Append ``segmentations`` (up to ``k`` different id lists), ``log_probs`` and ``log_inclusions``.
 
+    ``verify`` decodes the first list again and appends ``restored``: whether it gives the text back.
+
     The draws depend only on the row's ``key`` and text.  Texts with fewer than
     ``k`` segmentations have them all, each with inclusion score 0 (certain).
     Null and empty texts have one empty segmentation.  Same-named input columns
@@ -279,14 +284,16 @@ def sample_segmentations(docs: DataFrame, model_file: str, key: str = "doc_id",
     """
     added = StructType([StructField("segmentations", ArrayType(ArrayType(IntegerType(), False), False)),
                         StructField("log_probs", ArrayType(DoubleType(), False)),
-                        StructField("log_inclusions", ArrayType(DoubleType(), False))])
+                        StructField("log_inclusions", ArrayType(DoubleType(), False))]
+                       + [StructField("restored", BooleanType())] * verify)
+    seed = free_name(docs, "seed")
     kept = [c for c in docs.columns if c not in added.names]
     schema = StructType([docs.schema[c] for c in kept] + list(added.fields))
 
     def run(batches):
         pieces = worker_pieces(model_file)
         for part in bounded_slices(batches, text, 1 << 18):
-            seeds = part.column("_seed").to_numpy().view(np.uint64)
+            seeds = part.column(seed).to_numpy().view(np.uint64)
             lattice = Lattice(pieces, part.column(text), seeds)
             paths, log_p, chance = lattice.sample(k)
             ids = [lattice.piece[p[p >= 0]] for p in paths]
@@ -296,11 +303,13 @@ def sample_segmentations(docs: DataFrame, model_file: str, key: str = "doc_id",
             values, inner = gather_spans(np.concatenate(ids).astype(np.int32), start[there], np.diff(ends).T[there])
             outer = pa.array(np.concatenate([[0], np.cumsum(there.sum(axis=1))]).astype(np.int32))
             lists = pa.ListArray.from_arrays(pa.array(inner.astype(np.int32)), pa.array(values))
-            yield pa.RecordBatch.from_arrays(
-                [part.column(c) for c in kept] + [pa.ListArray.from_arrays(outer, x) for x in (
-                    lists, pa.array(log_p.T[there]), pa.array(chance.T[there]))], names=schema.names)
+            new = [pa.ListArray.from_arrays(outer, x) for x in (lists, pa.array(log_p.T[there]), pa.array(chance.T[there]))]
+            if verify:
+                decoded = pieces.decode(ids[0], ends[0])
+                new.append(pc.equal(decoded, part.column(text).cast(pa.string()).fill_null("")))
+            yield pa.RecordBatch.from_arrays([part.column(c) for c in kept] + new, names=schema.names)
 
-    seeded = docs.select(*[f"`{c}`" for c in kept], F.xxhash64(F.lit("segmentation"), F.col(key)).alias("_seed"))
+    seeded = docs.select(*[f"`{c}`" for c in kept], F.xxhash64(F.lit("segmentation"), F.col(key)).alias(seed))
     return seeded.mapInArrow(run, schema)
 
 
