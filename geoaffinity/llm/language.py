@@ -8,9 +8,8 @@ reference, others cost literals.
 
 from __future__ import annotations
 
-import re
-
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, Str
 from .frames import with_columns_by_batch
 
 UNDETERMINED = "und"
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_NOT_LETTERS = regex.compile(r"\P{L}+")
 
 
 def letters_only(text: str) -> str:
@@ -33,7 +32,8 @@ def sample_dictionaries(labelled: DataFrame, text: str = "text", language: str =
 
     Of each language's different texts, the ``documents`` with the smallest
     hashes are chosen, or all if it has fewer, so the sample depends neither on
-    partitioning nor on copies; each gives its first ``excerpt`` characters.
+    partitioning nor on copies; each gives ``excerpt`` characters from a place
+    that its hash chooses.
     Rows without text or language are left out.  The driver holds about four
     times the sample.
     """
@@ -47,7 +47,9 @@ def sample_dictionaries(labelled: DataFrame, text: str = "text", language: str =
     shares = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(scale, 4 * documents * scale // max(n, 1) + 1))])
     order = F.xxhash64("text")
     picked = rows.where(F.pmod(order, F.lit(scale)) < shares[F.col("language")]).select(
-        "language", F.pmod(order, F.lit(scale)).alias("order"), F.substring("text", 1, excerpt).alias("text")).distinct()
+        "language", F.pmod(order, F.lit(scale)).alias("order"), 
+        F.substring("text", F.lit(1) + F.pmod(order, F.greatest(F.length("text") - excerpt + 1, F.lit(1))).cast("int"),
+                    F.lit(excerpt)).alias("text")).distinct()
     found: dict[str, dict[int, str]] = {k: {} for k in counts}
     for r in picked.toLocalIterator():
         found[r["language"]][r["order"]] = r["text"]

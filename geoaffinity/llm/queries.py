@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from ..sources.tables import read_table
-from . import (contamination, jaccard_join, language, neighbours, repeats, resample, segmentation, token_files, url_filter,
-               winnowing)
+from . import (contamination, jaccard_join, language, neighbours, repeats, resample, segmentation, token_files, url_filter)
 
 
 def tokenizer_file(name: str) -> str:
@@ -63,40 +62,11 @@ URL_RULES = [
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's URL."""
-    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    rules = spark.sql("VALUES " + ", ".join(map(str, URL_RULES))).toDF("host", "path", "verdict")
     return url_filter.judge_urls(read_table(spark, data_dir, "pages", ["page_id", "url"]), rules).select(
         "page_id", "host", "path", "rule", "verdict")
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, whose last third is the next document's beginning."""
-    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"]).withColumn(
-        "text", F.coalesce("text", F.lit("")))
-    sizes = docs.select("doc_id", F.length("text").alias("size"))
-    # what each document hands to the one before it
-    asked = winnowing.following_keys(docs.select("doc_id")).join(sizes, "doc_id").select(
-        F.col("next").alias("doc_id"), F.col("doc_id").alias("before"), F.floor(F.col("size") / 3).cast("int").alias("third"))
-    own = winnowing.with_fingerprint(docs.join(asked, "doc_id"), "text").withColumn(
-        "hashes", winnowing.hash_set(F.col("fingerprint")).cast("array<bigint>"))
-    given = own.select(F.col("before").alias("doc_id"), F.substring("text", F.lit(1), F.col("third")).alias("end"),
-                       F.col("hashes").alias("next_hashes"))
-    length = F.length("text")
-    edited = own.select("doc_id", "text", "hashes").join(given, "doc_id").select(
-        "doc_id", length.cast("long").alias("n_chars"), "hashes", "next_hashes",
-        F.concat(F.substring("text", F.lit(1), length - F.floor(length / 3).cast("int")), F.col("end")).alias("edited"))
-    both = winnowing.with_fingerprint(edited, "edited", "edited_fingerprint").withColumn(
-        "edited_hashes", winnowing.hash_set(F.col("edited_fingerprint")))
-
-    def digest(hashes: str):
-        return F.concat(F.hex(F.xxhash64(hashes)), F.lit("-"), F.hex(F.xxhash64(F.lit(1), hashes)))
-
-    return both.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), digest("hashes").alias("fingerprint"),
-        digest("edited_hashes").alias("edited_fingerprint"),
-        winnowing.likeness(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
-        winnowing.likeness(F.col("hashes"), F.col("next_hashes")).alias("near_next"))
-
-
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document repeat 20-word runs of earlier text, and a digest of the words that stay."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])

@@ -109,10 +109,10 @@ def find_sources(pieces: DataFrame) -> DataFrame:
 
 def link_replies(messages: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role",
                  text: str = "text") -> DataFrame:
-    """One row per message: ``body`` without quotes, ``parent`` turn, ``root`` turn and ``depth`` of its thread.
+    """One row per message: ``body`` without quotes, ``parent`` turn, ``root`` turn, ``depth`` in its thread and ``path``.
 
-    Sorting by (conversation, root, depth, turn) reads each thread in reply
-    order.  Quotes, whole or in part, are searched among earlier turns of their
+    ``path`` lists the turns from the root to the message; sorting by
+    (conversation, path) puts every answer under what it answers.  Quotes, whole or in part, are searched among earlier turns of their
     conversation.  The parent is the source of the shallowest quotes that have
     one; without any, the message starts a thread.
     Null text is a message without words.  Rows with the same conversation and
@@ -127,17 +127,18 @@ def link_replies(messages: DataFrame, conversation: str = "conv_id", turn: str =
     links = find_sources(parsed.select("conversation", "turn", F.explode("pieces").alias("p")).select(
         "conversation", "turn", "p.*"))
     # each step doubles how far every message looks up its thread
+    turns = ArrayType(parsed.schema["turn"].dataType)
     paths = cut_lineage(parsed.select("conversation", "turn").join(links, ["conversation", "turn"], "left").select(
         "conversation", "turn", "parent", F.coalesce("parent", "turn").alias("root"),
-        F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("depth")))
+        F.when(F.col("parent").isNull(), F.array().cast(turns)).otherwise(F.array("turn")).alias("below")))
     while True:
-        up = paths.select("conversation", F.col("turn").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
+        up = paths.select("conversation", F.col("turn").alias("root"), F.col("root").alias("next"), F.col("below").alias("above"))
         longer = cut_lineage(paths.join(up, ["conversation", "root"]).select(
-            "conversation", "turn", "parent", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth"),
+            "conversation", "turn", "parent", F.col("next").alias("root"), F.concat("above", "below").alias("below"),
             (F.col("next") != F.col("root")).alias("moved")))
         paths = longer.drop("moved")
         if longer.where("moved").isEmpty():
             break
     return parsed.select("conversation", "turn", "role", "body").join(paths, ["conversation", "turn"]).select(
         F.col("conversation").alias(conversation), F.col("turn").alias(turn), F.col("role").alias(role),
-        "body", "parent", "root", "depth")
+        "body", "parent", "root", F.size("below").cast("long").alias("depth"), F.concat(F.array("root"), "below").alias("path"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from ..session import cut_lineage
+from .frames import free_name
 from .words import Words, bounded_slices, find_words, windows
 
 _GRAM = 5
@@ -80,6 +81,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     no words and stays null.  ``key`` is unique and not null.  Other columns
     pass through.
     """
+    own, seeded, copied, first, facts = (free_name(docs, c) for c in ("own", "seeded", "copied", "first", "facts"))
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
     def find_seeds(batches):
@@ -105,16 +107,16 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     copies = (texts.join(texts.groupBy("a", "b", "c").agg(F.min("key").alias("first")), ["a", "b", "c"])
               .where("key > first").select("key", F.lit(True).alias("copy")))
     known = places.join(copies, "key", "full").select(
-        F.col("key").alias("_key"), F.col("seeds").alias("_seeds"), F.coalesce("copy", F.lit(False)).alias("_copy"))
-    whole = docs.join(known, F.col(key) == F.col("_key"), "left").drop("_key").withColumn(
-        "_copy", F.coalesce("_copy", F.lit(False)))
+        F.col("key").alias(own), F.col("seeds").alias(seeded), F.coalesce("copy", F.lit(False)).alias(copied))
+    whole = docs.join(known, F.col(key) == F.col(own), "left").drop(own).withColumn(
+        copied, F.coalesce(copied, F.lit(False)))
 
     def find_runs(batches):
         for part in bounded_slices(batches, text):
-            part = part.filter(pc.and_(part.column("_seeds").is_valid(), pc.invert(part.column("_copy"))))
+            part = part.filter(pc.and_(part.column(seeded).is_valid(), pc.invert(part.column(copied))))
             words = find_words(part.column(text))
             start, run, at, _ = seeded_runs(words, size)
-            some = _flags(part.column("_seeds"), words)[at]
+            some = _flags(part.column(seeded), words)[at]
             row = words.row[start[some]]
             yield pa.RecordBatch.from_arrays([
                 pa.array(run[some].view(np.int64)), part.column(key).take(pa.array(row)),
@@ -124,9 +126,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     runs = whole.mapInArrow(find_runs, StructType([
         StructField("run", LongType()), key_field, StructField("at", IntegerType())]))
     firsts = (runs.groupBy("run").agg(F.min(F.struct("key", "at")).alias("f"))
-              .groupBy(F.col("f.key").alias("_key")).agg(F.collect_list("f.at").alias("_firsts")))
-    judged = whole.join(firsts, F.col(key) == F.col("_key"), "left").drop("_key")
-    packed = judged.withColumn("_known", F.struct("_seeds", "_firsts", "_copy")).drop("_seeds", "_firsts", "_copy")
+              .groupBy(F.col("f.key").alias(own)).agg(F.collect_list("f.at").alias(first)))
+    judged = whole.join(firsts, F.col(key) == F.col(own), "left").drop(own)
+    packed = judged.withColumn(facts, F.struct(seeded, first, copied)).drop(seeded, first, copied)
 
     kept = [c for c in docs.columns if c not in ("n_words", "n_removed")]
     schema = StructType([docs.schema[c] if c != text else StructField(text, StringType()) for c in kept] + [
@@ -135,7 +137,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     def cut(batches):
         for part in bounded_slices(batches, text):
             words = find_words(part.column(text))
-            seeds_, firsts_, copy = part.column("_known").flatten()
+            seeds_, firsts_, copy = part.column(facts).flatten()
             start, _, at, _ = seeded_runs(words, size)
             later = start[(_flags(seeds_, words)[at] & ~_flags(firsts_, words)[start])
                           | copy.to_numpy(zero_copy_only=False)[words.row[start]]]
@@ -150,4 +152,4 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
                 [new if c == text else part.column(c) for c in kept]
                 + [pa.array(words.count.astype(np.int64)), pa.array(removed.astype(np.int64))], names=schema.names)
 
-    return packed.select(*[f"`{c}`" for c in kept], "_known").mapInArrow(cut, schema)
+    return packed.select(*[f"`{c}`" for c in kept], facts).mapInArrow(cut, schema)

@@ -9,11 +9,11 @@ Everything here is a column expression.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .frames import free_name
+
 _PLACES = (1 << 31) - 1
 
 
@@ -31,22 +31,23 @@ def with_fingerprint(df: DataFrame, text: str, name: str = "fingerprint", gram:
         raise ValueError("window must be a power of two")
     rest = [f"`{c}`" for c in df.columns if c != name]
     whole = F.trim(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"(\S{24})", "$1 "))
-    df = df.select(*rest, F.array_remove(F.split(whole, r"\s+"), "").alias("_words"))
-    last = F.greatest(F.size("_words") - (gram - 1), F.lit(1))
-    grams = F.transform(F.slice("_words", F.lit(1), last), lambda w, i: F.shiftleft(
-        F.xxhash64(F.slice("_words", i + 1, F.lit(gram))).bitwiseAND(F.lit(0xFFFFFFFF)), 31
+    words, least = free_name(df, "words"), free_name(df, "least")
+    df = df.select(*rest, F.array_remove(F.split(whole, r"\s+"), "").alias(words))
+    last = F.greatest(F.size(words) - (gram - 1), F.lit(1))
+    grams = F.transform(F.slice(words, F.lit(1), last), lambda w, i: F.shiftleft(
+        F.xxhash64(F.slice(words, i + 1, F.lit(gram))).bitwiseAND(F.lit(0xFFFFFFFF)), 31
     ).bitwiseOR(F.lit(_PLACES) - i))
-    df = df.select(*rest, grams.alias("_least"))
+    df = df.select(*rest, grams.alias(least))
     # minima of one hash, then of two neighbours, of four, up to the window
     step = 1
     while step < window:
-        left = F.size("_least") - step
-        halves = F.zip_with(F.slice("_least", F.lit(1), left), F.slice("_least", F.lit(step + 1), left),
+        left = F.size(least) - step
+        halves = F.zip_with(F.slice(least, F.lit(1), left), F.slice(least, F.lit(step + 1), left),
                             lambda a, b: F.least(a, b))
-        df = df.select(*rest, F.when(left > 0, halves).when(left > -step, F.array(F.array_min("_least")))
-                       .otherwise(F.col("_least")).alias("_least"))
+        df = df.select(*rest, F.when(left > 0, halves).when(left > -step, F.array(F.array_min(least)))
+                       .otherwise(F.col(least)).alias(least))
         step *= 2
-    return df.select(*rest, F.array_sort(F.array_distinct("_least")).alias(name))
+    return df.select(*rest, F.array_sort(F.array_distinct(least)).alias(name))
 
 
 def kept_hash(value: Column) -> Column:
@@ -69,21 +70,3 @@ def likeness(a: Column, b: Column) -> Column:
     shared = F.size(F.array_intersect(a, b))
     union = F.size(a) + F.size(b) - shared
     return F.when(union == 0, 1.0).otherwise(shared / union)
-
-
-def following_keys(keys: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``next``: the next smaller key of each unique integer key; the smallest is followed by the largest.
-
-    Keys are cut into about as many ranges as a range has keys, so neither the
-    ranges nor the list of their first keys grows beyond the root of the rows.
-    """
-    low, high, n = keys.agg(F.min(key), F.max(key), F.count(key)).first()
-    if not n:
-        return keys.select(key, F.col(key).alias("next"))
-    width = -(-(high - low + 1) // math.isqrt(n))
-    ranged = keys.select(key, F.floor((F.col(key) - F.lit(low)) / F.lit(width)).alias("range"))
-    heads = ranged.groupBy("range").agg(F.max(key).alias("head")).select(
-        "range", F.lead("head", 1, high).over(Window.orderBy(F.desc("range"))).alias("next_head"))
-    inside = F.lead(key).over(Window.partitionBy("range").orderBy(F.desc(key)))
-    return ranged.withColumn("inside", inside).join(heads, "range").select(
-        key, F.coalesce("inside", "next_head").alias("next"))

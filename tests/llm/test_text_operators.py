@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import collections
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -126,7 +128,7 @@ def test_language_of_learned_and_wordless_texts(spark):
     rng = random.Random(2)
     words = {"aa": ["bodo", "dobu", "ludo"], "zz": ["kirri", "irrik", "rikki"]}
     rows = [(i, " ".join(rng.choice(words[k]) for _ in range(30)), k) for i in range(20) for k in words]
-    labelled = spark.createDataFrame(rows + [(99, None, "aa"), (98, "123 !", None)], "doc_id int, text string, lang string")
+    labelled = spark.createDataFrame(rows + [(99, None, "aa"), (98, "123 !", None), (97, "½ ² Ⅷ", None)], "doc_id int, text string, lang string")
     found = language.identify_language(labelled, language.sample_dictionaries(labelled, documents=5)).collect()
     assert all(r.lang_pred == r.lang and not r.rejected for r in found if r.doc_id < 90)
     assert all(r.lang_pred == "und" and r.rejected and r.score == 0 for r in found if r.doc_id > 90)
@@ -149,8 +151,6 @@ def test_winnowed_passages_share_a_hash(spark, docs, texts):
     assert set(a.h) & set(b.h)
     prints = winnowing.with_fingerprint(docs, "text").collect()
     assert [len(r.fingerprint) > 0 for r in prints] == [bool((r.text or "").split()) for r in prints]
-    keys = spark.createDataFrame([(k,) for k in (5, 900, 17, 18, 400)], "doc_id long")
-    assert dict(winnowing.following_keys(keys).collect()) == {900: 400, 400: 18, 18: 17, 17: 5, 5: 900}
 
 
 def test_cascade_is_exact_over_its_universe(spark):
@@ -206,3 +206,69 @@ def test_resampling_sees_the_order_of_words(spark):
     rows = [(i, ("one calm lake " if i % 2 else "lake calm one ") * 5, i % 2 == 1) for i in range(200)]
     kept = resample.resample(spark.createDataFrame(rows, "doc_id long, text string, target boolean"), "target", fraction=0.4).collect()
     assert len(kept) == 80 and sum(r.doc_id % 2 for r in kept) > 76
+
+
+def test_replies_are_ordered_under_what_they_answer(spark):
+    """An invented exchange: two answers to the first turn, then a reply to the first of them."""
+    turns = [(0, "Who comes?"), (1, "> Who comes?\nI do"), (2, "> Who comes?\nNot me"), (3, "> I do\nGood")]
+    found = quotes.link_replies(spark.createDataFrame([("c", t, "user", x) for t, x in turns],
+                                                      "conv_id string, turn int, role string, text string"))
+    assert [(r.turn, r.path) for r in found.orderBy("conv_id", "path").collect()] == [
+        (0, [0]), (1, [0, 1]), (3, [0, 1, 3]), (2, [0, 2])]
+
+
+EMPTY = "doc_id long, text string, lang string, good boolean, conv_id long, turn int, role string, url string, item_id int"
+
+
+@pytest.mark.parametrize("apply", [
+    lambda d: resample.resample(d, "good", 0.5),
+    lambda d: segmentation.sample_segmentations(d, tokenizer("piece_bpe_32k.model")),
+    lambda d: language.identify_language(d, language.sample_dictionaries(d)),
+    lambda d: winnowing.with_fingerprint(d, "text"),
+    lambda d: contamination.judge_contamination(d, d),
+    lambda d: url_filter.judge_urls(d, d.selectExpr("url host", "text path", "role verdict")),
+    lambda d: quotes.link_replies(d),
+    lambda d: jaccard_join.link_similar(d),
+    lambda d: repeats.remove_repeats(d),
+], ids=["resample", "segment", "language", "winnow", "contamination", "url", "quotes", "similar", "repeats"])
+def test_empty_tables_stay_empty(spark, apply):
+    assert apply(spark.createDataFrame([], EMPTY)).count() == 0
+
+
+def test_columns_of_any_name_pass_through(spark):
+    names = ["words", "least", "seed", "own", "seeded", "copied", "first", "facts", "_seed", "_words", "_least", "_key", "_copy", "_seeds"]
+    df = spark.createDataFrame([(1, "a few plain words here", *names)], "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
+    for out in (winnowing.with_fingerprint(df, "text"), repeats.remove_repeats(df),
+                segmentation.sample_segmentations(df, tokenizer("piece_bpe_32k.model"), verify=True)):
+        assert out.select(*names).first() == tuple(names)
+
+
+def test_samples_follow_the_pieces_probabilities(spark):
+    """Over many keys, a short word is cut each way as often as a full listing of its cuts says."""
+    pieces = segmentation.worker_pieces(tokenizer("piece_bpe_32k.model"))
+    known = {pieces.bytes[a: a + n].tobytes(): i for i, (a, n) in enumerate(zip(pieces.start.tolist(), pieces.length.tolist())) if n}
+    known |= {bytes([b]): i for b, i in enumerate(pieces.byte_id) if bytes([b]) not in known}
+
+    def cuts(rest: bytes):
+        if not rest:
+            yield (), 0.0
+        for n in range(1, len(rest) + 1):
+            i = known.get(rest[:n])
+            if i is not None and i not in pieces.byte_id:
+                for more, p in cuts(rest[n:]):
+                    yield (i, *more), p + pieces.log_p[i]
+
+    every = dict(cuts(b" the"))
+    total = sum(np.exp(p) for p in every.values())
+    chance = {c: np.exp(p) / total for c, p in every.items()}
+    n = 20_000
+    rows = segmentation.sample_segmentations(spark.range(n).select(F.col("id").alias("doc_id"), F.lit("the").alias("text")),
+                                             tokenizer("piece_bpe_32k.model")).select("segmentations").collect()
+    first = collections.Counter(tuple(r.segmentations[0]) for r in rows)
+    assert set(first) <= set(chance) and all(r.segmentations[0] != r.segmentations[1] for r in rows)
+    for cut, p in chance.items():
+        assert abs(first[cut] / n - p) < 5 * (p * (1 - p) / n) ** 0.5 + 1e-4
+        # second draws follow the same chances without the first one
+        second = sum(q * p / (1 - q) for other, q in chance.items() if other != cut)
+        seen = sum(tuple(r.segmentations[1]) == cut for r in rows) / n
+        assert abs(seen - second) < 5 * (second * (1 - second) / n) ** 0.5 + 1e-4
