@@ -4,10 +4,16 @@
 returns the documents it keeps with the columns of ``docs``; the last appends
 token ids.  Every stage is written and read again before the next, so a failed
 run can go on from the last written one.
+
+``doc_id`` is unique and not null.  Null and blank texts go in the first stage;
+an empty table stays empty.  Further columns pass through, except those that
+the last stage appends itself.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,11 +61,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table of ``sf_dir``; the stages' outputs stay in the shared scratch folder."""
+def written(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The complete output of an earlier run's stage under ``folder``, if there is one."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}-*/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return found[0].getPath().getParent().toString() if found else None
+
+
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """All stages over the ``documents`` table of ``sf_dir``.
+
+    The stages' outputs stay in ``folder``, by default a new one in the shared
+    scratch folder.  Given the folder of a run that failed, the complete stages
+    are read and the others run.
+    """
+    folder = folder or scratch_path(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = scratch_path(spark, "corpus-" + name.replace(" ", "-"))
-        stage(spark, docs, sf_dir).write.parquet(path)
+        name = name.replace(" ", "-")
+        path = written(spark, folder, name)
+        if path is None:
+            path = f"{folder}/{name}-{uuid.uuid4().hex[:12]}"
+            stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
