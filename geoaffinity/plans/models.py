@@ -274,28 +274,38 @@ def train_linear_model(spark: SparkSession, data_dir: str, c: float = 0.1, l1_ra
         F.element_at(names, F.col("prediction").cast("int") + 1).alias("predicted_label"))
 
 
-def category_random_search(spark: SparkSession, data_dir: str, trials: int = 4) -> DataFrame:
-    rows, classes = TX.export_rows(spark, data_dir)
-    train = rows.where(F.col("split") == "train")
-    fit_part, val_part = M.holdout(train, 0.8, SEED + 1, key="document")
-    fit_rows = M.label_rows(fit_part, len(classes)).cache()
-    val_rows = M.label_rows(val_part, len(classes)).cache()
-    dims = TX.vector_dims(rows)
-    results = []
-    best_model, best_key = None, None
-    for trial, layers, width, lr in M.random_settings(trials, SEED):
-        model = M.perceptron(dims, layers, width, len(classes), lr).fit(fit_rows)
-        loss = M.cross_entropy(model, val_rows)
-        results.append((trial, layers, width, lr, loss))
-        key = (loss, trial)
-        if best_key is None or key < best_key:
-            best_key, best_model = key, model
-    best_model.write().overwrite().save(scratch_path(spark, "category-search-best"))
+def category_search_job(features: DataFrame, classes: list[str], model_path: str, trials: int = 4, starts: int = 3,
+                        seed: int = SEED) -> list[tuple]:
+    """Try random network settings on 80% of the train split and save the best network.
+
+    A trial's loss is the mean validation cross-entropy of ``starts`` networks
+    from different random weights; of the best trial the best one is saved.
+    Returns (trial, layers, width, learning rate, loss, best) rows.
+    """
+    fit_part, val_part = M.holdout(features.where(F.col("split") == "train"), 0.8, seed + 1, key="document")
+    # small enough to stay in memory or on the executors' disks; lost parts are computed again
+    fit_rows = M.label_rows(fit_part, len(classes)).persist()
+    val_rows = M.label_rows(val_part, len(classes)).persist()
+    dims = TX.vector_dims(features)
+    results, best = [], None
+    for trial, layers, width, rate in M.random_settings(trials, seed):
+        models = [M.perceptron(dims, layers, width, len(classes), rate, seed + i).fit(fit_rows) for i in range(starts)]
+        losses = [M.cross_entropy(model, val_rows) for model in models]
+        mean = sum(losses) / starts
+        results.append((trial, layers, width, rate, mean))
+        if best is None or mean < best[0]:
+            best = (mean, trial, models[losses.index(min(losses))])
+    best[2].write().overwrite().save(model_path)
     fit_rows.unpersist()
     val_rows.unpersist()
-    out = [(t, l, w, r, v, t == best_key[1]) for t, l, w, r, v in results]
+    return [(*r, r[0] == best[1]) for r in results]
+
+
+def category_random_search(spark: SparkSession, data_dir: str, trials: int = 4) -> DataFrame:
+    rows, classes = TX.export_rows(spark, data_dir)
+    found = category_search_job(rows, classes, scratch_path(spark, "category-search-best"), trials)
     return spark.createDataFrame(
-        out, "trial int, layers int, width int, learning_rate double, val_loss double, best boolean")
+        found, "trial int, layers int, width int, learning_rate double, val_loss double, best boolean")
 
 
 # ---- expected-result SQL (DuckDB) --------------------------------------------------------------

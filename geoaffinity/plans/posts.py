@@ -354,3 +354,23 @@ SELECT
   json_extract_string(j, '$.place.url') AS place_url
 FROM g
 """
+
+# The newest line of each post id, equal times by the line's bytes, unless a deletion notice names the id.
+CURRENT_POSTS_SQL = f"""
+WITH o AS (
+  SELECT *, coalesce(json_type(j, '$.id') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract(j, '$.id') AS BIGINT) IS NOT NULL,
+                     false) AS is_post
+  FROM (SELECT captured_at, line, CASE WHEN json_valid(line) THEN line END AS j FROM post_feed) WHERE json_type(j) = 'OBJECT'
+),
+gone AS (SELECT TRY_CAST(json_extract(j, '$.delete.status.id') AS BIGINT) AS id FROM o
+         WHERE NOT is_post AND json_type(j, '$.delete.status.id') IN ('BIGINT', 'UBIGINT')),
+p AS (SELECT CAST(json_extract(j, '$.id') AS BIGINT) AS id, captured_at, line, j FROM o WHERE is_post),
+newest AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY captured_at DESC, encode(line) DESC) AS r FROM p)
+SELECT id, captured_at, json_extract_string(j, '$.text') AS tweet, json_extract_string(j, '$.lang') AS lang,
+       TRY_CAST(json_extract(j, '$.user.id') AS BIGINT) AS user_id,
+       {_count('$.favorite_count')} AS favorite_count, {_count('$.retweet_count')} AS retweet_count,
+       CASE WHEN regexp_matches(json_extract_string(j, '$.created_at'), '^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) ')
+            THEN try_strptime(json_extract_string(j, '$.created_at'), '%a %b %d %H:%M:%S %z %Y') END AS created_timestamp,
+       json_extract_string(j, '$.place.id') AS place_id, {_point('$.coordinates')} AS location_geometry
+FROM newest WHERE r = 1 AND id NOT IN (SELECT id FROM gone WHERE id IS NOT NULL)
+"""

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geoaffinity.operators.hulls import cluster_hulls
+from geoaffinity.plans.areas import clusters
 from geoaffinity.plans.posts import POSTS_SQL
 from geoaffinity.session import scratch_path
+from geoaffinity.streaming import activity, current
 from geoaffinity.streaming import feed as S
 
 
@@ -26,6 +29,23 @@ def monthly_place_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.monthly_result(spark, root + "/updates")
 
 
+def current_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live posts of the feed: the newest capture of each, without those that were deleted."""
+    root = scratch_path(spark, "current-posts")
+    current.start_current_posts(spark, data_dir, root + "/table", root + "/checkpoint",
+                                file_glob="post_feed.parquet").awaitTermination()
+    return current.current_posts(spark, root + "/table")
+
+
+def live_area_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts and users per day inside the polygon of each dense area, counted from the feed as a stream."""
+    root = scratch_path(spark, "area-activity")
+    cluster_hulls(clusters(spark, data_dir)).select("place_id", "cluster", "xs", "ys").write.parquet(root + "/areas")
+    activity.start_area_activity(spark, data_dir, root + "/areas", root + "/visits", root + "/checkpoint",
+                                 file_glob="post_feed.parquet").awaitTermination()
+    return activity.area_activity(spark, root + "/visits")
+
+
 # ---- expected-result SQL (DuckDB, session time zone UTC) ---------------------------------
 
 MONTHLY_PLACE_STREAM_SQL = f"""

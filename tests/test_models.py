@@ -115,3 +115,26 @@ def test_spam_word_vectors_train_on_all_partitions(spark, mid_dir, tmp_path):
     _, auc = models.train_spam_w2v_job(models.spam_examples(spark, mid_dir).repartition(3), str(tmp_path / "w2v"))
     assert auc >= 0.8
     assert PipelineModel.load(str(tmp_path / "w2v")).stages[1].getNumPartitions() == 3
+
+
+def test_random_search_draws_and_ranks_networks(spark, mid_dir):
+    from geoaffinity.operators import models as M
+
+    drawn = M.random_settings(400, seed=1)
+    assert {layers for _, layers, _, _ in drawn} == {2, 3, 4, 5}
+    assert {width for _, _, width, _ in drawn} == set(range(64, 513, 32))
+    rates = sorted(rate for *_, rate in drawn)
+    assert 1e-7 <= rates[0] and rates[-1] <= 1e-2 and 1e-5 < rates[200] < 1e-4
+    assert M.layer_sizes(5, 160) == [160, 80, 40, 32, 32]
+    rows = models.category_random_search(spark, mid_dir, trials=2).collect()
+    assert [(r.trial, r.layers, r.width, r.learning_rate) for r in rows] == M.random_settings(2)
+    best = [r for r in rows if r.best]
+    assert len(best) == 1 and best[0].val_loss == min(r.val_loss for r in rows) and all(r.val_loss >= 0 for r in rows)
+
+
+def test_grid_search_tries_all_settings_and_marks_one(spark, mid_dir):
+    rows = models.spam_grid_search(spark, mid_dir).collect()
+    assert len({(r.num_features, r.reg_param, r.max_iter) for r in rows}) == len(rows) == 27
+    assert all(0.5 < r.mean_auc <= 1 for r in rows)
+    first = min(rows, key=lambda r: (-r.mean_auc, r.num_features, -r.reg_param, r.max_iter))
+    assert [r for r in rows if r.best] == [first]
