@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,17 +17,31 @@ EPS = 4000
 MIN_POINTS = 10
 NEIGHBOURS = 5
 DENSITY_CELL = 10_000
+SETTINGS = [(2000, 10), (4000, 10), (8000, 10), (40_000, 2)]
 
 
 GEO_COLUMNS = ["id", "tweet", "place_id", "place_name", "location_geometry"]
 
 
+def filter_posts(posts_df: DataFrame, filters: dict | None) -> DataFrame:
+    """Rows whose columns equal the given values; raises on a column that posts do not have."""
+    unknown = sorted(set(filters or {}) - set(posts_df.columns))
+    if unknown:
+        raise ValueError(f"posts have no columns {unknown}")
+    for column, value in (filters or {}).items():
+        posts_df = posts_df.where(F.col(column).eqNullSafe(F.lit(value)))
+    return posts_df
+
+
+def placed_posts(posts_df: DataFrame, filters: dict | None = None, more: list[str] | None = None) -> DataFrame:
+    """The columns the area queries need of posts with an id and a place, materialised."""
+    kept = filter_posts(posts_df, filters).where("place_id is not null and id is not null")
+    return cut_lineage(kept.select(*GEO_COLUMNS, *(more or [])))
+
+
 def geo_posts(spark: SparkSession, data_dir: str, place_name: str | None = None) -> DataFrame:
-    """The columns the area queries need, parsed from the feed once and materialised."""
-    p = posts(spark, data_dir).select(*GEO_COLUMNS)
-    if place_name is not None:
-        p = p.where(F.col("place_name") == F.lit(place_name))
-    return cut_lineage(p.where(F.col("place_id").isNotNull() & F.col("id").isNotNull()))
+    """``placed_posts`` of the feed table, of all places or the named one."""
+    return placed_posts(posts(spark, data_dir), {"place_name": place_name} if place_name is not None else None)
 
 
 def points(spark: SparkSession, data_dir: str, place_name: str | None = None) -> DataFrame:
@@ -78,29 +94,86 @@ def summarize_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.summarize_clusters(labelled, A.post_texts(geo))
 
 
-def scored_areas(spark: SparkSession, data_dir: str, place_name: str | None = None):
-    """Scored areas of the feed and their hull vertices (for the map layer)."""
-    p = geo_posts(spark, data_dir, place_name)
-    labelled = cut_lineage(spatial.density_clusters(spatial.post_points(p), EPS, MIN_POINTS))
-    hv = cut_lineage(hulls.cluster_hulls(labelled))
-    texts = A.post_texts(p)
-    valid = A.valid_clusters(labelled, hv)
-    summary = valid.join(hv.select("cluster", "polygon"), "cluster")
-    vectors = read_table(spark, data_dir, "word_vectors", ["word", "vector"])
-    model = features.linear_model(read_table(spark, data_dir, "category_weights"))
+@dataclass
+class Areas:
+    """Dense areas of posts: every point's cluster, valid clusters with size and polygon, hulls, and the posts' texts."""
+
+    labelled: DataFrame
+    summary: DataFrame
+    hulls: DataFrame
+    texts: DataFrame
+
+    def word_sums(self, vectors: DataFrame, dims: int) -> DataFrame:
+        """Sum and number of the known words' vectors in each valid cluster."""
+        valid = self.labelled.join(self.summary.select("cluster"), "cluster", "left_semi")
+        return A.cluster_vectors(valid, self.texts, vectors, dims)
+
+
+def find_areas(geo: DataFrame, located: DataFrame, eps: int = EPS, min_points: int = MIN_POINTS) -> Areas:
+    """Cluster the points ``located`` of the posts ``geo``."""
+    labelled = cut_lineage(spatial.density_clusters(located, eps, min_points))
+    hull = cut_lineage(hulls.cluster_hulls(labelled))
+    summary = A.valid_clusters(labelled, hull).join(hull.select("cluster", "polygon"), "cluster")
+    return Areas(labelled, summary, hull, A.post_texts(geo))
+
+
+def score_areas(found: Areas, vectors: DataFrame, weights: DataFrame) -> DataFrame:
+    """Areas with all categories, scored by a stored linear model over word vectors."""
+    model = features.linear_model(weights)
     dims = len(model[0][2])
-    sums = A.cluster_vectors(labelled.join(valid.select("cluster"), "cluster", "left_semi"), texts, vectors, dims)
-    return A.area_affinity(summary, sums, model, dims), hv
+    return A.area_affinity(found.summary, found.word_sums(vectors, dims), model, dims)
+
 
+def stored_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Word vectors and category weights of the data folder."""
+    return read_table(spark, data_dir, "word_vectors", ["word", "vector"]), read_table(spark, data_dir, "category_weights")
 
-def area_affinity(spark: SparkSession, data_dir: str, place_name: str | None = None) -> DataFrame:
-    scored, _ = scored_areas(spark, data_dir, place_name)
-    return scored
+
+def area_affinity(spark: SparkSession, data_dir: str, filters: dict | None = None, eps: int = EPS,
+                  min_points: int = MIN_POINTS) -> DataFrame:
+    """Dense areas ranked by category; ``filters`` are equal values of any post columns, ``eps`` is in micro-degrees."""
+    geo = placed_posts(posts(spark, data_dir), filters)
+    return score_areas(find_areas(geo, spatial.post_points(geo), eps, min_points), *stored_model(spark, data_dir))
 
 
 def area_features(spark: SparkSession, data_dir: str, min_score: float = 0.1) -> DataFrame:
-    scored, hv = scored_areas(spark, data_dir)
-    return A.area_features(scored, hv, min_score)
+    geo = geo_posts(spark, data_dir)
+    found = find_areas(geo, spatial.post_points(geo))
+    return A.area_features(score_areas(found, *stored_model(spark, data_dir)), found.hulls, min_score)
+
+
+def monthly_areas(posts_df: DataFrame, vectors: DataFrame, weights: DataFrame, filters: dict | None = None,
+                  eps: int = EPS, min_points: int = MIN_POINTS) -> tuple[DataFrame, DataFrame]:
+    """Scored areas of each place and UTC month, clustered on that month's posts alone, and their hulls."""
+    geo = placed_posts(posts_df, filters, ["year", "month"])
+    month = geo.where("year is not null").groupBy("id").agg(F.min(F.struct("year", "month")).alias("m"))
+    # a place in one month is clustered as a place of its own
+    located = spatial.post_points(geo).join(month, "id").withColumn("place_id", F.concat_ws("/", "m.year", "m.month", "place_id"))
+    found = find_areas(geo, located, eps, min_points)
+    parts = F.split("place_id", "/", 3)
+    scored = score_areas(found, vectors, weights)
+    return scored.select(parts[2].alias("place_id"), parts[0].cast("int").alias("year"), parts[1].cast("int").alias("month"),
+                         "cluster", "size", "polygon", "categories"), found.hulls
+
+
+def monthly_area_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense areas month by month, each ranked by category from its own month's posts."""
+    return monthly_areas(posts(spark, data_dir), *stored_model(spark, data_dir))[0]
+
+
+def area_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each known word of an area's posts speaks for the area's leading category."""
+    geo = geo_posts(spark, data_dir)
+    found = find_areas(geo, spatial.post_points(geo))
+    vectors, weights = stored_model(spark, data_dir)
+    scored = cut_lineage(score_areas(found, vectors, weights))
+    return A.word_evidence(scored, found.labelled, found.texts, vectors, weights)
+
+
+def compare_cluster_settings(spark: SparkSession, data_dir: str,
+                             settings: list[tuple[int, int]] = SETTINGS) -> DataFrame:
+    """What each (eps in micro-degrees, min_points) would find in each place."""
+    return A.compare_settings(cut_lineage(points(spark, data_dir)), settings)
 
 
 # ---- expected-result SQL (DuckDB) --------------------------------------------------------------
@@ -259,3 +332,18 @@ SELECT s.place_id, s.cluster, s.size, s.polygon,
        list({{'category': q.category, 'score': q.score}} ORDER BY q.score DESC, q.category) AS categories
 FROM s JOIN q USING (cluster) GROUP BY s.place_id, s.cluster, s.size, s.polygon
 """
+
+# Words of each valid cluster's posts, weighted by how often they occur and how far they point to its first category.
+AREA_EVIDENCE_SQL = f"""
+WITH s AS ({AREA_AFFINITY_SQL}),
+c AS ({DENSITY_CLUSTERS_SQL}),
+t AS (SELECT id, max(tweet) AS tweet FROM ({POSTS_SQL}) WHERE id IS NOT NULL GROUP BY id),
+w AS (SELECT c.cluster, unnest(list_transform(regexp_extract_all(coalesce(t.tweet, ''), '[\\p{{L}}\\p{{N}}_]+'),
+                                               lambda x: lower(x))) AS word
+      FROM c JOIN t USING (id) WHERE c.cluster IN (SELECT cluster FROM s)),
+n AS (SELECT cluster, word, count(*) AS occurrences FROM w WHERE word IN (SELECT word FROM word_vectors) GROUP BY cluster, word)
+SELECT s.place_id, s.cluster, s.categories[1].category AS category, n.word, n.occurrences,
+       n.occurrences / sum(n.occurrences) OVER (PARTITION BY s.cluster)
+         * list_sum(list_transform(cw.weights, lambda q, i: q * v.vector[i])) AS contribution
+FROM s JOIN n USING (cluster) JOIN word_vectors v USING (word) JOIN category_weights cw ON cw.category = s.categories[1].category
+"""

@@ -16,6 +16,7 @@ from geoaffinity.plans import areas as PA
 from geoaffinity.plans import documents as PD
 from geoaffinity.plans import posts as PP
 from geoaffinity.plans import text as PT
+from geoaffinity.session import cut_lineage
 from geoaffinity.sources import sinks
 
 
@@ -45,23 +46,39 @@ def profile_points_job(spark: SparkSession, data_dir: str, out: str, place_name:
     return curve, density
 
 
-def area_affinity_job(spark: SparkSession, data_dir: str, out: str, place_name: str | None = None,
-                      min_score: float = 0.1, with_corpus: bool = False):
-    """Scored areas as a CSV report (nested scores as JSON text) and one GeoJSON feature per line."""
-    scored, hv = PA.scored_areas(spark, data_dir, place_name)
-    report = scored
+def area_affinity_job(spark: SparkSession, data_dir: str, out: str, filters: dict | None = None,
+                      min_score: float = 0.1, with_corpus: bool = False, eps: int = PA.EPS, min_points: int = PA.MIN_POINTS,
+                      vectors: DataFrame | None = None, weights: DataFrame | None = None):
+    """Scored areas as a CSV report (nested scores as JSON text) and one GeoJSON feature per line.
+
+    ``vectors`` and ``weights`` replace the stored word vectors and category weights.
+    """
+    geo = PA.placed_posts(PP.posts(spark, data_dir), filters)
+    found = PA.find_areas(geo, spatial.post_points(geo), eps, min_points)
+    stored = PA.stored_model(spark, data_dir) if vectors is None or weights is None else (None, None)
+    scored = report = PA.score_areas(found, vectors if vectors is not None else stored[0], weights if weights is not None else stored[1])
     if with_corpus:
-        geo = PA.geo_posts(spark, data_dir, place_name)
-        labelled = spatial.density_clusters(spatial.post_points(geo), PA.EPS, PA.MIN_POINTS)
-        corpus = A.summarize_clusters(labelled, A.post_texts(geo), hv).select("cluster", "corpus")
+        corpus = A.summarize_clusters(found.labelled, found.texts, found.hulls).select("cluster", "corpus")
         report = scored.join(corpus, "cluster", "left")
-    filters = {"place_name": place_name} if place_name else None
     sinks.write_report(report, out + "/report", filters)
-    layer = A.area_features(scored, hv, min_score)
+    layer = A.area_features(scored, found.hulls, min_score)
     sinks.write_lines(layer, "feature", sinks.report_folder(out + "/map", filters))
     return scored, layer
 
 
+def monthly_areas_job(spark: SparkSession, data_dir: str, out: str, filters: dict | None = None, min_score: float = 0.1,
+                      eps: int = PA.EPS, min_points: int = PA.MIN_POINTS) -> DataFrame:
+    """Areas of each month as CSV reports and map features, in one folder for each place and month."""
+    scored, hull = PA.monthly_areas(PP.posts(spark, data_dir), *PA.stored_model(spark, data_dir), filters, eps, min_points)
+    scored = cut_lineage(scored)
+    folders = ["place_id", "year", "month"]
+    scored.withColumn("categories", F.to_json("categories")).repartition(*folders).write.partitionBy(*folders).mode(
+        "overwrite").csv(out + "/report", header=True)
+    layer = A.area_features(scored, hull, min_score).select("cluster", "feature").join(scored.select("cluster", *folders), "cluster")
+    layer.select("feature", *folders).repartition(*folders).write.partitionBy(*folders).mode("overwrite").text(out + "/map")
+    return scored
+
+
 def vocabulary_job(spark: SparkSession, data_dir: str, out: str, vocab_size: int = PT.VOCAB_SIZE) -> DataFrame:
     vocab = PT.vocabulary(spark, data_dir, vocab_size)
     vocab.write.mode("overwrite").parquet(out)

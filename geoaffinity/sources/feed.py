@@ -9,7 +9,7 @@ statistics count them, exactly as a permissive JSON reader would.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,6 +94,12 @@ def parse_lines(feed: DataFrame, line_col: str = "line") -> DataFrame:
     return with_raw.withColumn("raw", F.when(is_post, F.col("_p"))).drop("_p")
 
 
+def read_post_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw post lines (``line``) of all text files under ``path``, in whatever folders, compressed or not."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(path, lineSep="\n")
+    return lines.withColumnRenamed("value", "line")
+
+
 def _joined(arr: Column, field: str, cast: str | None = None) -> Column:
     values = F.transform(arr, lambda e: e[field].cast(cast) if cast else e[field])
     return F.coalesce(F.concat_ws(";", values), F.lit(""))
