@@ -6,8 +6,8 @@ pieces.  If two codes differ in at most r of their bits, some piece differs in
 at most r / pieces bits, so looking up the near values of every piece finds all
 codes within r.  What is found is ranked by the vectors themselves.
 
-Both sides are dealt into blocks of bounded size, and every block of questions
-meets every block of the index.  The radius is learned from exact neighbours of
+Questions are dealt into parts of bounded size and the index into blocks; every
+part meets every block.  The radius is learned from exact neighbours of
 a few vectors among all rows, so it fits the data at any size.
 """
 
@@ -173,42 +173,59 @@ def learn_coder(vectors: DataFrame, k: int = 20, sample: int = 4096, trials: int
     return Coder(mean, rotation, int(apart[int(np.ceil(share * len(apart))) - 1]) if len(apart) else bits)
 
 
-def search(questions: DataFrame, index: DataFrame, coder: Coder, radius: int, k: int, rows: int, asked: int,
-           most: int = 65_536, least: int = 512, spread: int = 64) -> DataFrame:
+def search(questions: DataFrame, index: DataFrame, coder: Coder, radius: int, k: int, asked: int,
+           blocks: int = 64, together: int = 65_536) -> DataFrame:
     """The ``k`` best of all codes within ``radius`` of each question's (``query_id``, ``vec_id``, ``score``).
 
-    Both sides have ``id``, ``vector`` and ``code``.  Blocks hold up to ``most``
-    rows; tables that would give fewer than ``spread`` blocks are dealt finer,
-    down to ``least`` rows.
+    Both sides have ``id``, ``vector`` and ``code``.  The index is dealt into
+    ``blocks``, the questions into parts of about ``together``.  A task keeps
+    the questions of a part and their best rows while a block streams by, so
+    neither its memory nor what it returns grows with the index.
     """
-    def blocks(n: int, parts: int) -> int:
-        return max(-(-n // most), min(parts, -(-n // least)))
-
-    here, there = blocks(rows, spread), blocks(asked, 1)
-    deal = F.explode(F.sequence(F.lit(0), F.lit(there - 1)))
-    left = index.select("*", F.pmod(F.xxhash64("id"), F.lit(here)).cast("int").alias("block"), deal.alias("part"))
-    right = questions.select(F.col("id").alias("query_id"), F.col("vector").alias("query"), F.col("code").alias("query_code"),
-                             F.pmod(F.xxhash64("id"), F.lit(there)).cast("int").alias("part"),
-                             F.explode(F.sequence(F.lit(0), F.lit(here - 1))).alias("block"))
-
-    def codes_of(column: pa.ChunkedArray) -> np.ndarray:
-        return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
-
-    def meet(found: pa.Table, wanted: pa.Table) -> pa.Table:
-        if not found.num_rows or not wanted.num_rows:
-            return pa.table([[], [], []], schema=pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
-        pieces, vectors, ids = PieceIndex(codes_of(found["code"])), _matrix(found["vector"]), found["id"].to_numpy()
-        result: tuple[list, list, list] = ([], [], [])
-        for own, query, code in zip(wanted["query_id"].to_pylist(), _matrix(wanted["query"]), codes_of(wanted["query_code"])):
-            near = pieces.within(code, radius)
-            near = near[ids[near] != own]
-            score = inner_products(vectors[near], query)
-            top = best_rows(score, ids[near], k)
-            for column, values in zip(result, (np.full(len(top), own), ids[near][top], score[top])):
-                column.append(values)
-        return pa.table([np.concatenate(column) for column in result], names=_FOUND.names)
-
-    found = left.groupBy("block", "part").cogroup(right.groupBy("block", "part")).applyInArrow(meet, _FOUND)
+    parts = max(1, -(-asked // together))
+    hashed = F.xxhash64("id")
+    columns = ["id", "vector", "code"]
+    wanted = questions.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.pmod(hashed, F.lit(parts)).cast(
+        "int").alias("part"), F.lit(False).alias("indexed"), *columns)
+    rows = index.select(F.pmod(hashed, F.lit(blocks)).cast("int").alias("block"), F.explode(F.sequence(F.lit(0), F.lit(
+        parts - 1))).alias("part"), F.lit(True).alias("indexed"), *columns)
+
+    def unpack(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        codes = np.frombuffer(b"".join(part.column("code").to_pylist()), np.uint8).reshape(part.num_rows, -1)
+        return part.column("id").to_numpy(), _matrix(part.column("vector")), codes
+
+    def meet(batches):
+        here, open_questions = None, {}
+
+        def result() -> pa.RecordBatch:
+            best = [(np.full(len(ids), own), ids, score) for own, (_, _, ids, score) in open_questions.items()]
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*best)], names=_FOUND.names)
+
+        for batch in batches:
+            key = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("block", "part", "indexed")])
+            opens = np.flatnonzero(np.concatenate([[True], (key[:, 1:] != key[:, :-1]).any(axis=0)]))
+            for at, to in zip(opens.tolist(), [*opens[1:].tolist(), batch.num_rows]):
+                if here != tuple(key[:2, at]):
+                    if open_questions:
+                        yield result()
+                    here, open_questions = tuple(key[:2, at]), {}
+                ids, vectors, codes = unpack(batch.slice(at, to - at))
+                if not key[2, at]:
+                    nothing = np.zeros(0, np.int64), np.zeros(0)
+                    open_questions.update((own, (query, code, *nothing)) for own, query, code in zip(ids.tolist(), vectors, codes))
+                    continue
+                pieces = PieceIndex(codes)
+                for own, (query, code, found, score) in open_questions.items():
+                    near = pieces.within(code, radius)
+                    near = near[ids[near] != own]
+                    if len(near):
+                        found, score = np.append(found, ids[near]), np.append(score, inner_products(vectors[near], query))
+                        top = best_rows(score, found, k)
+                        open_questions[own] = query, code, found[top], score[top]
+        if open_questions:
+            yield result()
+
+    found = wanted.union(rows).repartition("block", "part").sortWithinPartitions("block", "part", "indexed").mapInArrow(meet, _FOUND)
     return top_k_per_group(found, ["query_id"], [F.desc("score"), F.col("vec_id")], k)
 
 
@@ -240,7 +257,7 @@ def nearest_vectors(rows: DataFrame, asked: Column, key: str = "vec_id", vector:
     open_ = cut_lineage(index.join(questions, "id", "left_semi"))
     radius, done = coder.radius, None
     while True:
-        found = cut_lineage(search(open_, index, coder, radius, k, n, open_.count()))
+        found = cut_lineage(search(open_, index, coder, radius, k, open_.count()))
         settled = found.groupBy("query_id").agg(F.count(F.lit(1)).alias("n")).where(
             F.lit(radius >= coder.bits) | (F.col("n") >= min(k, n - 1))).select("query_id")
         now = found.join(settled, "query_id", "left_semi")
