@@ -99,3 +99,14 @@ def test_pipeline_stages_keep_their_promises_and_resume(spark, small_dir, scratc
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, failed) for name, _ in corpus_pipeline.STAGES])
     assert {r.doc_id: r.segmentations for r in corpus_pipeline.run(spark, small_dir, scratch).collect()} == whole
+
+
+def test_url_verdicts_follow_the_longest_rule(spark, small_dir):
+    want = {}
+    for r in read_table(spark, small_dir, "pages", ["page_id", "url"]).collect():
+        parts = re.match(r"(?s).*?://([^/?#]*)([^?#]*)", r.url or "")
+        host, path = (parts[1].translate({c: c + 32 for c in range(65, 91)}), parts[2]) if parts else ("", "")
+        fits = [rule for rule in queries.URL_RULES if ("." + host).endswith("." + rule[0]) and path.startswith(rule[1])]
+        best = max(fits, key=lambda rule: len(rule[0] + rule[1]), default=None)
+        want[r.page_id] = (host, path, best and best[0] + best[1], best[2] if best else "allow")
+    assert by_id(queries.page_url_verdicts(spark, small_dir)) == want
