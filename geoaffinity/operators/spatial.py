@@ -7,8 +7,6 @@ their ``place_id``.
 * ``radius_pairs`` is a grid equi-join: each point's cell of side ``eps`` is
   joined with the 3x3 block of cells around the other side's point, so the
   search never forms a Cartesian product.
-* ``nearest_neighbors`` searches a radius and doubles it only for the points
-  that still have fewer than k candidates.
 * ``density_clusters`` is DBSCAN: coincident points collapse into weighted
   locations, cores are found from the radius join, cores sharing a sub-cell of
   side eps/sqrt(2) are contracted into one graph node, components are found by
@@ -24,10 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoaffinity.functions.geometry import wkt_point_micro
-from geoaffinity.operators.ranking import ordered_positions, top_k_per_group
+from geoaffinity.operators.quadtree import MICRO, degrees, nearest_neighbors
+from geoaffinity.operators.ranking import ordered_positions
 from geoaffinity.session import cut_lineage
 
-MICRO = 1_000_000
 NEIGHBOUR_OFFSETS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
 
@@ -77,64 +75,15 @@ def _grid_join(left: DataFrame, right: DataFrame, radius: int, how_suffix=("_a",
     return joined.where(d2 <= F.lit(int(radius) * int(radius)).cast("long")).withColumn("d2", d2).drop("cx", "cy")
 
 
-def _degrees(d2: Column) -> Column:
-    return F.sqrt(d2.cast("double")) / F.lit(float(MICRO))
-
-
 def radius_pairs(points: DataFrame, eps: int = 4000) -> DataFrame:
     """Ordered pairs of points of one place within ``eps`` micro-degrees, self pairs included."""
     p = points.select("place_id", "id", "xm", "ym")
     pairs = _grid_join(p, p, eps)
     return pairs.select(
-        "place_id", F.col("id_a"), F.col("id_b"), _degrees(F.col("d2")).alias("distance")
+        "place_id", F.col("id_a"), F.col("id_b"), degrees(F.col("d2")).alias("distance")
     )
 
 
-def nearest_neighbors(points: DataFrame, k: int = 5, start_radius: int = 1000, growth: int = 4,
-                      max_rounds: int = 40) -> DataFrame:
-    """Exact k nearest other points per point within its place (ties by neighbour id).
-
-    A point is settled once at least ``min(k, place size - 1)`` others lie within
-    the searched radius: no point outside can beat them.  Unsettled points
-    search again at ``growth`` times the radius; each round costs one
-    checkpointed pass, and settled rows are never searched again.
-    """
-    # Every round joins against all points: materialise them once.
-    p = cut_lineage(points.select("place_id", "id", "xm", "ym"))
-    sizes = p.groupBy("place_id").agg(F.count(F.lit(1)).alias("_n"))
-    todo = cut_lineage(p.join(sizes, "place_id").select(
-        "place_id", "id", "xm", "ym", F.least(F.lit(k), F.col("_n") - 1).alias("need")
-    ).where(F.col("need") > 0))
-    found = []
-    radius = start_radius
-    for _ in range(max_rounds):
-        if todo.isEmpty():
-            break
-        cand = _grid_join(todo, p, radius).where(F.col("id_a") != F.col("id_b"))
-        # Counts combine map-side and the top k is taken in two salted stages, so an
-        # outlier whose radius reaches a hot spot is never ranked by a single task.
-        counts = cand.groupBy("id_a").agg(F.count(F.lit(1)).alias("_c"))
-        top = top_k_per_group(cand.select("place_id", "id_a", "id_b", "d2", "need_a"), ["id_a"],
-                              [F.col("d2").asc(), F.col("id_b").asc()], k, salt=F.xxhash64("id_b"))
-        status = cut_lineage(top.join(counts, "id_a").select(
-            "place_id", F.col("id_a").alias("id"), F.col("rank").cast("int").alias("rank"),
-            F.col("id_b").alias("neighbor_id"), _degrees(F.col("d2")).alias("distance"),
-            (F.col("_c") >= F.col("need_a")).alias("_done")))
-        found.append(status.where("_done").drop("_done"))
-        settled = status.where("_done").select("id").distinct()
-        todo = cut_lineage(todo.join(settled, "id", "left_anti"))
-        radius *= growth
-    else:
-        raise RuntimeError("nearest-neighbour search did not settle every point")
-    if not found:
-        return points.sparkSession.createDataFrame(
-            [], "place_id string, id bigint, rank int, neighbor_id bigint, distance double")
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def nearest_distance_profile(points: DataFrame, rank: int = 1) -> DataFrame:
     """Each point's distance to its ``rank``-th nearest other point, positioned ascending per place."""
     nn = nearest_neighbors(points, k=rank).where(F.col("rank") == rank)

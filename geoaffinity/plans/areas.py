@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoaffinity.operators import areas as A
-from geoaffinity.operators import features, hulls, spatial
+from geoaffinity.operators import features, hulls, quadtree, spatial
 from geoaffinity.plans.posts import POSTS_SQL, posts
 from geoaffinity.session import cut_lineage
 from geoaffinity.sources.tables import read_table
@@ -61,7 +61,7 @@ def radius_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spatial.nearest_neighbors(points(spark, data_dir), NEIGHBOURS)
+    return quadtree.nearest_neighbors(points(spark, data_dir), NEIGHBOURS)
 
 
 def profile_points(spark: SparkSession, data_dir: str, place_name: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from geoaffinity.operators.hulls import cluster_hulls
 from geoaffinity.plans.areas import clusters
 from geoaffinity.plans.posts import POSTS_SQL
 from geoaffinity.session import scratch_path
-from geoaffinity.streaming import activity, current
+from geoaffinity.streaming import activity, current, distances
 from geoaffinity.streaming import feed as S
 
 
@@ -46,6 +46,14 @@ def live_area_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.area_activity(spark, root + "/visits")
 
 
+def approx_distance_quantiles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantiles of the distance to the nearest other post per place, from the feed as a stream: a guide for the clustering radius."""
+    root = scratch_path(spark, "distances")
+    distances.start_distances(spark, data_dir, root + "/table", root + "/checkpoint",
+                              file_glob="post_feed.parquet").awaitTermination()
+    return distances.current_quantiles(spark, root + "/table")
+
+
 # ---- expected-result SQL (DuckDB, session time zone UTC) ---------------------------------
 
 MONTHLY_PLACE_STREAM_SQL = f"""

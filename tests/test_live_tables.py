@@ -10,10 +10,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from geoaffinity.operators.spatial import nearest_distance_profile
+from geoaffinity.plans import areas as area_plans
 from geoaffinity.plans import posts, streams
 from geoaffinity.sources.feed import normalize_posts
 from geoaffinity.sources.tables import read_table
-from geoaffinity.streaming import activity, current
+from geoaffinity.streaming import activity, current, distances
 from geoaffinity.streaming.batches import BatchTable
 from geoaffinity.streaming.feed import FEED_SCHEMA
 from tests.compare import assert_same, duck, spark_rows
@@ -120,3 +122,32 @@ def test_every_area_is_at_least_as_busy_as_its_size(spark, data_root):
     for r in labelled.join(hulls.select("cluster"), "cluster", "left_semi").collect():
         members[r.cluster].add(r.id)
     assert members and all(busy.get(c, 0) >= len(ids - undated) for c, ids in members.items())
+
+
+def test_distances_follow_the_feed_in_any_order(spark, small_dir, scratch):
+    feed, root = scratch + "/feed", scratch + "/table"
+    for parts in ([3], [1, 0], [2]):
+        write_in_parts(spark, small_dir, feed, parts)
+        distances.start_distances(spark, feed, root, scratch + "/c", files_per_batch=1).awaitTermination()
+    want = {r.id: r.distance for r in nearest_distance_profile(area_plans.points(spark, small_dir)).collect()}
+    assert want and {r.id: r.distance for r in distances.current_distances(spark, root).collect()} == want
+    distances.compact_distances(spark, root)
+    assert {r.id: r.distance for r in distances.current_distances(spark, root).collect()} == want
+
+
+def test_new_posts_shorten_stored_distances(spark, scratch):
+    """Made-up posts: the first alone in its place, then a crowd on one spot, one far away and a repeated line."""
+    def batch(number, *posts_at):
+        lines = [json.dumps({"id": i, "place": {"id": "p"}, "coordinates": {"type": "Point", "coordinates": [x / 1e6, y / 1e6]}})
+                 for i, x, y in posts_at]
+        distances.update_distances(spark, scratch, feed_of(spark, *[(number, text) for text in lines]), number)
+
+    seen = {}
+    for number, rows in enumerate([[(1, 0, 0)], [(2, 900, -1200), (3, 9_000_000, 5)], [(1, 0, 0)],
+                                   [(i, -30, 40) for i in range(4, 9)], [(9, 8_999_999, 5), (10, 899, -1200)]]):
+        batch(number, *rows)
+        batch(number, *rows)  # tried again after a stop
+        seen.update({i: (x, y) for i, x, y in rows})
+        want = {i: min((x - a) ** 2 + (y - b) ** 2 for j, (a, b) in seen.items() if j != i) for i, (x, y) in seen.items()} if len(seen) > 1 else {}
+        got = {r.id: round((r.distance * 1e6) ** 2) for r in distances.current_distances(spark, scratch).collect()}
+        assert got == want

@@ -9,7 +9,7 @@ import random
 import numpy as np
 import pytest
 
-from geoaffinity.operators import hulls, spatial
+from geoaffinity.operators import hulls, quadtree, spatial
 from geoaffinity.operators.areas import valid_clusters
 from geoaffinity.operators.ranking import ordered_positions, top_k_per_group
 from pyspark.sql import functions as F
@@ -90,16 +90,33 @@ def test_density_clusters_equal_brute_force(points):
     assert got == want
 
 
-def test_nearest_neighbors_equal_brute_force(points):
+@pytest.mark.parametrize("k, leaf_spots", [(5, 16), (1, 2)])
+def test_nearest_neighbors_equal_brute_force(spark, k, leaf_spots):
+    rng = random.Random(3)
     rows = made_up_points()
+    # a place with one crowded spot, a crowd around it and posts far away
+    rows += [("p5", 1000 + i, 5_000, -7_000) for i in range(60)]
+    rows += [("p5", 1100 + i, 5_000 + rng.randint(0, 3), -7_000 + rng.randint(0, 3)) for i in range(60)]
+    rows += [("p5", 1200 + i, rng.randint(-9_000_000, 9_000_000), rng.randint(-9_000, 9_000_000)) for i in range(40)]
     want = {}
     for a in rows:
         others = sorted(((a[2] - b[2]) ** 2 + (a[3] - b[3]) ** 2, b[1]) for b in rows if b[0] == a[0] and b[1] != a[1])
-        for rank, (d2, b) in enumerate(others[:5], 1):
+        for rank, (d2, b) in enumerate(others[:k], 1):
             want[(a[1], rank)] = (b, round(math.sqrt(d2) / 1e6, 12))
-    got = {(r.id, r.rank): (r.neighbor_id, round(r.distance, 12))
-           for r in spatial.nearest_neighbors(points, 5, start_radius=500).collect()}
-    assert got == want
+    found = quadtree.nearest_neighbors(spark.createDataFrame(rows, SCHEMA), k, leaf_spots).collect()
+    assert len(found) == len(want)
+    assert {(r.id, r.rank): (r.neighbor_id, round(r.distance, 12)) for r in found} == want
+
+
+def test_leaves_hold_few_spots_and_every_post_is_in_one(points):
+    spots = quadtree.spots_of(points, 6)
+    leaves = quadtree.split_cells(spots, 8).where("leaf")
+    assert leaves.agg(F.max("spots")).first()[0] <= 8
+    assert leaves.agg(F.sum("spots")).first()[0] == spots.count()
+
+
+def test_no_points_have_no_neighbours(spark):
+    assert quadtree.nearest_neighbors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
 def brute_hull(pts):
