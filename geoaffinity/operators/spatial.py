@@ -161,6 +161,48 @@ def _sub_cell_side(eps: int) -> int:
     return side
 
 
+def linked_nodes(pairs: DataFrame, spots: DataFrame, eps: int, side: int, listed: int = 1024) -> DataFrame:
+    """The node pairs ``na, nb`` that have two spots within ``eps`` of each other, one in a box of each.
+
+    ``pairs`` holds both boxes as ``a_`` and ``b_`` columns: ``box`` (its smallest
+    spot id), ``spots`` and the bounding box; ``spots`` holds ``box, id, xm, ym``.
+    Boxes wholly within or out of ``eps`` decide a pair at once.  Of the others,
+    those with at most ``listed`` pairs of spots are compared; larger ones are
+    split to half their ``side``, until the closest parts decide.
+    """
+    eps2 = F.lit(int(eps) * int(eps)).cast("long")
+    nodes, linked = ["na", "nb"], None
+    while True:
+        lo, hi = _box_distances(*[F.col("a_" + c) for c in ("x0", "x1", "y0", "y1")],
+                                *[F.col("b_" + c) for c in ("x0", "x1", "y0", "y1")])
+        near = cut_lineage(pairs.where(lo <= eps2).select(
+            *nodes, "a_box", "b_box", (F.col("a_spots") * F.col("b_spots")).alias("work"), (hi <= eps2).alias("certain")))
+        certain = near.where("certain").select(*nodes).distinct()
+        unsure = near.where("not certain").join(certain, nodes, "left_anti")
+        a, b = (spots.select(F.col("box").alias(s + "_box"), F.col("xm").alias(s + "_x"), F.col("ym").alias(s + "_y")) for s in "ab")
+        compared = unsure.where(F.col("work") <= listed).join(a, "a_box").join(b, "b_box").where(
+            _sq(F.col("a_x") - F.col("b_x"), F.col("a_y") - F.col("b_y")) <= eps2).select(*nodes)
+        found = cut_lineage(certain.unionByName(compared).distinct())
+        linked = found if linked is None else linked.unionByName(found)
+        large = cut_lineage(unsure.where(F.col("work") > listed).join(found, nodes, "left_anti").select(*nodes, "a_box", "b_box"))
+        if large.isEmpty():
+            return linked.distinct()
+        side = max(1, side // 2)
+        waiting = large.select(F.col("a_box").alias("box")).unionByName(large.select(F.col("b_box").alias("box"))).distinct()
+        cut = ["whole", "cx", "cy"]
+        spots = spots.join(waiting, "box", "left_semi").withColumnRenamed("box", "whole").withColumn(
+            "cx", _cell(F.col("xm"), side)).withColumn("cy", _cell(F.col("ym"), side))
+        parts = cut_lineage(spots.groupBy(*cut).agg(
+            F.min("id").alias("box"), F.count(F.lit(1)).alias("spots"), F.min("xm").alias("x0"), F.max("xm").alias("x1"),
+            F.min("ym").alias("y0"), F.max("ym").alias("y1")))
+        spots = cut_lineage(spots.join(parts.select(*cut, "box"), cut).select("box", "id", "xm", "ym"))
+        boxes = parts.drop("cx", "cy")
+        a, b = (boxes.select(F.col("whole").alias(s + "_box"), *[F.col(c).alias(f"{s}_part_{c}" if c == "box" else f"{s}_{c}")
+                                                                for c in boxes.columns if c != "whole"]) for s in "ab")
+        pairs = large.join(a, "a_box").join(b, "b_box").drop("a_box", "b_box").withColumnsRenamed(
+            {"a_part_box": "a_box", "b_part_box": "b_box"})
+
+
 def density_clusters(points: DataFrame, eps: int = 4000, min_points: int = 10, group_split: int = 4) -> DataFrame:
     """DBSCAN per place: ``is_core`` and ``cluster`` (smallest core id; -1 for noise) per point.
 
@@ -170,8 +212,8 @@ def density_clusters(points: DataFrame, eps: int = 4000, min_points: int = 10, g
     Dense sub-cells are summarised by micro-groups (a ``group_split`` x
     ``group_split`` split of the cell) with exact bounding boxes; a box wholly
     within eps of a point or of another box counts or links wholesale, a box
-    wholly out of range is skipped, and only boxes straddling eps fall back to
-    point pairs.  Points of sparse sub-cells (fewer than ``min_points`` posts)
+    wholly out of range is skipped, and boxes straddling eps are split until
+    their closest parts decide (``linked_nodes``).  Points of sparse sub-cells (fewer than ``min_points`` posts)
     are compared point by point.
     """
     pts = cut_lineage(points.select("place_id", "id", "xm", "ym"))
@@ -191,7 +233,7 @@ def density_clusters(points: DataFrame, eps: int = 4000, min_points: int = 10, g
         _cell(F.col("xm"), micro).alias("gx"), _cell(F.col("ym"), micro).alias("gy"))
     groups = cut_lineage(dense.groupBy("place_id", "sx", "sy", "cell_node", "gx", "gy").agg(
         F.min("xm").alias("x0"), F.max("xm").alias("x1"), F.min("ym").alias("y0"), F.max("ym").alias("y1"),
-        F.sum("w").alias("gw")))
+        F.sum("w").alias("gw"), F.min("id").alias("box"), F.count(F.lit(1)).alias("spots")))
 
     def around(df: DataFrame) -> DataFrame:
         """Replicate rows to the sub-cells within reach, keyed as ``sx``, ``sy``."""
@@ -233,26 +275,12 @@ def density_clusters(points: DataFrame, eps: int = 4000, min_points: int = 10, g
         F.col("node").alias("src"), F.col("node_b").alias("dst"))
     e_sd = near_dense.join(core_node.withColumnRenamed("id", "pid"), "pid").select(
         F.col("node").alias("src"), F.col("cell_node").alias("dst"))
-    gg = groups.select("place_id", "sx", "sy", F.col("cell_node").alias("na"), F.col("gx").alias("ax"),
-                       F.col("gy").alias("ay"), F.col("x0").alias("ax0"), F.col("x1").alias("ax1"),
-                       F.col("y0").alias("ay0"), F.col("y1").alias("ay1")).join(
-        around(groups).select("place_id", "sx", "sy", F.col("cell_node").alias("nb"), F.col("gx").alias("bx"),
-                              F.col("gy").alias("by"), F.col("x0").alias("bx0"), F.col("x1").alias("bx1"),
-                              F.col("y0").alias("by0"), F.col("y1").alias("by1")),
+    box = ["box", "spots", "x0", "x1", "y0", "y1"]
+    gg = groups.select("place_id", "sx", "sy", F.col("cell_node").alias("na"), *[F.col(c).alias("a_" + c) for c in box]).join(
+        around(groups).select("place_id", "sx", "sy", F.col("cell_node").alias("nb"), *[F.col(c).alias("b_" + c) for c in box]),
         ["place_id", "sx", "sy"]).where(F.col("na") < F.col("nb"))
-    glo, ghi = _box_distances(F.col("ax0"), F.col("ax1"), F.col("ay0"), F.col("ay1"),
-                              F.col("bx0"), F.col("bx1"), F.col("by0"), F.col("by1"))
-    gg = gg.where(glo <= eps2).withColumn("certain", ghi <= eps2).select(
-        "place_id", "na", "ax", "ay", "nb", "bx", "by", "certain")
-    linked = gg.where("certain").select("na", "nb").distinct()
-    todo = gg.where(~F.col("certain")).join(linked, ["na", "nb"], "left_anti")
-    pa = dense.select("place_id", F.col("cell_node").alias("na"), F.col("gx").alias("ax"), F.col("gy").alias("ay"),
-                      F.col("xm").alias("x_a"), F.col("ym").alias("y_a"))
-    pb = dense.select("place_id", F.col("cell_node").alias("nb"), F.col("gx").alias("bx"), F.col("gy").alias("by"),
-                      F.col("xm").alias("x_b"), F.col("ym").alias("y_b"))
-    exact = todo.join(pa, ["place_id", "na", "ax", "ay"]).join(pb, ["place_id", "nb", "bx", "by"]).where(
-        _sq(F.col("x_a") - F.col("x_b"), F.col("y_a") - F.col("y_b")) <= eps2).select("na", "nb").distinct()
-    e_dd = linked.unionByName(exact).select(F.col("na").alias("src"), F.col("nb").alias("dst"))
+    held = dense.join(groups.select("place_id", "cell_node", "gx", "gy", "box"), ["place_id", "cell_node", "gx", "gy"])
+    e_dd = linked_nodes(gg, held.select("box", "id", "xm", "ym"), eps, micro).select(F.col("na").alias("src"), F.col("nb").alias("dst"))
     edges = e_ss.unionByName(e_sd).unionByName(e_dd).where(F.col("src") != F.col("dst")).distinct()
     comp = connected_components(edges, core_node.select("node").distinct())
     core_cluster = core_node.join(comp, "node").select("id", F.col("label").alias("cluster"))

@@ -205,3 +205,25 @@ def test_density_clusters_dense_areas_equal_brute_force(spark, min_points):
     want = brute_dbscan(rows, 4000, min_points)
     got = {r.id: (r.is_core, r.cluster) for r in spatial.density_clusters(df, 4000, min_points).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("gap, linked", [(4000, True), (4001, False)])
+def test_two_crowds_link_only_if_their_closest_posts_do(spark, gap, linked):
+    """Made-up crowds on either side of a gap; one pair of posts decides."""
+    rng = random.Random(gap)
+    left = {(0, 500)} | {(-rng.randint(1, 900), rng.randint(0, 900)) for _ in range(400)}
+    right = {(gap, 500)} | {(gap + rng.randint(1, 900), rng.randint(0, 900)) for _ in range(400)}
+    rows = [("p", i, x, y) for i, (x, y) in enumerate(sorted(left) + sorted(right), 1)]
+    close = any((a - c) ** 2 + (b - d) ** 2 <= 4000 ** 2 for a, b in left for c, d in right)
+    assert close == linked
+    got = {r.id: (r.is_core, r.cluster) for r in spatial.density_clusters(spark.createDataFrame(rows, SCHEMA), 4000, 10).collect()}
+    assert got == brute_dbscan(rows, 4000, 10)
+    assert len({cluster for _, cluster in got.values()}) == (1 if linked else 2)
+    # the same from one box around each crowd, which has to be split down to single posts
+    spots = spark.createDataFrame([(1 if x <= 0 else len(left) + 1, i, x, y) for _, i, x, y in rows], "box long, id long, xm long, ym long")
+    box = spots.groupBy("box").agg(F.count("id").alias("spots"), F.min("xm").alias("x0"), F.max("xm").alias("x1"),
+                                   F.min("ym").alias("y0"), F.max("ym").alias("y1"))
+    sides = [box.where(F.col("box") == b).select(F.lit(1).alias("one"), F.lit(n).alias("n" + s), *[F.col(c).alias(f"{s}_{c}") for c in box.columns])
+             for s, n, b in (("a", 7, 1), ("b", 8, len(left) + 1))]
+    decided = spatial.linked_nodes(sides[0].join(sides[1], "one").drop("one"), spots, 4000, 1024, listed=1).collect()
+    assert [tuple(r) for r in decided] == ([(7, 8)] if linked else [])
