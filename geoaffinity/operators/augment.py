@@ -8,13 +8,11 @@ only when its size is checked), then words are re-assembled in order.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import BucketedRandomProjectionLSH
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoaffinity.functions.draws import uniform_draw
-from geoaffinity.operators.ranking import top_k_per_group
+from geoaffinity.operators.vectors import most_similar
 
 # Letter rows of a QWERTY keyboard; neighbours are the keys left and right in the row
 # and the keys diagonally above and below.
@@ -89,24 +87,14 @@ def augment_typos(posts: DataFrame, n: int = 3, seed: int = 42, rate: float = 0.
                          F.array_join(F.transform(words, typo), " ").alias("tweet"), "category", "other")
 
 
-def vector_neighbours(vectors: DataFrame, k: int = 5, threshold: float = 0.8, seed: int = 42) -> DataFrame:
-    """word -> its ``k`` nearest words by cosine among LSH candidates (unit-vector distance <= threshold).
-
-    Random-projection LSH joins only words that share a hash bucket, so the
-    lexicon is built without comparing every pair of words.
-    """
-    unit = vectors.select("word", F.col("vector").cast("array<double>").alias("v")).select(
-        "word", F.transform("v", lambda x: x / F.sqrt(F.aggregate(
-            F.transform("v", lambda y: y * y), F.lit(0.0), lambda a, b: a + b))).alias("u"))
-    unit = unit.where(~F.exists("u", lambda x: F.isnan(x))).select("word", array_to_vector("u").alias("f"))
-    lsh = BucketedRandomProjectionLSH(inputCol="f", outputCol="h", bucketLength=1.0, numHashTables=4, seed=seed)
-    model = lsh.fit(unit)
-    pairs = model.approxSimilarityJoin(unit, unit, threshold, distCol="d").select(
-        F.col("datasetA.word").alias("word"), F.col("datasetB.word").alias("synonym"), "d").where(
-        F.col("word") != F.col("synonym"))
-    top = top_k_per_group(pairs, ["word"], [F.col("d").asc(), F.col("synonym").asc()], k,
-                          salt=F.xxhash64("synonym"))
-    return top.select("word", "synonym")
+def vector_neighbours(posts: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
+    """word -> its ``k`` nearest other words by cosine, for each word of the ``tweet`` texts that has a vector."""
+    used = posts.select(F.explode(F.split(F.col("tweet"), " ")).alias("word")).distinct()
+    # entries that could not stand for one word are no neighbours
+    single = vectors.where((F.col("word") != "") & ~F.col("word").contains(" "))
+    near = most_similar(vectors.join(used, "word", "left_semi").withColumnRenamed("word", "asked"),
+                        single, k, "asked", but_itself=True)
+    return near.select(F.col("asked").alias("word"), F.col("word").alias("synonym"))
 
 
 def with_label(df: DataFrame, wanted: str, column: str = "category", sep: str = ",") -> DataFrame:

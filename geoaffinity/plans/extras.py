@@ -44,8 +44,9 @@ def augment_typos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def augment_neighbors(spark: SparkSession, data_dir: str, action: str = "substitute") -> DataFrame:
-    neighbours = AU.vector_neighbours(read_table(spark, data_dir, "word_vectors", ["word", "vector"]))
-    return AU.substitute_words(labelled_posts(spark, data_dir), AU.lexicon(neighbours), COPIES, SEED,
+    posts = labelled_posts(spark, data_dir)
+    neighbours = AU.vector_neighbours(posts, read_table(spark, data_dir, "word_vectors", ["word", "vector"]))
+    return AU.substitute_words(posts, AU.lexicon(neighbours), COPIES, SEED,
                                insert=(action == "insert"))
 
 

@@ -9,11 +9,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 
 from geoaffinity.functions import text as T
-from geoaffinity.operators import features, metrics
+from geoaffinity.operators import features, metrics, vectors
 from geoaffinity.operators import textprep as TP
-from geoaffinity.operators.ranking import top_k_per_group
 from geoaffinity.plans.documents import BUILD_DOCUMENTS_SQL, documents, reviews_table
-from geoaffinity.session import small_table_rows
 from geoaffinity.sources.tables import read_table
 
 VOCAB_SIZE = 20000
@@ -171,28 +169,8 @@ def rank_categories(spark: SparkSession, data_dir: str, min_score: float = 0.1)
         F.filter("_r", lambda p: p["score"] >= min_score).alias("ranked"))
 
 
-def most_similar(queries: list[tuple[str, list[float]]], vectors: DataFrame, k: int = 10) -> DataFrame:
-    """For each query vector, the ``k`` stored words of highest cosine (ties by word)."""
-    v = F.col("vector").cast("array<double>")
-    norm = F.sqrt(F.aggregate(F.transform(v, lambda x: x * x), F.lit(0.0), lambda a, b: a + b))
-    sims = []
-    for label, q in queries:
-        qn = sum(x * x for x in q) ** 0.5
-        dot = F.aggregate(F.zip_with(F.array(*[F.lit(float(x)) for x in q]), v, lambda a, b: a * b),
-                          F.lit(0.0), lambda a, b: a + b)
-        sims.append(F.struct(F.lit(label).alias("label"), (dot / (norm * F.lit(qn))).alias("similarity")))
-    words = vectors.where(norm > 0).select("word", F.explode(F.array(*sims)).alias("s"))
-    words = words.select(F.col("s.label").alias("label"), "word", F.col("s.similarity").alias("similarity"))
-    top = top_k_per_group(words, ["label"], [F.col("similarity").desc(), F.col("word").asc()], k,
-                          salt=F.xxhash64("word"))
-    return top.select("label", F.col("rank").cast("int"), "word", "similarity")
-
-
 def most_similar_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    labels = small_table_rows(label_vectors(spark, data_dir), 100_000, "label vectors")
-    queries = [(r["label"], [float(x) for x in r["vector"]]) for r in labels
-               if sum(float(x) ** 2 for x in r["vector"]) > 0]
-    return most_similar(queries, word_vectors(spark, data_dir), k)
+    return vectors.most_similar(label_vectors(spark, data_dir), word_vectors(spark, data_dir), k)
 
 
 def subset_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
