@@ -1,9 +1,8 @@
 """Category-labelled documents from a product catalog and its reviews.
 
-The taxonomy (raw catalog category name -> canonical category) is a small,
-size-checked table turned into literal lookup expressions, the way a model's
-parameters are; the catalog and reviews stay distributed and are joined on
-``asin`` with adaptive skew handling for the few hot products.
+The taxonomy (raw catalog category name -> canonical category) is a table of any
+size, joined with the distinct category paths of the catalog.  Catalog and
+reviews are joined on ``asin`` with adaptive skew handling for the few hot products.
 """
 
 from __future__ import annotations
@@ -13,9 +12,7 @@ from pyspark.sql import functions as F
 
 from geoaffinity.functions.draws import uniform_draw
 from geoaffinity.functions.text import clean_review, split_labels
-from geoaffinity.session import small_table_rows
 
-MAX_TAXONOMY_ENTRIES = 1_000_000
 DOCUMENT_COLUMNS = ["categories", "document"]
 
 
@@ -26,19 +23,15 @@ def ambiguous_names(taxonomy: DataFrame) -> DataFrame:
         "taxonomy", "raw_name", F.array_join("cats", ";").alias("categories"))
 
 
-def load_taxonomy(category_map: DataFrame, name: str = "main") -> dict[str, str]:
-    """raw name -> category for one taxonomy; rejects a raw name mapped to two categories."""
-    rows = small_table_rows(
-        category_map.where(F.col("taxonomy") == name).select("raw_name", "category").distinct(),
-        MAX_TAXONOMY_ENTRIES, "taxonomy")
-    mapping: dict[str, str] = {}
-    for r in rows:
-        if r["raw_name"] in mapping and mapping[r["raw_name"]] != r["category"]:
-            raise ValueError(f"taxonomy {name!r} maps {r['raw_name']!r} to more than one category")
-        mapping[r["raw_name"]] = r["category"]
-    if not mapping:
+def load_taxonomy(category_map: DataFrame, name: str = "main") -> DataFrame:
+    """One taxonomy as distinct ``raw_name, category``; raises if it is empty or maps a name to two categories."""
+    chosen = category_map.where(F.col("taxonomy") == name)
+    twice = ambiguous_names(chosen).first()
+    if twice is not None:
+        raise ValueError(f"taxonomy {name!r} maps {twice.raw_name!r} to more than one category")
+    if chosen.isEmpty():
         raise ValueError(f"taxonomy {name!r} is empty")
-    return mapping
+    return chosen.select("raw_name", "category").distinct()
 
 
 def _names(categories: Column) -> Column:
@@ -46,11 +39,20 @@ def _names(categories: Column) -> Column:
     return F.flatten(F.filter(categories, lambda p: p.isNotNull()))
 
 
-def filter_catalog(catalog: DataFrame, taxonomy: dict[str, str]) -> DataFrame:
+def map_categories(catalog: DataFrame, taxonomy: DataFrame, sep: str = ";") -> DataFrame:
+    """Each distinct value of ``categories`` with a known name, and its sorted ``canonical`` names joined by ``sep``.
+
+    Many items share their paths, so these are mapped once and joined back.
+    """
+    names = catalog.select("categories").distinct().select("categories", F.explode(F.array_distinct(_names(F.col("categories")))).alias("raw_name"))
+    return names.join(taxonomy, "raw_name").groupBy("categories").agg(
+        F.array_join(F.array_sort(F.collect_set("category")), sep).alias("canonical"))
+
+
+def filter_catalog(catalog: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Catalog rows with some path element equal to a raw taxonomy name (exact, case-sensitive)."""
-    raw = F.array(*[F.lit(n) for n in sorted(taxonomy)])
-    return catalog.where(F.coalesce(F.exists(_names(F.col("categories")), lambda e: F.array_contains(raw, e)),
-                                    F.lit(False)))
+    known = map_categories(catalog, taxonomy).select("categories")
+    return catalog.join(known, "categories", "left_semi").select(*catalog.columns)
 
 
 def reviews_of(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -58,21 +60,11 @@ def reviews_of(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
     return reviews.join(catalog.select("asin"), "asin", "left_semi")
 
 
-def map_categories(categories: Column, taxonomy: dict[str, str], sep: str = ";") -> Column:
-    """Raw category paths -> sorted, de-duplicated canonical names joined by ``sep``; '' when none."""
-    lookup = F.create_map(*[x for k in sorted(taxonomy) for x in (F.lit(k), F.lit(taxonomy[k]))])
-    mapped = F.transform(_names(categories), lambda e: F.try_element_at(lookup, e))
-    names = F.array_sort(F.array_distinct(F.filter(mapped, lambda e: e.isNotNull())))
-    return F.coalesce(F.array_join(names, sep), F.lit(""))
-
-
-def categorize_catalog(catalog: DataFrame, taxonomy: dict[str, str]) -> DataFrame:
+def categorize_catalog(catalog: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """(asin, title, trimmed description, categories) for items with at least one mapped category."""
-    out = catalog.select(
-        "asin", "title", F.trim(F.col("description")).alias("description"),
-        map_categories(F.col("categories"), taxonomy).alias("categories"),
-    )
-    return out.where(F.col("categories") != "").distinct()
+    return catalog.join(map_categories(catalog, taxonomy), "categories").select(
+        "asin", "title", F.trim(F.col("description")).alias("description"), F.col("canonical").alias("categories")).where(
+        F.col("categories") != "").distinct()
 
 
 def catalog_documents(items: DataFrame, min_title: int = 3, min_body: int = 100) -> DataFrame:

@@ -109,7 +109,7 @@ def distance_quantiles(profile: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 # ---- DBSCAN ------------------------------------------------------------------------------
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 60) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Smallest node id of each node's component.
 
     ``edges`` has long columns ``src, dst``; ``nodes`` has a long column ``node``.
@@ -117,12 +117,12 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 6
     nodes sharing a label to the smallest label any of them reached (hooking),
     then jumps to the label's own label (pointer jumping); the round's labels are
     checkpointed together with a changed flag, so the convergence test is a
-    scan of that small table.  Raises if labels do not settle in ``max_rounds``.
+    scan of that small table.  Labels only ever fall, so they settle.
     """
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     e = cut_lineage(e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
     labels = cut_lineage(nodes.select(F.col("node"), F.col("node").alias("label")).distinct())
-    for _ in range(max_rounds):
+    while True:
         via = e.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(
             F.min("label").alias("nl"))
         step = labels.join(via.withColumnRenamed("src", "node"), "node", "left").select(
@@ -140,7 +140,6 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 6
         labels = jump.select("node", "label")
         if jump.where(F.col("label") != F.col("old")).isEmpty():
             return labels
-    raise RuntimeError("connected components did not converge")
 
 
 def _box_distances(px_lo, px_hi, py_lo, py_hi, qx_lo, qx_hi, qy_lo, qy_hi):

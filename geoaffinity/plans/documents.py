@@ -42,7 +42,7 @@ def build_documents_job(catalog: DataFrame, reviews: DataFrame, category_map: Da
     if not outputs and not documents_path:
         raise ValueError("at least one output must be requested")
     mapping = C.load_taxonomy(category_map, taxonomy)
-    n_files = max(1, len(set(mapping.values())))
+    n_files = max(1, mapping.select("category").distinct().count())
     result = None
     items = None
     review_docs = None
@@ -84,7 +84,7 @@ def reviews_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "product_reviews")
 
 
-def taxonomy(spark: SparkSession, data_dir: str, name: str = "main") -> dict[str, str]:
+def taxonomy(spark: SparkSession, data_dir: str, name: str = "main") -> DataFrame:
     return C.load_taxonomy(read_table(spark, data_dir, "category_map"), name)
 
 

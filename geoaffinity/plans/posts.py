@@ -10,8 +10,10 @@ makes a rerun after a stop add no line twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geoaffinity.operators import profile
+from geoaffinity.session import cut_lineage
 from geoaffinity.sources import feed as feedsrc
 from geoaffinity.sources.tables import read_table
 
@@ -48,16 +50,12 @@ def ingest_posts_job(spark: SparkSession, feed_dir: str, posts_out: str, stats_o
 
     model = PipelineModel.load(spam_model_path) if spam_model_path else None
 
-    def shape(feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-        wide = feedsrc.normalize_posts(feed, keep_raw=True)
-        full = wide.select(*feedsrc.POST_COLUMNS)
-        cond = feedsrc.select_where(wide, predicate)
-        final = filter_spam_posts(cond, model).select(*feedsrc.POST_COLUMNS, "is_spam") if model else cond
-        return full, cond, final
+    def without_spam(kept: DataFrame) -> DataFrame:
+        return filter_spam_posts(kept, model).select(*feedsrc.POST_COLUMNS, "is_spam") if model else kept
 
     stream_feed = read_feed_stream(spark, feed_dir, file_glob=file_glob)
-    _, _, stream_final = shape(stream_feed)
-    query = (stream_final.repartition(*PARTITIONS).writeStream.format("parquet").option("path", posts_out)
+    stream_final = without_spam(feedsrc.select_where(feedsrc.normalize_posts(stream_feed, keep_raw=True), predicate))
+    query = (S.by_hour(stream_final).writeStream.format("parquet").option("path", posts_out)
              .option("checkpointLocation", checkpoint).partitionBy(*PARTITIONS).outputMode("append")
              .trigger(availableNow=True).start())
     bad = S.start_quarantine(spark, feed_dir, stats_out.rstrip("/") + "/quarantine", checkpoint + "-quarantine",
@@ -69,8 +67,12 @@ def ingest_posts_job(spark: SparkSession, feed_dir: str, posts_out: str, stats_o
 
     reader = spark.read.schema("captured_at timestamp, line string")
     batch_feed = (reader.option("pathGlobFilter", file_glob) if file_glob else reader).parquet(feed_dir)
-    full, cond, final = shape(batch_feed)
-    stats = {"final_stats": profile.post_statistics(final)}
+    met = F.coalesce(F.expr(predicate), F.lit(False)) if predicate else F.lit(True)
+    marked = feedsrc.normalize_posts(batch_feed, keep_raw=True).select(*feedsrc.POST_COLUMNS, met.alias("_met"))
+    if predicate or model:
+        marked = cut_lineage(marked)  # parsed once for all statistics
+    full, cond = marked.drop("_met"), marked.where("_met").drop("_met")
+    stats = {"final_stats": profile.post_statistics(without_spam(cond))}
     if predicate or model:
         stats["full_stats"] = profile.post_statistics(full)
     if predicate and model:

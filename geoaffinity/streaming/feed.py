@@ -42,12 +42,16 @@ def read_feed_stream(spark: SparkSession, feed_dir: str, files_per_batch: int |
     return reader.parquet(feed_dir)
 
 
+def by_hour(posts: DataFrame) -> DataFrame:
+    """Posts of an hour meet in one writer task, unless their size asks for several (a busy hour, lines without a time)."""
+    return posts.hint("rebalance", *PARTITIONS)
+
+
 def start_ingest(spark: SparkSession, feed_dir: str, output: str, checkpoint: str,
                  available_now: bool = True, files_per_batch: int | None = None,
                  file_glob: str | None = None) -> StreamingQuery:
     posts = normalize_posts(read_feed_stream(spark, feed_dir, files_per_batch, file_glob))
-    # One writer task per hour partition and batch, so each batch adds one file per partition.
-    posts = posts.repartition(*PARTITIONS)
+    posts = by_hour(posts)
     writer = (posts.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
               .partitionBy(*PARTITIONS).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -159,3 +159,23 @@ def test_ingest_job_with_saved_spam_model(spark, data_root, scratch):
 def test_streamed_monthly_counts_give_the_batch_place_trends(spark, small_dir):
     streamed = profile.month_over_month(SP.monthly_place_stream(spark, small_dir))
     assert spark_rows(streamed) == spark_rows(PP.place_month_trends(spark, small_dir))
+
+
+def test_many_lines_without_a_time_are_written_by_several_tasks(spark, scratch):
+    """Made-up lines: most are no posts, so they share one partition of the table."""
+    lines = spark.range(0, 60_000, 1, 4).select(
+        F.timestamp_seconds(F.lit(0)).alias("captured_at"),
+        F.when(F.col("id") % 10 > 0, F.format_string('{"id": %d, "text": "%s"}', "id", F.sha2(F.col("id").cast("string"), 512))).otherwise(
+            F.format_string('{"id": %d, "created_at": "Mon Mar 04 10:00:00 +0000 2019"}', "id")).alias("line"))
+    lines.write.parquet(scratch + "/feed")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1m")
+    try:
+        S.start_ingest(spark, scratch + "/feed", scratch + "/posts", scratch + "/c").awaitTermination()
+    finally:
+        spark.conf.set(size, before)
+    files = spark.read.parquet(scratch + "/posts").select("year", "id", F.input_file_name().alias("file")).groupBy("year").agg(
+        F.count_distinct("file").alias("files"), F.count("id").alias("posts")).collect()
+    assert {r.year is None: r.posts for r in files} == {True: 54_000, False: 6_000}
+    assert max(r.files for r in files if r.year is None) > 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from geoaffinity.functions.text import punct_tokens, word_tokens
@@ -45,3 +46,19 @@ def test_empty_answers_have_no_tokens(spark):
 def test_one_slot_for_each_value(spark):
     rows = spark.createDataFrame([("fr",), ("de",)], "c string")
     assert {r.c: r.c_vec.toArray().tolist() for r in index_values(rows, "c", one_hot=True).collect()} == {"de": [1, 0], "fr": [0, 1]}
+
+
+def test_taxonomies_must_be_clear_and_filled(spark):
+    from geoaffinity.operators import catalog
+
+    names = spark.createDataFrame([("main", "TVs", "Video"), ("main", "TVs", "Video"), ("main", "Mugs", "Home"), ("other", "TVs", "Home"),
+                                   ("torn", "TVs", "Home"), ("torn", "TVs", "Video")], "taxonomy string, raw_name string, category string")
+    assert sorted(tuple(r) for r in catalog.load_taxonomy(names).collect()) == [("Mugs", "Home"), ("TVs", "Video")]
+    for name in ("torn", "missing"):
+        with pytest.raises(ValueError):
+            catalog.load_taxonomy(names, name)
+    items = spark.createDataFrame([("a", [["x", "TVs"], None, ["Mugs", None]]), ("a", [["x", "TVs"], None, ["Mugs", None]]), ("b", [["tvs"]]),
+                                   ("c", None), ("d", [])], "asin string, categories array<array<string>>")
+    kept = catalog.filter_catalog(items, catalog.load_taxonomy(names))
+    assert kept.columns == items.columns and [r.asin for r in kept.collect()] == ["a", "a"]
+    assert [r.canonical for r in catalog.map_categories(items, catalog.load_taxonomy(names)).collect()] == ["Home;Video"]
