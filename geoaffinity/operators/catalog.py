@@ -34,7 +34,7 @@ def load_taxonomy(category_map: DataFrame, name: str = "main") -> DataFrame:
     return chosen.select("raw_name", "category").distinct()
 
 
-def _names(categories: Column) -> Column:
+def category_names(categories: Column) -> Column:
     """All elements of all category paths (null paths skipped)."""
     return F.flatten(F.filter(categories, lambda p: p.isNotNull()))
 
@@ -44,7 +44,7 @@ def map_categories(catalog: DataFrame, taxonomy: DataFrame, sep: str = ";") -> D
 
     Many items share their paths, so these are mapped once and joined back.
     """
-    names = catalog.select("categories").distinct().select("categories", F.explode(F.array_distinct(_names(F.col("categories")))).alias("raw_name"))
+    names = catalog.select("categories").distinct().select("categories", F.explode(F.array_distinct(category_names(F.col("categories")))).alias("raw_name"))
     return names.join(taxonomy, "raw_name").groupBy("categories").agg(
         F.array_join(F.array_sort(F.collect_set("category")), sep).alias("canonical"))
 
@@ -105,7 +105,7 @@ def sample_about(df: DataFrame, n: int, seed: int) -> DataFrame:
 def category_titles(catalog: DataFrame) -> DataFrame:
     """Each raw category name with the asin and title of each (distinct) catalog row carrying it."""
     rows = catalog.select("asin", "title", "description", "categories", "price").distinct()
-    return rows.select(F.explode(F.array_distinct(_names(F.col("categories")))).alias("raw_name"), "asin", "title")
+    return rows.select(F.explode(F.array_distinct(category_names(F.col("categories")))).alias("raw_name"), "asin", "title")
 
 
 def document_labels(docs: DataFrame, sep: str = ";") -> DataFrame:

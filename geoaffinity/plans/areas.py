@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoaffinity.operators import areas as A
-from geoaffinity.operators import features, hulls, quadtree, spatial
+from geoaffinity.operators import features, hulls, quadtree, shifts, spatial
 from geoaffinity.plans.posts import POSTS_SQL, posts
 from geoaffinity.session import cut_lineage
 from geoaffinity.sources.tables import read_table
@@ -161,6 +161,12 @@ def monthly_area_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_areas(posts(spark, data_dir), *stored_model(spark, data_dir))[0]
 
 
+def area_shifts(spark: SparkSession, data_dir: str, eps: int = EPS, min_points: int = MIN_POINTS) -> DataFrame:
+    """Which areas last, split, merge, appear or vanish from month to month, and how their categories change."""
+    scored, found = monthly_areas(posts(spark, data_dir), *stored_model(spark, data_dir), eps=eps, min_points=min_points)
+    return shifts.area_shifts(scored, found)
+
+
 def area_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each known word of an area's posts speaks for the area's leading category."""
     geo = geo_posts(spark, data_dir)
