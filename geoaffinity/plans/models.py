@@ -93,10 +93,10 @@ def spam_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
         out, "num_features int, reg_param double, max_iter int, mean_auc double, best boolean")
 
 
-def filter_spam_posts(posts_df: DataFrame, model: PipelineModel) -> DataFrame:
-    """Posts (non-null id) whose spam probability is at most 0.5, with ``is_spam`` 0.0."""
+def mark_spam(posts_df: DataFrame, model: PipelineModel) -> DataFrame:
+    """All posts with ``is_spam``: 1.0 if their spam probability is above 0.5, else 0.0."""
     z = lambda c: F.coalesce(F.col(c), F.lit(0.0))
-    with_inputs = posts_df.where(F.col("id").isNotNull()).withColumns({
+    with_inputs = posts_df.withColumns({
         "_tweet_in": F.coalesce(F.col("tweet"), F.lit("")),
         "following": z("user_following_count"), "followers": z("user_followers_count"),
         "actions": z("retweet_count") + z("favorite_count"), "_is_rt": z("is_retweet"),
@@ -106,9 +106,13 @@ def filter_spam_posts(posts_df: DataFrame, model: PipelineModel) -> DataFrame:
     renamed = with_inputs.withColumnRenamed("tweet", "_tweet_orig").withColumnRenamed("is_retweet", "_is_rt_orig") \
         .withColumnRenamed("_tweet_in", "tweet").withColumnRenamed("_is_rt", "is_retweet")
     scored = M.score_spam(model, renamed)
-    kept = scored.where(F.col("spam_probability") <= 0.5)
-    return kept.drop("tweet", "is_retweet").withColumnRenamed("_tweet_orig", "tweet") \
-        .withColumnRenamed("_is_rt_orig", "is_retweet").withColumn("is_spam", F.lit(0.0))
+    return scored.drop("tweet", "is_retweet").withColumnRenamed("_tweet_orig", "tweet").withColumnRenamed(
+        "_is_rt_orig", "is_retweet").withColumn("is_spam", F.when(F.col("spam_probability") <= 0.5, 0.0).otherwise(1.0))
+
+
+def filter_spam_posts(posts_df: DataFrame, model: PipelineModel) -> DataFrame:
+    """Posts (non-null id) whose spam probability is at most 0.5, with ``is_spam`` 0.0."""
+    return mark_spam(posts_df.where(F.col("id").isNotNull()), model).where("is_spam = 0")
 
 
 def train_spam_filter_model(examples: DataFrame, model_path: str, num_features: int = 1000) -> PipelineModel:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoaffinity.operators import profile
-from geoaffinity.session import cut_lineage
 from geoaffinity.sources import feed as feedsrc
 from geoaffinity.sources.tables import read_table
 
@@ -40,12 +39,15 @@ def ingest_posts_job(spark: SparkSession, feed_dir: str, posts_out: str, stats_o
     (all lines) when a filter is set, ``condition_stats`` (after the predicate,
     before the spam filter) when both are.  Lines that are not posts are kept
     with their reason under ``quarantine`` and counted in ``quarantine_counts``.
+    A later run reads the new files only; its statistics add up from counts that
+    each run leaves under ``parts``.
     """
     from pyspark.ml import PipelineModel
 
     from geoaffinity.plans.models import filter_spam_posts
     from geoaffinity.sources.sinks import write_statistics
     from geoaffinity.streaming import feed as S
+    from geoaffinity.streaming import statistics as ST
     from geoaffinity.streaming.feed import PARTITIONS, read_feed_stream
 
     model = PipelineModel.load(spam_model_path) if spam_model_path else None
@@ -60,23 +62,18 @@ def ingest_posts_job(spark: SparkSession, feed_dir: str, posts_out: str, stats_o
              .trigger(availableNow=True).start())
     bad = S.start_quarantine(spark, feed_dir, stats_out.rstrip("/") + "/quarantine", checkpoint + "-quarantine",
                              file_glob=file_glob)
-    query.awaitTermination()
-    bad.awaitTermination()
+    parts = stats_out.rstrip("/") + "/parts"
+    counted = ST.start_statistics(spark, feed_dir, parts, checkpoint + "-statistics", predicate, model, file_glob=file_glob)
+    for stream in (query, bad, counted):
+        stream.awaitTermination()
     S.quarantine_counts(spark, stats_out.rstrip("/") + "/quarantine").coalesce(1).write.mode("overwrite").json(
         stats_out.rstrip("/") + "/quarantine_counts")
 
-    reader = spark.read.schema("captured_at timestamp, line string")
-    batch_feed = (reader.option("pathGlobFilter", file_glob) if file_glob else reader).parquet(feed_dir)
-    met = F.coalesce(F.expr(predicate), F.lit(False)) if predicate else F.lit(True)
-    marked = feedsrc.normalize_posts(batch_feed, keep_raw=True).select(*feedsrc.POST_COLUMNS, met.alias("_met"))
+    stats = {"final_stats": ST.feed_statistics(spark, parts)}
     if predicate or model:
-        marked = cut_lineage(marked)  # parsed once for all statistics
-    full, cond = marked.drop("_met"), marked.where("_met").drop("_met")
-    stats = {"final_stats": profile.post_statistics(without_spam(cond))}
-    if predicate or model:
-        stats["full_stats"] = profile.post_statistics(full)
+        stats["full_stats"] = ST.feed_statistics(spark, parts, "everything")
     if predicate and model:
-        stats["condition_stats"] = profile.post_statistics(cond)
+        stats["condition_stats"] = ST.feed_statistics(spark, parts, "condition")
     for name, df in stats.items():
         write_statistics(df, f"{stats_out.rstrip('/')}/{name}")
     return stats

@@ -15,6 +15,7 @@ from geoaffinity.plans import posts as PP
 from geoaffinity.plans import streams as SP
 from geoaffinity.sources import feed as FD
 from geoaffinity.streaming import feed as S
+from geoaffinity.streaming import statistics as ST
 from tests.compare import spark_rows
 
 
@@ -102,6 +103,21 @@ def test_ingest_job_writes_partitions_and_statistics(spark, small_dir, scratch):
     assert spark.read.parquet(out).count() == want.count()
 
 
+def test_statistics_of_parts_equal_those_of_all_posts(spark, small_dir, scratch):
+    parts = split_feed(spark, small_dir, os.path.join(scratch, "parts"))
+    watched, root, ckpt = (os.path.join(scratch, n) for n in ("feed", "counts", "ckpt"))
+    os.makedirs(watched)
+    for i, p in enumerate(parts):
+        move_in(p, watched)
+        ST.start_statistics(spark, watched, root, ckpt, PP.DEFAULT_PREDICATE).awaitTermination()
+        if i == 1:
+            ST.compact_statistics(spark, root)
+    ST.start_statistics(spark, watched, root, ckpt, PP.DEFAULT_PREDICATE).awaitTermination()  # nothing new
+    assert spark_rows(ST.feed_statistics(spark, root, "everything")) == spark_rows(PP.post_statistics(spark, small_dir))
+    assert spark_rows(ST.feed_statistics(spark, root)) == spark_rows(PP.filtered_post_statistics(spark, small_dir))
+    assert ST.feed_statistics(spark, os.path.join(scratch, "none")).first().tweetCount == 0
+
+
 def test_build_documents_job_checks_steps_and_writes(spark, small_dir, scratch):
     catalog = DP.catalog_table(spark, small_dir)
     reviews = DP.reviews_table(spark, small_dir)
