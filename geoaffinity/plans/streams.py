@@ -8,15 +8,16 @@ from geoaffinity.operators.hulls import cluster_hulls
 from geoaffinity.plans.areas import clusters
 from geoaffinity.plans.posts import POSTS_SQL
 from geoaffinity.session import scratch_path
+from geoaffinity.sources.tables import stream_path
 from geoaffinity.streaming import activity, current, distances
 from geoaffinity.streaming import feed as S
 
 
 def ingest_posts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "post-stream")
-    q = S.start_ingest(spark, data_dir, root + "/posts", root + "/checkpoint", file_glob="post_feed.parquet")
-    bad = S.start_quarantine(spark, data_dir, root + "/quarantine", root + "/checkpoint-quarantine",
-                             file_glob="post_feed.parquet")
+    feed = stream_path(data_dir, "post_feed")
+    q = S.start_ingest(spark, feed, root + "/posts", root + "/checkpoint")
+    bad = S.start_quarantine(spark, feed, root + "/quarantine", root + "/checkpoint-quarantine")
     q.awaitTermination()
     bad.awaitTermination()
     return S.read_posts_table(spark, root + "/posts")

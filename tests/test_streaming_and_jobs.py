@@ -195,3 +195,17 @@ def test_many_lines_without_a_time_are_written_by_several_tasks(spark, scratch):
         F.count_distinct("file").alias("files"), F.count("id").alias("posts")).collect()
     assert {r.year is None: r.posts for r in files} == {True: 54_000, False: 6_000}
     assert max(r.files for r in files if r.year is None) > 1
+
+
+def feed_in_files(spark, folder):
+    """A feed table that is a folder of three files; its posts are made up for the test."""
+    lines = [json.dumps({"id": i, "text": f"post {i}", "created_at": "Sun Sep 01 23:30:00 +0000 2019", "user": {"id": i % 4},
+                         "place": {"id": f"p{i % 2}"}}) for i in range(12)]
+    rows = spark.createDataFrame([(line,) for line in lines], "line string").selectExpr("timestamp'2019-09-02' AS captured_at", "line")
+    rows.repartition(3).write.parquet(folder + "/post_feed.parquet")
+
+
+def test_stream_ingest_reads_a_table_of_several_files(spark, scratch):
+    feed_in_files(spark, scratch)
+    got = spark_rows(SP.ingest_posts_stream(spark, scratch))
+    assert len(got) == 12 and got == spark_rows(PP.posts(spark, scratch))
