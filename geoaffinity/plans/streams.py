@@ -25,7 +25,7 @@ def ingest_posts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_place_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "monthly-stream")
-    q = S.start_monthly(spark, data_dir, root + "/updates", root + "/checkpoint", file_glob="post_feed.parquet")
+    q = S.start_monthly(spark, stream_path(data_dir, "post_feed"), root + "/updates", root + "/checkpoint")
     q.awaitTermination()
     return S.monthly_result(spark, root + "/updates")
 
@@ -33,8 +33,7 @@ def monthly_place_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live posts of the feed: the newest capture of each, without those that were deleted."""
     root = scratch_path(spark, "current-posts")
-    current.start_current_posts(spark, data_dir, root + "/table", root + "/checkpoint",
-                                file_glob="post_feed.parquet").awaitTermination()
+    current.start_current_posts(spark, stream_path(data_dir, "post_feed"), root + "/table", root + "/checkpoint").awaitTermination()
     return current.current_posts(spark, root + "/table")
 
 
@@ -42,16 +41,15 @@ def live_area_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts and users per day inside the polygon of each dense area, counted from the feed as a stream."""
     root = scratch_path(spark, "area-activity")
     cluster_hulls(clusters(spark, data_dir)).select("place_id", "cluster", "xs", "ys").write.parquet(root + "/areas")
-    activity.start_area_activity(spark, data_dir, root + "/areas", root + "/visits", root + "/checkpoint",
-                                 file_glob="post_feed.parquet").awaitTermination()
+    activity.start_area_activity(spark, stream_path(data_dir, "post_feed"), root + "/areas", root + "/visits",
+                                 root + "/checkpoint").awaitTermination()
     return activity.area_activity(spark, root + "/visits")
 
 
 def approx_distance_quantiles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of the distance to the nearest other post per place, from the feed as a stream: a guide for the clustering radius."""
     root = scratch_path(spark, "distances")
-    distances.start_distances(spark, data_dir, root + "/table", root + "/checkpoint",
-                              file_glob="post_feed.parquet").awaitTermination()
+    distances.start_distances(spark, stream_path(data_dir, "post_feed"), root + "/table", root + "/checkpoint").awaitTermination()
     return distances.current_quantiles(spark, root + "/table")
 
 

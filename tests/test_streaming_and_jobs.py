@@ -209,3 +209,10 @@ def test_stream_ingest_reads_a_table_of_several_files(spark, scratch):
     feed_in_files(spark, scratch)
     got = spark_rows(SP.ingest_posts_stream(spark, scratch))
     assert len(got) == 12 and got == spark_rows(PP.posts(spark, scratch))
+
+
+def test_live_queries_read_a_table_of_several_files(spark, scratch):
+    feed_in_files(spark, scratch)
+    months = SP.monthly_place_stream(spark, scratch).collect()
+    assert {(r.place_id, r.year, r.month, r.posts, r.users) for r in months} == {("p0", 2019, 9, 6, 2), ("p1", 2019, 9, 6, 2)}
+    assert SP.current_posts(spark, scratch).count() == 12
