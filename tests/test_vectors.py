@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from geoaffinity.operators import features
 from geoaffinity.operators.augment import vector_neighbours
 from geoaffinity.operators.vectors import most_similar
 from geoaffinity.plans import extras
@@ -64,3 +65,15 @@ def test_neighbour_copies_change_single_words_only(spark, small_dir):
     assert len(copies) == 3 * len(before)
     assert all(len(r.tweet.split(" ")) == len(before[r.id]) for r in copies)
     assert any(r.tweet.split(" ") != before[r.id] for r in copies)
+
+
+def test_documents_are_embedded_where_they_are(spark, monkeypatch):
+    """Both ways to embed give the same means; with a small word table no row is shuffled."""
+    docs = spark.createDataFrame([(1, ["a", "b", "a", "x"]), (2, []), (3, None), (4, ["x"]), (5, ["b"] * 3)], "n int, tokens array<string>")
+    words = spark.createDataFrame([("a", [1.0, 2.0]), ("b", [4.0, -1.0]), ("b", [2.0, 1.0])], "word string, vector array<double>")
+    got = features.mean_vectors(docs, None, "tokens", words, 2)
+    assert "Exchange" not in got._jdf.queryExecution().toString()
+    rows = sorted(map(tuple, got.drop("tokens").collect()))
+    assert rows == [(1, 4, [2.0, 1.0]), (2, 0, [0.0, 0.0]), (3, 0, [0.0, 0.0]), (4, 0, [0.0, 0.0]), (5, 6, [3.0, 0.0])]
+    monkeypatch.setattr(features, "SENT_NUMBERS", 2)
+    assert sorted(map(tuple, features.mean_vectors(docs, None, "tokens", words, 2).drop("tokens").collect())) == rows
