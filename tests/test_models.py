@@ -138,3 +138,9 @@ def test_grid_search_tries_all_settings_and_marks_one(spark, mid_dir):
     assert all(0.5 < r.mean_auc <= 1 for r in rows)
     first = min(rows, key=lambda r: (-r.mean_auc, r.num_features, -r.reg_param, r.max_iter))
     assert [r for r in rows if r.best] == [first]
+
+
+def test_training_reads_rows_that_are_written_once(spark, small_dir):
+    """No pass of a training run joins or embeds the documents again."""
+    plan = text.export_rows(spark, small_dir)[0]._jdf.queryExecution().toString()
+    assert not any(step in plan for step in ("Join", "Exchange", "MapInArrow"))
