@@ -76,7 +76,7 @@ def taxonomy_gaps(spark: SparkSession, data_dir: str, taxonomy: str = "main") ->
 def train_document_vectors(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Learn document vectors from the train split, save them, and give every document its vector from the saved model."""
     path = model_path or scratch_path(spark, "document-vectors")
-    docs = text.split_documents(spark, data_dir)
+    docs = cut_lineage(text.split_documents(spark, data_dir))
     docvectors.train_document_vectors(docs.where("split = 'train'"), path)
     return docvectors.document_vectors(docs, path).select("categories", "document", "split", "vector")
 

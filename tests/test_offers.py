@@ -61,6 +61,16 @@ def test_texts_get_the_same_vector_whatever_is_beside_them(spark, small_dir, scr
         assert any(r.vector) and vectors[r.document] == r.vector
 
 
+def test_vectors_are_added_up_where_the_texts_are(spark, small_dir, scratch):
+    """No text's words or factors are shuffled, and a vocabulary too large to be sent gives the same vectors."""
+    docs = text.split_documents(spark, small_dir).select("document").distinct().limit(40).localCheckpoint()
+    docvectors.train_document_vectors(docs, scratch + "/model")
+    found = docvectors.document_vectors(docs, scratch + "/model")
+    assert not any(step in found._jdf.queryExecution().toString() for step in ("Join", "Exchange", "Aggregate"))
+    joined = docvectors.document_vectors(docs, scratch + "/model", sent_words=10)
+    assert {r.document: r.vector for r in joined.collect()} == {r.document: r.vector for r in found.collect()}
+
+
 def test_a_model_of_nothing_gives_zeros(spark, scratch):
     empty = spark.createDataFrame([], "document string")
     docvectors.train_document_vectors(empty, scratch + "/model")
