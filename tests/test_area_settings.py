@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import json
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,3 +80,17 @@ def test_raw_lines_are_read_from_any_folder(spark, scratch):
         f.write("{'asin': '0001', 'reviewerID': 'R', 'summary': 'fine', 'reviewText': 'it\\'s good'}\n")
     row = read_reviews(spark, scratch + "/reviews.json.gz").first()
     assert (row.asin, row.reviewer_id, row.review_text) == ("0001", "R", "it's good")
+
+
+def test_settings_are_clustered_at_the_same_time(spark, monkeypatch):
+    """Each clustering waits until the other has begun, which fails if one comes after the other."""
+    begun, cluster = threading.Barrier(2, timeout=60), A.density_clusters
+
+    def waits(*args):
+        begun.wait()
+        return cluster(*args)
+
+    monkeypatch.setattr(A, "density_clusters", waits)
+    points = spark.createDataFrame([("p", i, i % 3, i // 3) for i in range(9)], "place_id string, id long, xm long, ym long")
+    rows = A.compare_settings(points, [(5, 3), (1, 9)]).orderBy("eps").collect()
+    assert [(r.eps, r.points, r.clusters, r.areas, r.noise, r.largest) for r in rows] == [(1, 9, 0, 0, 9, 0), (5, 9, 1, 1, 0, 9)]
