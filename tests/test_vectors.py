@@ -77,3 +77,15 @@ def test_documents_are_embedded_where_they_are(spark, monkeypatch):
     assert rows == [(1, 4, [2.0, 1.0]), (2, 0, [0.0, 0.0]), (3, 0, [0.0, 0.0]), (4, 0, [0.0, 0.0]), (5, 6, [3.0, 0.0])]
     monkeypatch.setattr(features, "SENT_NUMBERS", 2)
     assert sorted(map(tuple, features.mean_vectors(docs, None, "tokens", words, 2).drop("tokens").collect())) == rows
+
+
+def test_word_sums_do_not_depend_on_the_order_of_rows(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    words = spark.createDataFrame([(f"w{i}", rng.normal(size=3).tolist()) for i in range(50)] + [("w1", [1.0, 2.0, 3.0])], WORDS)
+    docs = spark.createDataFrame([(i % 3, [f"w{j}" for j in rng.integers(0, 60, 30)]) for i in range(200)], "n int, tokens array<string>")
+    sums = lambda df: {r.n: (r.known, r.vsum.toArray().tolist()) for r in features.token_vector_sums(df, "n", "tokens", words).collect()}
+    once = sums(docs)
+    assert len(once) == 3 and all(sums(docs.orderBy(order).repartition(parts)) == once for order, parts in (("n", 7), ("tokens", 3)))
+    monkeypatch.setattr(features, "SENT_NUMBERS", 2)
+    joined = sums(docs)
+    assert all(joined[n][0] == known and np.allclose(joined[n][1], total) for n, (known, total) in once.items())
