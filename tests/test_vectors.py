@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from geoaffinity.operators import features
+from geoaffinity.operators import features, vectors
 from geoaffinity.operators.augment import vector_neighbours
 from geoaffinity.operators.vectors import most_similar
 from geoaffinity.plans import extras
@@ -41,6 +41,19 @@ def test_nearest_words_equal_comparing_all(spark, k, centres):
         assert [r.similarity for r in mine] == pytest.approx([s for _, s in nearest(vector, words, k)])
 
 
+def test_questions_stay_where_they_are_if_stored_words_fit_in_memory(spark, monkeypatch):
+    """Searching in memory and in cells gives the same answers, ties by word among them."""
+    asked = spark.createDataFrame(list(clustered(20, 2).items()), "label string, vector array<double>")
+    words = spark.createDataFrame(list(clustered(400, 1).items()), WORDS)
+    for k in (5, 500):
+        held = most_similar(asked, words, k)
+        assert "Exchange" not in held._jdf.queryExecution().toString()
+        rows = sorted(map(tuple, held.collect()))
+        with monkeypatch.context() as m:
+            m.setattr(vectors, "SENT_NUMBERS", 2)
+            assert sorted(map(tuple, most_similar(asked, words, k).collect())) == rows
+
+
 def test_no_stored_words_give_no_answers(spark):
     empty = spark.createDataFrame([], WORDS)
     assert most_similar(spark.createDataFrame([("a", [1.0])], "label string, vector array<double>"), empty).count() == 0
