@@ -84,6 +84,16 @@ def test_radius_pairs_do_not_depend_on_partitioning(points):
     assert a == b
 
 
+def test_crowded_cells_are_shared_out_among_tasks(spark, points):
+    crowd = spark.createDataFrame([("p1", i, i % 40, i // 40) for i in range(1200)], SCHEMA)
+    found = spatial.radius_pairs(crowd, 4000, group=100)
+    tasks = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 1200 ** 2 and len(tasks) > 1 and max(tasks) < 0.9 * 1200 ** 2
+    assert found.select("id_a", "id_b").distinct().count() == 1200 ** 2
+    want = sorted(map(tuple, spatial.radius_pairs(points, 4000).collect()))
+    assert sorted(map(tuple, spatial.radius_pairs(points, 4000, group=3).collect())) == want
+
+
 def test_density_clusters_equal_brute_force(points):
     want = brute_dbscan(made_up_points(), 4000, 10)
     got = {r.id: (r.is_core, r.cluster) for r in spatial.density_clusters(points, 4000, 10).collect()}
